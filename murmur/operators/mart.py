@@ -161,8 +161,8 @@ parsed AS (
   FROM detail
 ),
 timed AS (
-  SELECT *, make_timestamp((CAST(epoch(ts) AS BIGINT)
-                           - ((CAST(epoch(ts) AS BIGINT) % {seconds}) + {seconds}) % {seconds})
+  SELECT *, make_timestamp((CAST(floor(epoch(ts)) AS BIGINT)
+                           - ((CAST(floor(epoch(ts)) AS BIGINT) % {seconds}) + {seconds}) % {seconds})
                            * 1000000) AS window_time
   FROM parsed WHERE ts IS NOT NULL
 )"""

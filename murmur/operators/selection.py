@@ -140,8 +140,8 @@ SELECT tweet_id, slice_key, created_at, {STAGING_TS_SQL} AS created_ts FROM stag
 TIME_BUCKET_SQL = f"""
 WITH p AS (SELECT tweet_id, {STAGING_TS_SQL} AS created_ts FROM staged_posts)
 SELECT tweet_id, created_ts,
-       make_timestamp((CAST(epoch(created_ts) AS BIGINT)
-         - ((CAST(epoch(created_ts) AS BIGINT) % 900) + 900) % 900) * 1000000) AS window_time
+       make_timestamp((CAST(floor(epoch(created_ts)) AS BIGINT)
+         - ((CAST(floor(epoch(created_ts)) AS BIGINT) % 900) + 900) % 900) * 1000000) AS window_time
 FROM p"""
 
 SLICE_ASSIGN_SQL = f"""

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from murmur.operators import mart as M
+from murmur.operators import responses as R
 from murmur.operators import selection as S
 from murmur.session import use_utc
 from murmur.sources import tables as T
@@ -106,3 +107,74 @@ def time_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_staging_time(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return S.parse_staging_rows(T.staged_posts(spark, data_dir))
+
+
+# --- ingest from raw search responses ---------------------------------------------------------
+
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return T.search_responses(spark, data_dir)
+
+
+def flatten_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.flatten_posts(_responses(spark, data_dir))
+
+
+def flatten_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.flatten_users(_responses(spark, data_dir))
+
+
+def flatten_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.flatten_refs(_responses(spark, data_dir))
+
+
+def author_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.author_join(_responses(spark, data_dir))
+
+
+def author_join_positional(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.author_join(_responses(spark, data_dir), positional=True)
+
+
+def restore_full_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.restore_full_text(_responses(spark, data_dir), on_missing="own")
+
+
+def first_reference_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.first_reference_ids(_responses(spark, data_dir))
+
+
+def sanitize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.sanitized_texts(_responses(spark, data_dir))
+
+
+def parse_iso_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.parsed_iso_times(_responses(spark, data_dir))
+
+
+def dedup_by_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.dedup_by_reference(_responses(spark, data_dir))
+
+
+def slice_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.slice_cap(_responses(spark, data_dir), n=100)
+
+
+def ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.ingest_responses(_responses(spark, data_dir))
+
+
+def ingest_responses_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.ingest_responses_compat(_responses(spark, data_dir))
+
+
+def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.ingest_counts(R.ingest_responses(_responses(spark, data_dir)))
+
+
+def response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.response_quarantine(_responses(spark, data_dir))
+
+
+def topic_window_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.topic_window_volume(_responses(spark, data_dir))
