@@ -12,8 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from murmur.operators import approx as A
 from murmur.operators import mart as M
+from murmur.operators import quality as Q
+from murmur.operators import reports as RP
 from murmur.operators import responses as R
+from murmur.operators import scoring as SC
 from murmur.operators import selection as S
 from murmur.session import use_utc
 from murmur.sources import tables as T
@@ -178,3 +182,143 @@ def response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_window_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.topic_window_volume(_responses(spark, data_dir))
+
+
+# --- scoring ----------------------------------------------------------------------------------
+
+def lexicon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return SC.lexicon_scores(T.staged_posts(spark, data_dir), T.lexicon_terms(spark, data_dir))
+
+
+def constant_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return SC.constant_scores(T.staged_posts(spark, data_dir))
+
+
+def argmax_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return SC.label_check(T.post_scores(spark, data_dir))
+
+
+def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    staging, scores = _posts_and_scores(spark, data_dir)
+    return SC.scorer_agreement(staging, scores, T.lexicon_terms(spark, data_dir))
+
+
+def score_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged posts scored through the pluggable model path: a Python model run in Arrow batches.
+
+    The model here is the pandas form of the lexicon scorer, so its output can be checked
+    against the native scorer row for row.
+    """
+    use_utc(spark)
+    lexicon = SC.LexiconScorer(T.lexicon_terms(spark, data_dir))
+    scorer = SC.PandasModelScorer(SC.python_lexicon_model(lexicon.positive, lexicon.negative),
+                                  name="python-lexicon")
+    posts = T.staged_posts(spark, data_dir).select("tweet_id", "text")
+    return SC.score_text(posts, scorer).select("tweet_id", "mixed", "negative", "neutral",
+                                               "positive", "label")
+
+
+# --- dashboard reports ------------------------------------------------------------------------
+
+def range_label_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.range_label_share(*_posts_and_scores(spark, data_dir))
+
+
+def range_avg_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.range_avg_scores(*_posts_and_scores(spark, data_dir))
+
+
+def range_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.range_total(sentiment_mart(spark, data_dir))
+
+
+def volume_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.volume_timeline(sentiment_mart(spark, data_dir))
+
+
+def score_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.score_timeline(sentiment_mart(spark, data_dir))
+
+
+def sentiment_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.sentiment_shift(sentiment_mart(spark, data_dir))
+
+
+def rolling_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.rolling_sentiment(*_posts_and_scores(spark, data_dir))
+
+
+def empty_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.empty_windows(*_posts_and_scores(spark, data_dir))
+
+
+def verified_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.verified_sentiment(*_posts_and_scores(spark, data_dir))
+
+
+def location_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.location_sentiment(*_posts_and_scores(spark, data_dir))
+
+
+def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RP.top_authors(*_posts_and_scores(spark, data_dir), k=20)
+
+
+def top_referenced_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return RP.top_referenced_posts(T.staged_posts(spark, data_dir), k=20)
+
+
+# --- checks and repairs -----------------------------------------------------------------------
+
+def score_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return Q.score_conflicts(T.post_scores(spark, data_dir))
+
+
+def unscored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.unscored_posts(*_posts_and_scores(spark, data_dir))
+
+
+def orphan_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.orphan_scores(*_posts_and_scores(spark, data_dir))
+
+
+def mart_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return Q.mart_key_check(T.mart_history(spark, data_dir))
+
+
+def mart_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return Q.mart_history_repair(T.mart_history(spark, data_dir))
+
+
+def mart_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.mart_reconcile(sentiment_mart(spark, data_dir), T.mart_history(spark, data_dir))
+
+
+def mart_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.mart_upsert(sentiment_mart(spark, data_dir), T.mart_history(spark, data_dir))
+
+
+# --- sketches and sampling --------------------------------------------------------------------
+
+def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_distinct_authors(*_posts_and_scores(spark, data_dir))
+
+
+def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_score_quantiles(*_posts_and_scores(spark, data_dir))
+
+
+def approx_top_referenced(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return A.approx_top_referenced(T.staged_posts(spark, data_dir))
+
+
+def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.review_sample(*_posts_and_scores(spark, data_dir), k=5)
