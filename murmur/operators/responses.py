@@ -405,3 +405,50 @@ SELECT topic, make_timestamp((CAST(floor(epoch(ts)) AS BIGINT) - ((CAST(floor(ep
                              * 1000000) AS window_time,
        count(DISTINCT tweet_id) AS posts, count(DISTINCT author_id) AS authors
 FROM posts WHERE ts IS NOT NULL GROUP BY ALL""")
+
+
+def ingest_resume(responses: DataFrame, start, end, freq_seconds: int = 900) -> DataFrame:
+    """What a stopped ingest still has to fetch.
+
+    One row per (topic, slice_key, cursor) with no status-200 attempt (with its attempt
+    count and latest status and time), and one row with a NULL cursor per scheduled
+    (topic, slice) never tried. The schedule is each topic's slices ``start + k*freq <= end``,
+    generated per topic row, so it needs no join of topics with slices.
+    """
+    from murmur.operators.selection import to_utc
+    s, e = to_utc(start), to_utc(end)
+    n = 0 if s > e else int((e - s).total_seconds() // freq_seconds) + 1
+    base = int(s.timestamp())
+    topics = responses.select("topic").distinct()
+    sched = topics.select("topic", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_k")) if n else \
+        topics.select("topic", F.lit(None).cast("int").alias("_k")).where(F.lit(False))
+    sched = sched.select("topic", F.date_format(
+        F.timestamp_seconds(F.lit(base) + F.col("_k") * freq_seconds), "yyyyMMddHHmm").alias("slice_key"))
+    attempts = responses.groupBy("topic", "slice_key", "cursor").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max((F.col("status_code") == 200).cast("int")).alias("_ok"),
+        F.max(F.struct("fetched_at", "request_id", "status_code")).alias("_last"))
+    pending = attempts.where(F.col("_ok") == 0).join(sched, ["topic", "slice_key"], "left_semi").select(
+        "topic", "slice_key", "cursor", "attempts", F.col("_last.status_code").alias("last_status"),
+        F.col("_last.fetched_at").alias("last_fetched_at"))
+    tried = attempts.select("topic", "slice_key").distinct()
+    never = sched.join(tried, ["topic", "slice_key"], "left_anti").select(
+        "topic", "slice_key", F.lit(None).cast("string").alias("cursor"), F.lit(0).cast("long").alias("attempts"),
+        F.lit(None).cast("int").alias("last_status"), F.lit(None).cast("timestamp").alias("last_fetched_at"))
+    return pending.unionByName(never)
+
+
+INGEST_RESUME_SQL = """
+WITH topics AS (SELECT DISTINCT topic FROM search_responses),
+sched AS (SELECT topic, strftime(s, '%Y%m%d%H%M') AS slice_key FROM topics,
+          unnest(generate_series(TIMESTAMP '2026-05-04 00:00:00', TIMESTAMP '2026-05-11 23:45:00',
+                                 INTERVAL 900 SECOND)) AS g(s)),
+a AS (SELECT topic, slice_key, cursor, count(*) AS attempts, max(CAST(status_code = 200 AS INTEGER)) AS ok,
+             arg_max(status_code, (fetched_at, request_id)) AS last_status,
+             timezone('UTC', max(fetched_at)) AS last_fetched_at
+      FROM search_responses GROUP BY ALL)
+SELECT topic, slice_key, cursor, attempts, last_status, last_fetched_at FROM a
+WHERE ok = 0 AND (topic, slice_key) IN (SELECT (topic, slice_key) FROM sched)
+UNION ALL
+SELECT topic, slice_key, NULL, 0, NULL, NULL FROM sched
+WHERE (topic, slice_key) NOT IN (SELECT (topic, slice_key) FROM a)"""

@@ -19,8 +19,11 @@ from murmur.operators import reports as RP
 from murmur.operators import responses as R
 from murmur.operators import scoring as SC
 from murmur.operators import selection as S
-from murmur.session import use_utc
+from murmur.session import fresh_path, use_utc
 from murmur.sources import tables as T
+from murmur.streaming import consume as C
+from murmur.streaming import payload as D
+from murmur.streaming import publish as P
 
 # Period and schedule the reports use unless a caller passes others.
 SCHEDULE_START = "2026-05-04T00:00:00Z"
@@ -322,3 +325,73 @@ def approx_top_referenced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.review_sample(*_posts_and_scores(spark, data_dir), k=5)
+
+
+def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.ingest_resume(_responses(spark, data_dir), SCHEDULE_START, SCHEDULE_END, 900)
+
+
+# --- the post stream --------------------------------------------------------------------------
+
+def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return P.publish_records(T.staged_posts(spark, data_dir))
+
+
+def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return D.decode_payload(T.stream_records(spark, data_dir))
+
+
+def _finish(queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise RuntimeError(f"streaming query failed: {q.exception()}")
+
+
+def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the landed record stream to its end and return the stored scores."""
+    use_utc(spark)
+    root = fresh_path(spark, "stream-score")
+    _finish(C.stream_score(spark, T.table_pattern(data_dir, "stream_records"), T.lexicon_terms(spark, data_dir),
+                           f"{root}/scores", f"{root}/checkpoint", f"{root}/quarantine"))
+    return spark.read.parquet(f"{root}/scores").select(*C.SCORE_OUTPUT)
+
+
+def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    root = fresh_path(spark, "stream-fanout")
+    queries = C.stream_fanout(spark, T.table_pattern(data_dir, "stream_records"),
+                              T.lexicon_terms(spark, data_dir), root)
+    _finish(queries.values())
+    outs = [spark.read.parquet(f"{root}/{name}/out") for name in queries]
+    out = outs[0]
+    for o in outs[1:]:
+        out = out.unionByName(o)
+    return out.select("scorer", *C.SCORE_OUTPUT)
+
+
+def stream_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    root = fresh_path(spark, "stream-quarantine")
+    _finish([C.stream_record_quarantine(spark, T.table_pattern(data_dir, "stream_records"),
+                                        f"{root}/out", f"{root}/checkpoint")])
+    return spark.read.parquet(f"{root}/out").select("sequence_number", "reason", "n_entries")
+
+
+def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    root = fresh_path(spark, "stream-dedup")
+    _finish([C.stream_dedup_records(spark, T.table_pattern(data_dir, "stream_records"),
+                                    f"{root}/out", f"{root}/checkpoint", 3600)])
+    return spark.read.parquet(f"{root}/out").select("sequence_number", "shard_id", "partition_key",
+                                                   "arrival_time")
+
+
+def stream_arrival_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    root = fresh_path(spark, "stream-volume")
+    _finish([C.stream_arrival_volume(spark, T.table_pattern(data_dir, "stream_records"),
+                                     f"{root}/out", f"{root}/checkpoint")])
+    return C.latest_volumes(spark, f"{root}/out")

@@ -12,6 +12,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(data_dir: str, name: str) -> str:
+    """A file pattern matching exactly the table ``name``, for the streaming file source,
+    which takes a folder or a pattern but not a single file."""
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table as Parquet with its declared schema (no inference)."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
