@@ -10,17 +10,27 @@ scheduler or a notebook calls; the operators they compose live in
 
 from __future__ import annotations
 
+import hashlib
+import time
+import uuid
+
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from murmur.operators import approx as A
+from murmur.operators import learned as L
 from murmur.operators import mart as M
 from murmur.operators import quality as Q
 from murmur.operators import reports as RP
 from murmur.operators import responses as R
 from murmur.operators import scoring as SC
 from murmur.operators import selection as S
-from murmur.session import fresh_path, use_utc
+from murmur.session import fresh_path, use_utc, work_root
+from murmur.plans import pipeline as PL
+from murmur.sources import files
 from murmur.sources import tables as T
+from murmur.sources import warehouse as W
 from murmur.streaming import consume as C
 from murmur.streaming import payload as D
 from murmur.streaming import publish as P
@@ -395,3 +405,64 @@ def stream_arrival_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     _finish([C.stream_arrival_volume(spark, T.table_pattern(data_dir, "stream_records"),
                                      f"{root}/out", f"{root}/checkpoint")])
     return C.latest_volumes(spark, f"{root}/out")
+
+
+# --- whole flows --------------------------------------------------------------------------------
+
+def topic_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return PL.topic_mart(_responses(spark, data_dir), T.lexicon_terms(spark, data_dir))
+
+
+def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, lexicon scoring and the mart as three jobs handing over through files."""
+    use_utc(spark)
+    return PL.end_to_end(spark, _responses(spark, data_dir), T.lexicon_terms(spark, data_dir),
+                         fresh_path(spark, "end-to-end"))
+
+
+def detail_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the detail CSV, load it into a fresh typed detail table, and return the table."""
+    use_utc(spark)
+    root = fresh_path(spark, "detail-load")
+    files.write_detail_csv(M.detail_join(*_posts_and_scores(spark, data_dir)), f"{root}/detail_csv")
+    name = f"detail_{root.rsplit('-', 1)[1]}"
+    W.define_detail_table(spark, name, root)
+    W.append_detail(spark, files.detail_table_rows(files.read_detail_csv(spark, f"{root}/detail_csv")), name)
+    return spark.table(name)
+
+
+# --- the learned scorer -------------------------------------------------------------------------
+
+def _model_root(spark: SparkSession, data_dir: str) -> str:
+    """Where models trained on the tables of ``data_dir`` are kept, one folder per training run."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/models/learned-scorer-{digest}"
+
+
+def learned_scorer_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the service's labels, save the model for ``learned_scorer_apply``, report accuracy."""
+    use_utc(spark)
+    staging, scores = _posts_and_scores(spark, data_dir)
+    examples = L.labelled_examples(staging, scores).persist(StorageLevel.MEMORY_AND_DISK)
+    model = L.train(examples)
+    model.save(f"{_model_root(spark, data_dir)}/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")
+    return L.evaluate(model, examples)
+
+
+def _latest_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    root = _model_root(spark, data_dir)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+    if not runs:
+        learned_scorer_train(spark, data_dir).collect()
+        return _latest_model(spark, data_dir)
+    return PipelineModel.load(f"{root}/{runs[-1]}")
+
+
+def learned_scorer_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label the staged posts the service never scored with the newest trained model."""
+    use_utc(spark)
+    return L.apply_model(_latest_model(spark, data_dir), *_posts_and_scores(spark, data_dir))

@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from murmur.operators import mart as M
 from murmur.operators import responses as R
+from murmur.operators import scoring as S
 from murmur.operators.scoring import LexiconScorer
 from murmur.schemas import MART_COLUMNS, SCORE_COLUMNS
 from murmur.sources import files
@@ -101,4 +101,17 @@ def topic_mart(responses: DataFrame, lexicon: DataFrame, seconds: int = 900) ->
     return m.select("topic", *MART_COLUMNS)
 
 
-__all__ = ["F", "end_to_end", "ingest_job", "mart_job", "scoring_job", "topic_mart"]
+
+# DuckDB reference SQL over views named like the input tables: the ingest result scored
+# with the lexicon and rolled up per 15-minute window (and per topic).
+_SCORED_STAGING_SQL = ("WITH staging AS (" + R.INGEST_RESPONSES_SQL + ")," + S.LEXICON_SQL + """,
+h AS (SELECT topic, created_at, """ + S.HITS_SQL.format(t="text") + """ FROM staging, sets),
+w AS (SELECT *, """ + S.WEIGHTS_SQL + """ FROM h),
+detail AS (SELECT topic, created_at, """ + S.SCORES_SQL + """ FROM w),
+parsed AS (""" + M.TIMED_DETAIL_SQL.format(seconds=900).split("parsed AS (", 1)[1])
+
+END_TO_END_SQL = (_SCORED_STAGING_SQL + "\nSELECT window_time," + M.MEASURES_SQL
+                  + "\nFROM timed GROUP BY window_time")
+
+TOPIC_MART_SQL = (_SCORED_STAGING_SQL + "\nSELECT topic, window_time," + M.MEASURES_SQL
+                  + "\nFROM timed GROUP BY topic, window_time")

@@ -97,3 +97,14 @@ def read_mart_csv(spark: SparkSession, path: str) -> DataFrame:
 
 __all__ = ["detail_table_rows", "read_detail_csv", "read_mart_csv", "read_scores", "read_staging",
            "write_detail_csv", "write_mart_csv", "write_scores", "write_staging"]
+
+
+# DuckDB reference SQL over views named like the input tables: the detail rows as the
+# typed table holds them after one load of the export.
+DETAIL_TABLE_LOAD_SQL = """
+SELECT s.tweet_id,
+       CASE WHEN strftime(try_strptime(s.created_at, '%Y/%m/%d-%H:%M:%S'), '%Y/%m/%d-%H:%M:%S') = s.created_at
+            THEN try_strptime(s.created_at, '%Y/%m/%d-%H:%M:%S') END AS created_at,
+       s.location, s.name, s.referenced_tweets, s.text, s.user_id,
+       s.username, s.verified, p.label, p.mixed, p.negative, p.neutral, p.positive
+FROM staged_posts s JOIN post_scores p ON s.tweet_id = p.tweet_id"""
