@@ -133,15 +133,20 @@ SELECT coalesce(h.window_time, f.window_time) AS window_time,
        f.count_tweets - h.history_count AS count_diff
 FROM h FULL OUTER JOIN fresh f ON h.window_time = f.window_time"""
 
-MART_TABLE_UPSERT_SQL = _FRESH + """,
-repaired AS (""" + MART_HISTORY_REPAIR_SQL + """)
-SELECT window_time, CAST(count_tweets AS INTEGER) AS count_tweets,
+_TYPED_COLUMNS_SQL = """SELECT window_time, CAST(count_tweets AS INTEGER) AS count_tweets,
        CAST(avg_positive AS DECIMAL(5,4)) AS avg_positive, CAST(avg_neutral AS DECIMAL(5,4)) AS avg_neutral,
        CAST(avg_mixed AS DECIMAL(5,4)) AS avg_mixed, CAST(avg_negative AS DECIMAL(5,4)) AS avg_negative,
        CAST(perc_tweet_positive AS DECIMAL(5,4)) AS perc_tweet_positive,
        CAST(perc_tweet_neutral AS DECIMAL(5,4)) AS perc_tweet_neutral,
        CAST(perc_tweet_negative AS DECIMAL(5,4)) AS perc_tweet_negative,
        CAST(perc_tweet_mixed AS DECIMAL(5,4)) AS perc_tweet_mixed
-FROM fresh
+"""
+
+# The fresh mart in the warehouse table's column order and types.
+TABLE_TYPED_MART_SQL = _FRESH + "\n" + _TYPED_COLUMNS_SQL + "FROM fresh"
+
+MART_TABLE_UPSERT_SQL = _FRESH + """,
+repaired AS (""" + MART_HISTORY_REPAIR_SQL + """)
+""" + _TYPED_COLUMNS_SQL + """FROM fresh
 UNION ALL
 SELECT * FROM repaired WHERE window_time NOT IN (SELECT window_time FROM fresh)"""

@@ -318,6 +318,16 @@ def mart_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.mart_upsert(sentiment_mart(spark, data_dir), T.mart_history(spark, data_dir))
 
 
+def mart_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the mart as CSV, load the export into a fresh typed mart table, and return the table."""
+    use_utc(spark)
+    root = fresh_path(spark, "mart-load")
+    files.write_mart_csv(sentiment_mart(spark, data_dir), f"{root}/mart_csv")
+    name = f"mart_{root.rsplit('-', 1)[1]}"
+    W.load_mart(spark, files.read_mart_csv(spark, f"{root}/mart_csv"), name, root)
+    return spark.table(name)
+
+
 # --- sketches and sampling --------------------------------------------------------------------
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.operators.quality import as_table_types, mart_history_repair, mart_key_check, mart_upsert
-from murmur.schemas import DETAIL_TABLE, MART_TABLE
+from murmur.operators.quality import (TABLE_TYPED_MART_SQL, as_table_types, mart_history_repair,
+                                     mart_key_check, mart_upsert)
+from murmur.schemas import DETAIL_TABLE, MART_TABLE, MART_TABLE_COLUMNS
 
 
 def _ddl(schema) -> str:
@@ -41,6 +42,21 @@ def append_detail(spark: SparkSession, rows: DataFrame, name: str) -> None:
     rows.select(*[f.name for f in DETAIL_TABLE.fields]).write.mode("append").insertInto(name)
 
 
+def load_mart(spark: SparkSession, export: DataFrame, name: str, root: str) -> None:
+    """Append rows of a mart export to the mart table, declaring it if missing.
+
+    The export's columns are matched to the table by name (the table orders them
+    differently) and cast to its types: INT count, DECIMAL(5,4) measures.
+    """
+    define_mart_table(spark, name, root)
+    as_table_types(export).select(*MART_TABLE_COLUMNS).write.mode("append").insertInto(name)
+
+
+# DuckDB reference SQL over views named like the input tables: the mart table after one
+# load of the mart export into an empty table.
+MART_TABLE_LOAD_SQL = TABLE_TYPED_MART_SQL
+
+
 def replace_table(spark: SparkSession, name: str, rows: DataFrame, root: str) -> str:
     """Write ``rows`` to a new version folder and switch the table to it atomically.
 

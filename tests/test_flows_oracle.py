@@ -12,6 +12,7 @@ CASES = [
     (jobs.topic_mart, PL.TOPIC_MART_SQL),
     (jobs.end_to_end, PL.END_TO_END_SQL),
     (jobs.detail_table_load, files.DETAIL_TABLE_LOAD_SQL),
+    (jobs.mart_table_load, warehouse.MART_TABLE_LOAD_SQL),
 ]
 
 
@@ -38,3 +39,15 @@ def test_end_to_end_scores_each_staged_row_once(spark, sf0001, scratch_dir):
     scored = spark.read.json(f"{scratch_dir}/scores")
     assert scored.count() == staged
     assert scored.select("topic", "slice_key", "tweet_id").distinct().count() == staged
+
+
+def test_mart_load_matches_by_name_and_appends(spark, sf0001, scratch_dir):
+    mart = jobs.sentiment_mart(spark, sf0001)
+    files.write_mart_csv(mart, f"{scratch_dir}/mart_csv")
+    for _ in range(2):
+        warehouse.load_mart(spark, files.read_mart_csv(spark, f"{scratch_dir}/mart_csv"),
+                            "mart_twice", scratch_dir)
+    table = spark.table("mart_twice")
+    assert table.columns[:3] == ["window_time", "count_tweets", "avg_positive"]
+    once = duck_connection(sf0001).sql(warehouse.MART_TABLE_LOAD_SQL).fetchall()
+    assert_same_rows([tuple(r) for r in table.collect()], once + once)
