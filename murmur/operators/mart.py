@@ -1,9 +1,14 @@
 """The detail join and the windowed sentiment roll-ups.
 
-The mart is one ``groupBy().agg()`` over the timed detail rows: volume, the
-four score sums (in whole hundredths) and the label counts come out of the
-same hash aggregate, so the whole roll-up costs the join's shuffle plus one
-tiny exchange of partial aggregates.
+Every mart measure is additive: volume, the four score sums (in whole
+hundredths) with their non-null counts, and the label counts. So the roll-ups
+never build the detail join. The scores are first reduced to one row of these
+parts per post (a partial aggregate before the shuffle), staged rows join that
+many-to-one, and the window aggregate sums the parts. A post scored many times
+then adds one row per staged row instead of one per score pair, and a hot post
+or window never gathers its rows in one task; AQE splits a staged-side hot key.
+The results equal rolling up the full detail join exactly, as all sums are of
+integers.
 """
 
 from __future__ import annotations
@@ -75,38 +80,61 @@ def _share(label: str, fill_zero: bool = False) -> Column:
         f"perc_tweet_{label.lower()}")
 
 
-def rollup(detail: DataFrame, keys: Sequence[str], fill_zero: bool = False) -> DataFrame:
-    """Mart columns per group of the ``keys`` columns over (timed) detail rows."""
-    g = detail.groupBy(*keys).agg(*_partials())
+def _measures(g: DataFrame, keys: Sequence[str], fill_zero: bool) -> DataFrame:
     return g.select(*keys, *[_avg(s) for s in AVG_ORDER], F.col("_n").alias("count_tweets"),
                     *[_share(lab, fill_zero) for lab in SHARE_ORDER])
 
 
+def rollup(detail: DataFrame, keys: Sequence[str], fill_zero: bool = False) -> DataFrame:
+    """Mart columns per group of the ``keys`` columns over (timed) detail rows."""
+    return _measures(detail.groupBy(*keys).agg(*_partials()), keys, fill_zero)
+
+
+PART_LABELS = LABELS + (DEBUG_LABEL,)
+PART_COLUMNS = (["_n"] + [f"_{p}_{s}" for s in SCORE_COLUMNS for p in "sn"]
+                + [f"_k_{lab}" for lab in PART_LABELS])
+
+
+def score_parts(scores: DataFrame) -> DataFrame:
+    """One row per ``tweet_id``: its number of score rows, score sums in hundredths with
+    their non-null counts, and its count of each label."""
+    return scores.groupBy("tweet_id").agg(*_partials(PART_LABELS))
+
+
+def scored_rows(staging: DataFrame, scores: DataFrame) -> DataFrame:
+    """Staged rows with a score, each carrying its post's score parts (many-to-one join)."""
+    return staging.join(score_parts(scores), "tweet_id", "inner")
+
+
+def rollup_parts(rows: DataFrame, keys: Sequence[str], fill_zero: bool = False) -> DataFrame:
+    """Mart columns per group of ``keys`` over ``scored_rows``: the parts summed."""
+    g = rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in PART_COLUMNS])
+    return _measures(g, keys, fill_zero)
+
+
+def _timed_parts(staging: DataFrame, scores: DataFrame, seconds: int) -> DataFrame:
+    return scored_rows(timed(staging.select("tweet_id", "created_at"), seconds), scores)
+
+
 def sentiment_mart(staging: DataFrame, scores: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Per window: volume, mean of each score and share of each label (NULL when absent).
 
     Windows are the staging time floored to ``seconds`` since the epoch; rows whose time
-    does not parse stay out. DEBUG and other labels count only in the volume.
+    does not parse stay out. Volume counts (staged row, score row) pairs of one post, as
+    the detail join does; DEBUG and other labels count only in the volume.
     """
-    d = timed(staging.select("tweet_id", "created_at"), seconds).join(
-        scores.select("tweet_id", "label", *SCORE_COLUMNS), "tweet_id", "inner")
-    return rollup(d, ["window_time"]).select(*MART_COLUMNS)
+    return rollup_parts(_timed_parts(staging, scores, seconds), ["window_time"]).select(*MART_COLUMNS)
 
 
 def window_avg_scores(staging: DataFrame, scores: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    d = timed(staging.select("tweet_id", "created_at"), seconds).join(
-        scores.select("tweet_id", *SCORE_COLUMNS), "tweet_id", "inner")
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for s in SCORE_COLUMNS:
-        aggs += [F.sum(hundredths(s)).alias(f"_s_{s}"), F.count(s).alias(f"_n_{s}")]
-    return d.groupBy("window_time").agg(*aggs).select(
-        "window_time", *[_avg(s) for s in AVG_ORDER], "n")
+    m = rollup_parts(_timed_parts(staging, scores, seconds), ["window_time"])
+    return m.select("window_time", *[f"avg_{s}" for s in AVG_ORDER], F.col("count_tweets").alias("n"))
 
 
 def window_count(staging: DataFrame, scores: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     d = timed(staging.select("tweet_id", "created_at"), seconds).join(
-        scores.select("tweet_id"), "tweet_id", "inner")
-    return d.groupBy("window_time").agg(F.count(F.lit(1)).alias("count_tweets"))
+        scores.groupBy("tweet_id").agg(F.count(F.lit(1)).alias("_n")), "tweet_id", "inner")
+    return d.groupBy("window_time").agg(F.sum("_n").alias("count_tweets"))
 
 
 def window_label_pivot(staging: DataFrame, scores: DataFrame, seconds: int = WINDOW_SECONDS,
@@ -116,21 +144,17 @@ def window_label_pivot(staging: DataFrame, scores: DataFrame, seconds: int = WIN
 
     The label list is fixed, so the schema is stable and no job runs to discover labels.
     """
-    d = timed(staging.select("tweet_id", "created_at"), seconds).join(
-        scores.select("tweet_id", "label"), "tweet_id", "inner")
+    per_post = scores.groupBy("tweet_id").agg(*[
+        F.count_if(F.col("label") == F.lit(lab)).alias(f"_k_{lab}") for lab in labels])
+    d = timed(staging.select("tweet_id", "created_at"), seconds).join(per_post, "tweet_id", "inner")
     return d.groupBy("window_time").agg(*[
-        F.nullif(F.count_if(F.col("label") == F.lit(lab)), F.lit(0)).alias(f"n_{lab.lower()}")
-        for lab in labels])
+        F.nullif(F.sum(f"_k_{lab}"), F.lit(0)).alias(f"n_{lab.lower()}") for lab in labels])
 
 
 def window_label_share(staging: DataFrame, scores: DataFrame, fill_zero: bool = False,
                        seconds: int = WINDOW_SECONDS) -> DataFrame:
-    d = timed(staging.select("tweet_id", "created_at"), seconds).join(
-        scores.select("tweet_id", "label"), "tweet_id", "inner")
-    aggs = [F.count(F.lit(1)).alias("_n")] + [
-        F.count_if(F.col("label") == F.lit(lab)).alias(f"_k_{lab}") for lab in LABELS]
-    return d.groupBy("window_time").agg(*aggs).select(
-        "window_time", *[_share(lab, fill_zero) for lab in SHARE_ORDER])
+    m = rollup_parts(_timed_parts(staging, scores, seconds), ["window_time"], fill_zero)
+    return m.select("window_time", *[f"perc_tweet_{lab.lower()}" for lab in SHARE_ORDER])
 
 
 def keyword_mart(staging: DataFrame, scores: DataFrame, terms: Sequence[str] = ("delay",),
@@ -142,10 +166,10 @@ def keyword_mart(staging: DataFrame, scores: DataFrame, terms: Sequence[str] = (
 
 def daily_sentiment(staging: DataFrame, scores: DataFrame) -> DataFrame:
     """The mart's measures per UTC calendar day."""
-    d = timed(staging.select("tweet_id", "created_at")).withColumn("day", F.to_date("ts")).join(
-        scores.select("tweet_id", "label", *SCORE_COLUMNS), "tweet_id", "inner")
+    d = scored_rows(timed(staging.select("tweet_id", "created_at")).withColumn("day", F.to_date("ts")),
+                    scores)
     cols = ["day"] + list(MART_COLUMNS[1:])
-    return rollup(d, ["day"]).select(*cols)
+    return rollup_parts(d, ["day"]).select(*cols)
 
 
 # DuckDB reference SQL over views named like the input tables.
