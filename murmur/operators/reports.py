@@ -1,6 +1,9 @@
 """Dashboard reports over the detail rows and the mart.
 
 Period reports weight by post (they aggregate detail rows, not window means).
+Like the mart, they never build the detail join: staged rows join one row of
+additive score parts per post (see ``murmur.operators.mart``) and the reports
+sum those parts.
 Time-series reports avoid a global sort: the rolling view is a partial
 aggregate exploded to the windows it feeds, and "previous window" is a lag
 within each UTC day plus a per-day carry, so no task ever holds more than a
@@ -15,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.functions import half_up_ratio, hundredths, mean_from_hundredths, normalize_place
-from murmur.operators.mart import AVG_ORDER, SENTIMENT_MART_SQL, SHARE_ORDER, TIMED_DETAIL_SQL, timed
+from murmur.operators.mart import (AVG_ORDER, SENTIMENT_MART_SQL, SHARE_ORDER, TIMED_DETAIL_SQL,
+                                   scored_rows, timed)
 from murmur.operators.selection import to_utc
 from murmur.schemas import LABELS, SCORE_COLUMNS, WINDOW_SECONDS
 
@@ -29,10 +33,17 @@ def _in_period(c: Column, start: str | datetime | None, end: str | datetime | No
     return cond
 
 
-def _timed_detail(staging: DataFrame, scores: DataFrame, score_cols=SCORE_COLUMNS,
-                  staging_cols=("tweet_id", "created_at")) -> DataFrame:
-    return timed(staging.select(*staging_cols)).join(
-        scores.select("tweet_id", "label", *score_cols), "tweet_id", "inner")
+def _timed_parts(staging: DataFrame, scores: DataFrame,
+                 staging_cols=("tweet_id", "created_at")) -> DataFrame:
+    return scored_rows(timed(staging.select(*staging_cols)), scores)
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(c).alias(c) for c in names]
+
+
+def _score_sums(*scores: str) -> list[Column]:
+    return _sums("_n", *[f"_{p}_{s}" for s in scores for p in "sn"])
 
 
 def range_label_share(staging: DataFrame, scores: DataFrame, start=None, end=None) -> DataFrame:
@@ -40,21 +51,20 @@ def range_label_share(staging: DataFrame, scores: DataFrame, start=None, end=Non
 
     A label that never occurs has share 0.0; with no rows all shares are NULL.
     """
-    d = _timed_detail(staging, scores, ()).where(_in_period(F.col("ts"), start, end))
-    g = d.agg(F.count(F.lit(1)).alias("_n"),
-              *[F.count_if(F.col("label") == F.lit(lab)).alias(f"_k_{lab}") for lab in LABELS])
+    d = _timed_parts(staging, scores).where(_in_period(F.col("ts"), start, end))
+    g = d.agg(*_sums("_n", *[f"_k_{lab}" for lab in LABELS]))
+    g = g.select(F.coalesce("_n", F.lit(0)).cast("long").alias("_n"),
+                 *[F.coalesce(f"_k_{lab}", F.lit(0)).alias(f"_k_{lab}") for lab in LABELS])
     return g.select(F.col("_n").alias("total"), *[
         half_up_ratio(f"_k_{lab}", "_n", 0.0).alias(f"share_{lab.lower()}") for lab in SHARE_ORDER])
 
 
 def range_avg_scores(staging: DataFrame, scores: DataFrame, start=None, end=None) -> DataFrame:
     """Mean of each score over the detail rows timed in ``[start, end)``, weighted by post."""
-    d = _timed_detail(staging, scores).where(_in_period(F.col("ts"), start, end))
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for s in SCORE_COLUMNS:
-        aggs += [F.sum(hundredths(s)).alias(f"_s_{s}"), F.count(s).alias(f"_n_{s}")]
-    return d.agg(*aggs).select(*[mean_from_hundredths(f"_s_{s}", f"_n_{s}").alias(f"avg_{s}")
-                                 for s in AVG_ORDER], "n")
+    d = _timed_parts(staging, scores).where(_in_period(F.col("ts"), start, end))
+    return d.agg(*_score_sums(*SCORE_COLUMNS)).select(
+        *[mean_from_hundredths(f"_s_{s}", f"_n_{s}").alias(f"avg_{s}") for s in AVG_ORDER],
+        F.coalesce("_n", F.lit(0)).cast("long").alias("n"))
 
 
 def range_total(mart: DataFrame, start=None, end=None) -> DataFrame:
@@ -106,11 +116,9 @@ def rolling_sentiment(staging: DataFrame, scores: DataFrame, span: int = 4,
     Each window's partial sums are sent to the ``span`` windows they belong to and summed
     there: one exchange of per-window partials and no ordering at all.
     """
-    d = _timed_detail(staging, scores, ("positive", "negative"))
-    per = d.groupBy("window_time").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(hundredths("positive")).alias("sp"), F.count("positive").alias("np"),
-        F.sum(hundredths("negative")).alias("sn"), F.count("negative").alias("nn"))
+    per = _timed_parts(staging, scores).groupBy("window_time").agg(
+        F.sum("_n").alias("n"), F.sum("_s_positive").alias("sp"), F.sum("_n_positive").alias("np"),
+        F.sum("_s_negative").alias("sn"), F.sum("_n_negative").alias("nn"))
     offsets = F.array(*[F.lit(i * seconds) for i in range(span)])
     fed = per.select("*", F.explode(offsets).alias("_off")).withColumn(
         "_target", F.timestamp_seconds(F.unix_seconds("window_time") + F.col("_off")))
@@ -130,7 +138,7 @@ def empty_windows(staging: DataFrame, scores: DataFrame, seconds: int = WINDOW_S
     The candidate windows are generated in two steps (days, then the windows of each day),
     so no single row or task expands the whole span.
     """
-    windows = _timed_detail(staging, scores, ()).select("window_time").distinct()
+    windows = _timed_parts(staging, scores).select("window_time").distinct()
     bounds = windows.agg(F.unix_seconds(F.min("window_time")).alias("lo"),
                          F.unix_seconds(F.max("window_time")).alias("hi"))
     per_block = max(1, 86400 // seconds)
@@ -149,26 +157,22 @@ def empty_windows(staging: DataFrame, scores: DataFrame, seconds: int = WINDOW_S
 
 def verified_sentiment(staging: DataFrame, scores: DataFrame) -> DataFrame:
     """Volume and mean positive/negative per (UTC day, verified flag); NULL flag = unknown."""
-    d = _timed_detail(staging, scores, ("positive", "negative"),
-                      ("tweet_id", "created_at", "verified")).withColumn("day", F.to_date("ts"))
-    g = d.groupBy("day", "verified").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(hundredths("positive")).alias("sp"), F.count("positive").alias("np"),
-        F.sum(hundredths("negative")).alias("sn"), F.count("negative").alias("nn"))
-    return g.select("day", "verified", "n", mean_from_hundredths("sp", "np").alias("avg_positive"),
-                    mean_from_hundredths("sn", "nn").alias("avg_negative"))
+    d = _timed_parts(staging, scores, ("tweet_id", "created_at", "verified")).withColumn(
+        "day", F.to_date("ts"))
+    g = d.groupBy("day", "verified").agg(*_score_sums("positive", "negative"))
+    return g.select("day", "verified", F.col("_n").alias("n"),
+                    mean_from_hundredths("_s_positive", "_n_positive").alias("avg_positive"),
+                    mean_from_hundredths("_s_negative", "_n_negative").alias("avg_negative"))
 
 
 def location_sentiment(staging: DataFrame, scores: DataFrame) -> DataFrame:
     """Volume, mean positive and share of NEGATIVE per normalised author location."""
     s = staging.select("tweet_id", normalize_place("location").alias("place")).where(
         F.col("place").isNotNull() & (F.col("place") != ""))
-    d = s.join(scores.select("tweet_id", "label", "positive"), "tweet_id", "inner")
-    g = d.groupBy("place").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(hundredths("positive")).alias("sp"),
-        F.count("positive").alias("np"), F.count_if(F.col("label") == "NEGATIVE").alias("k"))
-    return g.select("place", "n", mean_from_hundredths("sp", "np").alias("avg_positive"),
-                    half_up_ratio("k", "n", 0.0).alias("perc_negative"))
+    g = scored_rows(s, scores).groupBy("place").agg(*_score_sums("positive"), *_sums("_k_NEGATIVE"))
+    return g.select("place", F.col("_n").alias("n"),
+                    mean_from_hundredths("_s_positive", "_n_positive").alias("avg_positive"),
+                    half_up_ratio("_k_NEGATIVE", "_n", 0.0).alias("perc_negative"))
 
 
 def _ranked_top(counts: DataFrame, key: str, value: str, k: int) -> DataFrame:
