@@ -2,7 +2,8 @@
 
 from murmur.functions.labels import argmax_label
 from murmur.functions.rounding import half_up_ratio, hundredths, mean_from_hundredths
-from murmur.functions.text import first_reference_id, normalize_place, sanitize_text, tokens
+from murmur.functions.text import (HASHTAG_PATTERN, MENTION_PATTERN, first_reference_id, marked_words,
+                                   normalize_place, sanitize_text, tokens)
 from murmur.functions.time import (
     format_staging_time,
     parse_iso_time,
@@ -13,11 +14,14 @@ from murmur.functions.time import (
 )
 
 __all__ = [
+    "HASHTAG_PATTERN",
+    "MENTION_PATTERN",
     "argmax_label",
     "first_reference_id",
     "format_staging_time",
     "half_up_ratio",
     "hundredths",
+    "marked_words",
     "mean_from_hundredths",
     "normalize_place",
     "parse_iso_time",

@@ -35,3 +35,14 @@ def normalize_place(c: Column | str) -> Column:
     """A free-text location trimmed, inner white space collapsed and lower-cased."""
     collapsed = F.regexp_replace(_col(c), r"\s+", " ")
     return F.lower(F.regexp_replace(collapsed, r"^ | $", ""))
+
+
+# Hashtags and account mentions: the ASCII word run after ``#`` or ``@``.
+HASHTAG_PATTERN = r"#([A-Za-z0-9_]+)"
+MENTION_PATTERN = r"@([A-Za-z0-9_]+)"
+
+
+def marked_words(c: Column | str, pattern: str) -> Column:
+    """The distinct lower-cased words a mark pattern captures in the text, in first-seen order."""
+    found = F.regexp_extract_all(_col(c), F.lit(pattern), 1)
+    return F.array_distinct(F.transform(found, F.lower))

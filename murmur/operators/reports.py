@@ -17,9 +17,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from murmur.functions import half_up_ratio, hundredths, mean_from_hundredths, normalize_place
+from murmur.functions import (HASHTAG_PATTERN, MENTION_PATTERN, half_up_ratio, hundredths, marked_words,
+                              mean_from_hundredths, normalize_place)
 from murmur.operators.mart import (AVG_ORDER, SENTIMENT_MART_SQL, SHARE_ORDER, TIMED_DETAIL_SQL,
-                                   scored_rows, timed)
+                                   PART_COLUMNS, scored_rows, timed)
 from murmur.operators.selection import to_utc
 from murmur.schemas import LABELS, SCORE_COLUMNS, WINDOW_SECONDS
 
@@ -212,6 +213,41 @@ def top_referenced_posts(staging: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.col("rank").cast("int").alias("rank"), "referenced_tweets", "posts").orderBy("rank")
 
 
+def hashtag_sentiment(staging: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per UTC day and hashtag: volume, mean of each score and share of each label.
+
+    Hashtags are lower-cased and count once per staged row. Only the tag arrays travel
+    through the score join (not the texts), and the explode comes after it, so a row
+    with many tags is joined once; a hashtag that dominates a day is summed in partial
+    aggregates before the shuffle.
+    """
+    tagged = staging.select("tweet_id", "created_at", marked_words("text", HASHTAG_PATTERN).alias("_tags"))
+    rows = scored_rows(timed(tagged.where(F.size("_tags") > 0)), scores)
+    d = rows.select(F.to_date("ts").alias("day"), F.explode("_tags").alias("hashtag"), *PART_COLUMNS)
+    g = d.groupBy("day", "hashtag").agg(*_sums(*PART_COLUMNS))
+    return g.select("day", "hashtag", F.col("_n").alias("count_tweets"),
+                    *[mean_from_hundredths(f"_s_{s}", f"_n_{s}").alias(f"avg_{s}") for s in AVG_ORDER],
+                    *[half_up_ratio(f"_k_{lab}", "_n", 0.0).alias(f"perc_tweet_{lab.lower()}")
+                      for lab in SHARE_ORDER])
+
+
+def top_mentions(staging: DataFrame, scores: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` accounts mentioned in the most distinct staged posts, with the mean positive
+    score of the posts that mention them (over their detail rows).
+
+    Mentions are lower-cased. Counting distinct posts per account is a two-level partial
+    aggregate; only the winners' rows take part in the score join.
+    """
+    mentions = staging.select("tweet_id", F.explode(marked_words("text", MENTION_PATTERN)).alias("account"))
+    counts = mentions.groupBy("account").agg(F.count_distinct("tweet_id").alias("posts"))
+    top = _ranked_top(counts, "account", "posts", k)
+    rows = mentions.join(F.broadcast(top.select("account")), "account")
+    pos = scored_rows(rows, scores).groupBy("account").agg(*_sums("_s_positive", "_n_positive"))
+    return top.join(F.broadcast(pos), "account", "left").select(
+        F.col("rank").cast("int").alias("rank"), "account", "posts",
+        mean_from_hundredths("_s_positive", "_n_positive").alias("avg_positive")).orderBy("rank")
+
+
 # DuckDB reference SQL over views named like the input tables.
 
 _TD = "WITH" + TIMED_DETAIL_SQL.format(seconds=900)
@@ -306,3 +342,28 @@ WITH c AS (SELECT referenced_tweets, count(DISTINCT tweet_id) AS posts
 r AS (SELECT *, CAST(row_number() OVER (ORDER BY posts DESC, referenced_tweets ASC) AS INTEGER) AS rank
       FROM c)
 SELECT rank, referenced_tweets, posts FROM r WHERE rank <= 20 ORDER BY rank"""
+
+_TAGS_SQL = "list_distinct(list_transform(regexp_extract_all(text, '{p}', 1), lambda t: lower(t)))"
+
+HASHTAG_SENTIMENT_SQL = _TD + """,
+tagged AS (SELECT CAST(ts AS DATE) AS day, unnest(""" + _TAGS_SQL.format(p=HASHTAG_PATTERN) + """) AS hashtag,
+                  label, mixed, negative, neutral, positive FROM timed)
+SELECT day, hashtag, count(*) AS count_tweets, """ + ", ".join(
+    f"{_mean_sql(s)} AS avg_{s}" for s in ("positive", "negative", "neutral", "mixed")) + ", " + ", ".join(
+    f"{_share_sql(f'label = {lab!r}', '0.0')} AS perc_tweet_{lab.lower()}"
+    for lab in ("MIXED", "POSITIVE", "NEGATIVE", "NEUTRAL")) + """
+FROM tagged GROUP BY ALL"""
+
+TOP_MENTIONS_SQL = """
+WITH m AS (SELECT DISTINCT tweet_id, unnest(""" + _TAGS_SQL.format(p=MENTION_PATTERN) + """) AS account
+           FROM staged_posts),
+c AS (SELECT account, count(DISTINCT tweet_id) AS posts FROM m GROUP BY account),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY posts DESC, account ASC) AS INTEGER) AS rank FROM c),
+t AS (SELECT * FROM r WHERE rank <= 20),
+a AS (SELECT s.account, """ + _mean_sql("p.positive") + """ AS avg_positive
+      FROM (SELECT tweet_id, unnest(""" + _TAGS_SQL.format(p=MENTION_PATTERN) + """) AS account
+            FROM staged_posts) s
+      JOIN post_scores p ON s.tweet_id = p.tweet_id
+      WHERE s.account IN (SELECT account FROM t) GROUP BY s.account)
+SELECT t.rank, t.account, t.posts, a.avg_positive
+FROM t LEFT JOIN a ON t.account = a.account ORDER BY t.rank"""

@@ -280,6 +280,16 @@ def top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.top_authors(*_posts_and_scores(spark, data_dir), k=20)
 
 
+def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, mean scores and label shares per UTC day and lower-cased hashtag."""
+    return RP.hashtag_sentiment(*_posts_and_scores(spark, data_dir))
+
+
+def top_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most mentioned accounts, by distinct staged posts, with their mean positive score."""
+    return RP.top_mentions(*_posts_and_scores(spark, data_dir))
+
+
 def top_referenced_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return RP.top_referenced_posts(T.staged_posts(spark, data_dir), k=20)

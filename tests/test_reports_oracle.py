@@ -26,6 +26,8 @@ CASES = [
     (jobs.location_sentiment, RP.LOCATION_SENTIMENT_SQL, False),
     (jobs.top_authors, RP.TOP_AUTHORS_SQL, True),
     (jobs.top_referenced_posts, RP.TOP_REFERENCED_POSTS_SQL, True),
+    (jobs.hashtag_sentiment, RP.HASHTAG_SENTIMENT_SQL, False),
+    (jobs.top_mentions, RP.TOP_MENTIONS_SQL, True),
     (jobs.score_conflicts, Q.SCORE_CONFLICTS_SQL, False),
     (jobs.unscored_posts, Q.UNSCORED_POSTS_SQL, False),
     (jobs.orphan_scores, Q.ORPHAN_SCORES_SQL, False),
@@ -40,3 +42,13 @@ CASES = [
 def test_matches_reference_sql(spark, sf001, job, sql, ordered):
     n = check_against_sql(job(spark, sf001), sql, sf001, ordered=ordered)
     assert n > 0
+
+
+def test_marked_words_on_odd_texts(spark):
+    from murmur.functions import HASHTAG_PATTERN, MENTION_PATTERN, marked_words
+    rows = spark.createDataFrame(
+        [("#Rail and #rail, #rail_2 a#b #", ), (None, ), ("no marks", ), ("@Ann @ann@bob", )], "text string")
+    got = rows.select(marked_words("text", HASHTAG_PATTERN).alias("h"),
+                      marked_words("text", MENTION_PATTERN).alias("m")).collect()
+    assert [(r.h, r.m) for r in got] == [
+        (["rail", "rail_2", "b"], []), (None, None), ([], []), ([], ["ann", "bob"])]
