@@ -3,10 +3,12 @@
 A response row is one fetch attempt: a page of at most 100 posts plus the
 authors and referenced posts the service sent along. Author and reference
 lookups stay inside the response row (higher-order functions over its own
-arrays), so they need no join and no shuffle. The only exchange of the whole
-ingest is one hash partitioning of the kept attempts by (topic, slice_key);
-the choice of the latest attempt, the repeat removal and the per-reference
-dedup are all clustered on supersets of that key and reuse it.
+arrays), so they need no join and no shuffle. The choice of the latest
+attempt, the repeat removal and the per-reference dedup each keep one row per
+group, and each is an aggregate (``max_by``/``min_by`` of the whole row), not a
+window: every map task reduces its share of a group before the shuffle, so a
+page fetched very often, a post repeated on many pages or a post retweeted by a
+third of a slice never gathers its copies in one task.
 """
 
 from __future__ import annotations
@@ -31,28 +33,38 @@ def _latest_first() -> list[Column]:
     return [F.col("fetched_at").desc(), F.col("request_id").desc()]
 
 
-def kept_attempts(responses: DataFrame, partitioned: bool = True) -> DataFrame:
-    """The attempts ingest uses: status 200, and of attempts sharing (topic, slice_key, cursor)
-    only the latest ``fetched_at`` (ties: greatest ``request_id``).
+def pick_per_group(df: DataFrame, keys: list[str], order: list[Column], largest: bool = False
+                   ) -> DataFrame:
+    """One row per group of ``keys``: the one with the smallest (or largest) ``order`` tuple.
 
-    With ``partitioned`` the rows are hash-partitioned by (topic, slice_key) first, the grain
-    every later ingest step groups by, so the whole ingest shuffles the responses once.
+    A partial aggregate, so a hot group is reduced in every map task before the shuffle.
+    The columns keep their order. ``order`` must be unique within a group for the choice
+    to be deterministic.
     """
-    ok = successful_attempts(responses)
-    if partitioned:
-        ok = ok.repartition("topic", "slice_key")
-    w = Window.partitionBy("topic", "slice_key", "cursor").orderBy(*_latest_first())
-    return ok.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    rest = [c for c in df.columns if c not in keys]
+    pick = (F.max_by if largest else F.min_by)(F.struct(*rest), F.struct(*order)).alias("_pick")
+    picked = df.groupBy(*keys).agg(pick)
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_pick.{c}") for c in df.columns])
+
+
+def kept_attempts(responses: DataFrame) -> DataFrame:
+    """The attempts ingest uses: status 200, and of attempts sharing (topic, slice_key, cursor)
+    only the latest ``fetched_at`` (ties: greatest ``request_id``)."""
+    return pick_per_group(successful_attempts(responses), ["topic", "slice_key", "cursor"],
+                          [F.col("fetched_at"), F.col("request_id")], largest=True)
 
 
 def response_quarantine(responses: DataFrame) -> DataFrame:
     """Attempts ingest must not use: ``failed`` (status not 200) or ``superseded`` (a later
     status-200 attempt of the same topic, slice and cursor exists)."""
-    w = Window.partitionBy("topic", "slice_key", "cursor", "_ok").orderBy(*_latest_first())
-    ranked = (responses.select("request_id", "topic", "slice_key", "cursor", "status_code",
-                               "fetched_at", (F.col("status_code") == 200).alias("_ok"))
-              .withColumn("_rn", F.row_number().over(w)))
-    out = ranked.where(~F.col("_ok") | (F.col("_rn") > 1))
+    keys = ["topic", "slice_key", "cursor"]
+    attempts = responses.select("request_id", *keys, "status_code",
+                                (F.col("status_code") == 200).alias("_ok"))
+    latest = kept_attempts(responses.select("request_id", *keys, "status_code", "fetched_at")).select(
+        *[F.col(k).alias(f"_{k}") for k in keys], F.col("request_id").alias("_latest"))
+    same = [attempts[k].eqNullSafe(latest[f"_{k}"]) for k in keys]
+    j = attempts.join(latest, same[0] & same[1] & same[2], "left")
+    out = j.where(~F.col("_ok") | (F.col("request_id") != F.col("_latest")))
     reason = F.when(~F.col("_ok"), "failed").otherwise("superseded")
     return out.select("request_id", "topic", "slice_key", "cursor", "status_code",
                       reason.alias("reason"))
@@ -173,17 +185,16 @@ def parsed_iso_times(responses: DataFrame) -> DataFrame:
 
 def _distinct_posts(posts: DataFrame) -> DataFrame:
     """One row per (topic, slice_key, tweet_id): the copy from the latest attempt, first position."""
-    w = Window.partitionBy("topic", "slice_key", "tweet_id").orderBy(*_latest_first(), "pos")
-    return posts.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return pick_per_group(posts, ["topic", "slice_key", "tweet_id"],
+                          [F.col("fetched_at"), F.col("request_id"), -F.col("pos")], largest=True)
 
 
 def _oldest_per_reference(posts: DataFrame) -> DataFrame:
     """Per (topic, slice_key, ref) keep the oldest post (ISO time, nulls last, then tweet_id);
     posts without a reference all stay."""
-    w = Window.partitionBy("topic", "slice_key", "ref").orderBy(
-        F.col("iso_ts").asc_nulls_last(), F.col("tweet_id").asc())
-    ranked = posts.withColumn("_rn", F.row_number().over(w))
-    return ranked.where(F.col("ref").isNull() | (F.col("_rn") == 1)).drop("_rn")
+    oldest = pick_per_group(posts.where(F.col("ref").isNotNull()), ["topic", "slice_key", "ref"],
+                            [F.col("iso_ts").isNull(), F.col("iso_ts"), F.col("tweet_id")])
+    return posts.where(F.col("ref").isNull()).unionByName(oldest)
 
 
 def dedup_by_reference(responses: DataFrame) -> DataFrame:
@@ -238,11 +249,9 @@ def ingest_responses_compat(responses: DataFrame) -> DataFrame:
     """
     posts = enriched_posts(kept_attempts(responses), positional=True).withColumn(
         "iso_ts", parse_iso_time("created_at"))
-    order = [F.col("fetched_at").asc(), F.col("request_id").asc(), F.col("pos").asc()]
-    w = Window.partitionBy("topic", "slice_key", "ref").orderBy(*order)
-    first = posts.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    w2 = Window.partitionBy("topic", "slice_key", "tweet_id").orderBy(*order)
-    once = first.withColumn("_rn", F.row_number().over(w2)).where("_rn = 1").drop("_rn")
+    order = [F.col("fetched_at"), F.col("request_id"), F.col("pos")]
+    first = pick_per_group(posts, ["topic", "slice_key", "ref"], order)
+    once = pick_per_group(first, ["topic", "slice_key", "tweet_id"], order)
     text = (F.when(F.col("ref").isNull(), F.col("text"))
              .when(F.col("ref_found"), F.col("ref_text"))
              .otherwise(F.lit("nan")))
@@ -257,7 +266,7 @@ def ingest_counts(staging: DataFrame) -> DataFrame:
 
 def topic_window_volume(responses: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Distinct posts and authors per topic and window of post time, from kept attempts."""
-    ok = kept_attempts(responses, partitioned=False)
+    ok = kept_attempts(responses)
     p = ok.select("topic", F.inline(F.transform("data", lambda x: F.struct(
         x["id"].alias("tweet_id"), x["author_id"].alias("author_id"),
         parse_iso_time(x["created_at"]).alias("ts")))))
