@@ -3,12 +3,16 @@
 A response row is one fetch attempt: a page of at most 100 posts plus the
 authors and referenced posts the service sent along. Author and reference
 lookups stay inside the response row (higher-order functions over its own
-arrays), so they need no join and no shuffle. The choice of the latest
-attempt, the repeat removal and the per-reference dedup each keep one row per
-group, and each is an aggregate (``max_by``/``min_by`` of the whole row), not a
-window: every map task reduces its share of a group before the shuffle, so a
-page fetched very often, a post repeated on many pages or a post retweeted by a
-third of a slice never gathers its copies in one task.
+arrays), so they need no join and no shuffle.
+
+The choice of the latest attempt, the repeat removal and the per-reference
+dedup each keep one row per group. They run on narrow rows (ids, reference,
+time, position) as ``row_number() == 1`` filters, which Spark runs as a group
+limit in every map task before the shuffle and again after it, so a page fetched very
+often, a post repeated on many pages or a post retweeted by a third of a slice
+never gathers its copies in one task. The surviving positions are then joined
+back to the full response rows once, on the unique ``request_id``, and the
+wide post columns are built inside each response row.
 """
 
 from __future__ import annotations
@@ -37,21 +41,33 @@ def pick_per_group(df: DataFrame, keys: list[str], order: list[Column], largest:
                    ) -> DataFrame:
     """One row per group of ``keys``: the one with the smallest (or largest) ``order`` tuple.
 
-    A partial aggregate, so a hot group is reduced in every map task before the shuffle.
-    The columns keep their order. ``order`` must be unique within a group for the choice
-    to be deterministic.
+    Written as ``row_number() == 1``, which Spark runs as a group limit in every map task
+    before the shuffle and again after it, so a hot group arrives as at most one row per
+    map task. ``order`` must be unique within a group for the choice to be deterministic.
     """
-    rest = [c for c in df.columns if c not in keys]
-    pick = (F.max_by if largest else F.min_by)(F.struct(*rest), F.struct(*order)).alias("_pick")
-    picked = df.groupBy(*keys).agg(pick)
-    return picked.select(*[F.col(c) if c in keys else F.col(f"_pick.{c}") for c in df.columns])
+    w = Window.partitionBy(*keys).orderBy(*[c.desc() if largest else c.asc() for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+PAGE_KEYS = ["topic", "slice_key", "cursor"]
+
+
+def _latest_pages(attempts: DataFrame) -> DataFrame:
+    """Of status-200 attempts sharing (topic, slice_key, cursor), the latest ``fetched_at``
+    (ties: greatest ``request_id``); any further columns of ``attempts`` ride along."""
+    return pick_per_group(attempts, PAGE_KEYS, [F.col("fetched_at"), F.col("request_id")], largest=True)
 
 
 def kept_attempts(responses: DataFrame) -> DataFrame:
     """The attempts ingest uses: status 200, and of attempts sharing (topic, slice_key, cursor)
-    only the latest ``fetched_at`` (ties: greatest ``request_id``)."""
-    return pick_per_group(successful_attempts(responses), ["topic", "slice_key", "cursor"],
-                          [F.col("fetched_at"), F.col("request_id")], largest=True)
+    only the latest ``fetched_at`` (ties: greatest ``request_id``).
+
+    The choice runs on narrow rows; the full rows are then kept by a semi join on the
+    unique ``request_id``.
+    """
+    ok = successful_attempts(responses)
+    winners = _latest_pages(ok.select("request_id", *PAGE_KEYS, "fetched_at")).select("request_id")
+    return ok.join(winners, "request_id", "left_semi")
 
 
 def response_quarantine(responses: DataFrame) -> DataFrame:
@@ -60,7 +76,7 @@ def response_quarantine(responses: DataFrame) -> DataFrame:
     keys = ["topic", "slice_key", "cursor"]
     attempts = responses.select("request_id", *keys, "status_code",
                                 (F.col("status_code") == 200).alias("_ok"))
-    latest = kept_attempts(responses.select("request_id", *keys, "status_code", "fetched_at")).select(
+    latest = _latest_pages(successful_attempts(responses).select("request_id", *keys, "fetched_at")).select(
         *[F.col(k).alias(f"_{k}") for k in keys], F.col("request_id").alias("_latest"))
     same = [attempts[k].eqNullSafe(latest[f"_{k}"]) for k in keys]
     j = attempts.join(latest, same[0] & same[1] & same[2], "left")
@@ -70,36 +86,52 @@ def response_quarantine(responses: DataFrame) -> DataFrame:
                       reason.alias("reason"))
 
 
-def _post_structs(positional: bool) -> Column:
-    """Each element of ``data`` enriched, inside its own response row, with its position, its
-    author and the text of its first referenced post."""
+def _post_lookups(positional: bool, keep: Column | None = None) -> Column:
+    """Each element of ``data`` (only the positions in ``keep``, when given) with its position,
+    its author entry and its first referenced post, looked up once inside its own response row.
+
+    The lookups are evaluated once per post; the flat columns are taken from the result
+    afterwards, since a lambda's repeated sub-expressions are not shared.
+    """
     users = F.col("includes.users")
     refs = F.col("includes.tweets")
+    indexed = F.transform(F.col("data"), lambda p, i: F.struct(i.alias("pos"), p.alias("p")))
+    if keep is not None:
+        indexed = F.filter(indexed, lambda e: F.array_contains(keep, e["pos"]))
 
-    def enrich(p: Column, i: Column) -> Column:
+    def lookup(e: Column) -> Column:
+        p, i = e["p"], e["pos"]
         if positional:
             author = F.get(users, i)
         else:
             author = F.get(F.filter(users, lambda u: u["id"] == p["author_id"]), 0)
         ref = first_reference_id(p["referenced_tweets"])
-        ref_text = F.get(F.filter(refs, lambda t: t["id"] == ref), 0)["text"]
-        ref_found = F.exists(refs, lambda t: t["id"] == ref)
-        return F.struct(
-            i.alias("pos"), p["id"].alias("tweet_id"), p["created_at"].alias("created_at"),
-            p["author_id"].alias("author_id"), p["text"].alias("text"),
-            p["referenced_tweets"].alias("referenced_list"), ref.alias("ref"),
-            ref_text.alias("ref_text"), F.coalesce(ref_found, F.lit(False)).alias("ref_found"),
-            author["name"].alias("name"), author["id"].alias("user_id"),
-            author["username"].alias("username"), author["verified"].alias("verified"),
-            author["location"].alias("location"))
+        hit = F.get(F.filter(refs, lambda t: t["id"] == ref), 0)
+        return F.struct(i.alias("pos"), p.alias("p"), author.alias("a"), ref.alias("ref"), hit.alias("hit"))
+
+    return F.transform(indexed, lookup)
+
+
+def _post_fields() -> list[Column]:
+    return [
+        F.col("pos"), F.col("p.id").alias("tweet_id"), F.col("p.created_at").alias("created_at"),
+        F.col("p.author_id").alias("author_id"), F.col("p.text").alias("text"),
+        F.col("p.referenced_tweets").alias("referenced_list"), F.col("ref"),
+        F.col("hit.text").alias("ref_text"), F.col("hit").isNotNull().alias("ref_found"),
+        F.col("a.name").alias("name"), F.col("a.id").alias("user_id"),
+        F.col("a.username").alias("username"), F.col("a.verified").alias("verified"),
+        F.col("a.location").alias("location"),
+    ]
 
-    return F.transform(F.col("data"), enrich)
 
+ATTEMPT_FIELDS = ["request_id", "topic", "slice_key", "cursor", "fetched_at"]
 
-def enriched_posts(attempts: DataFrame, positional: bool = False) -> DataFrame:
+
+def enriched_posts(attempts: DataFrame, positional: bool = False, keep: Column | None = None
+                   ) -> DataFrame:
     """One row per post of each attempt, with author and reference looked up in the same response."""
-    keep = ["request_id", "topic", "slice_key", "cursor", "fetched_at"]
-    return attempts.select(*keep, F.inline(_post_structs(positional)))
+    return attempts.select(*ATTEMPT_FIELDS, F.inline(_post_lookups(positional, keep))).select(
+        *ATTEMPT_FIELDS, *_post_fields())
 
 
 # --- the unnesting steps on their own ---------------------------------------------------------
@@ -191,16 +223,46 @@ def _distinct_posts(posts: DataFrame) -> DataFrame:
 
 def _oldest_per_reference(posts: DataFrame) -> DataFrame:
     """Per (topic, slice_key, ref) keep the oldest post (ISO time, nulls last, then tweet_id);
-    posts without a reference all stay."""
-    oldest = pick_per_group(posts.where(F.col("ref").isNotNull()), ["topic", "slice_key", "ref"],
+    posts without a reference all stay, each being a group of its own."""
+    solo = posts.withColumn("_solo", F.when(F.col("ref").isNull(), F.col("tweet_id")))
+    oldest = pick_per_group(solo, ["topic", "slice_key", "ref", "_solo"],
                             [F.col("iso_ts").isNull(), F.col("iso_ts"), F.col("tweet_id")])
-    return posts.where(F.col("ref").isNull()).unionByName(oldest)
+    return oldest.drop("_solo")
+
+
+def _narrow_posts(responses: DataFrame) -> DataFrame:
+    """One narrow row per post of each kept attempt: ids, first reference, time and position."""
+    ok = successful_attempts(responses)
+    narrow = F.transform("data", lambda p, i: F.struct(
+        i.alias("pos"), p["id"].alias("tweet_id"), p["created_at"].alias("created_at"),
+        first_reference_id(p["referenced_tweets"]).alias("ref")))
+    pages = _latest_pages(ok.select("request_id", *PAGE_KEYS, "fetched_at", narrow.alias("_posts")))
+    return pages.select("request_id", "topic", "slice_key", "fetched_at", F.inline("_posts")).withColumn(
+        "iso_ts", parse_iso_time("created_at"))
+
+
+def _surviving(posts: DataFrame, compat: bool) -> DataFrame:
+    """The posts the ingest keeps, as narrow rows."""
+    if compat:
+        order = [F.col("fetched_at"), F.col("request_id"), F.col("pos")]
+        first = pick_per_group(posts, ["topic", "slice_key", "ref"], order)
+        return pick_per_group(first, ["topic", "slice_key", "tweet_id"], order)
+    return _oldest_per_reference(_distinct_posts(posts))
+
+
+def _kept_posts(responses: DataFrame, compat: bool = False) -> DataFrame:
+    """The surviving posts with their wide columns (author, reference text), built inside the
+    response row after one join of the surviving positions on ``request_id``."""
+    survivors = _surviving(_narrow_posts(responses), compat)
+    keep = survivors.groupBy("request_id").agg(F.collect_list("pos").alias("_keep"))
+    full = successful_attempts(responses).join(keep, "request_id", "inner")
+    return enriched_posts(full, positional=compat, keep=F.col("_keep")).withColumn(
+        "iso_ts", parse_iso_time("created_at"))
 
 
 def dedup_by_reference(responses: DataFrame) -> DataFrame:
     """Posts of kept attempts with one post per referenced post and slice, the oldest."""
-    posts = enriched_posts(kept_attempts(responses)).withColumn("iso_ts", parse_iso_time("created_at"))
-    kept = _oldest_per_reference(_distinct_posts(posts))
+    kept = _surviving(_narrow_posts(responses), compat=False)
     return kept.select("topic", "slice_key", "tweet_id", F.col("ref").alias("referenced_tweets"),
                        "created_at")
 
@@ -233,8 +295,7 @@ def ingest_responses(responses: DataFrame) -> DataFrame:
     slice only the oldest post; the referenced post's full text where the response has it;
     the author by id; text cleaned to printable ASCII; time in the staging layout.
     """
-    posts = enriched_posts(kept_attempts(responses)).withColumn("iso_ts", parse_iso_time("created_at"))
-    kept = _oldest_per_reference(_distinct_posts(posts))
+    kept = _kept_posts(responses)
     text = F.when(F.col("ref").isNotNull() & F.col("ref_found"), F.col("ref_text")).otherwise(F.col("text"))
     return _staging_rows(kept, text)
 
@@ -247,11 +308,7 @@ def ingest_responses_compat(responses: DataFrame) -> DataFrame:
     a referencing post whose referenced text is absent reads ``nan``. Pages of one slice are
     taken in fetch order.
     """
-    posts = enriched_posts(kept_attempts(responses), positional=True).withColumn(
-        "iso_ts", parse_iso_time("created_at"))
-    order = [F.col("fetched_at"), F.col("request_id"), F.col("pos")]
-    first = pick_per_group(posts, ["topic", "slice_key", "ref"], order)
-    once = pick_per_group(first, ["topic", "slice_key", "tweet_id"], order)
+    once = _kept_posts(responses, compat=True)
     text = (F.when(F.col("ref").isNull(), F.col("text"))
              .when(F.col("ref_found"), F.col("ref_text"))
              .otherwise(F.lit("nan")))
