@@ -14,11 +14,15 @@ from murmur.operators.mart import timed
 
 
 def approx_distinct_authors(staging: DataFrame, scores: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per window: exact detail rows and an HLL++ estimate of distinct non-null authors."""
-    d = timed(staging.select("tweet_id", "created_at", "user_id")).join(
-        scores.select("tweet_id"), "tweet_id", "inner")
+    """Per window: exact detail rows and an HLL++ estimate of distinct non-null authors.
+
+    Scores are reduced to a row count per post before the join, so the join is
+    many-to-one and the detail rows are counted, not built.
+    """
+    per_post = scores.groupBy("tweet_id").agg(F.count(F.lit(1)).alias("_n"))
+    d = timed(staging.select("tweet_id", "created_at", "user_id")).join(per_post, "tweet_id", "inner")
     return d.groupBy("window_time").agg(
-        F.count(F.lit(1)).alias("count_tweets"),
+        F.sum("_n").alias("count_tweets"),
         F.approx_count_distinct("user_id", rsd).cast("double").alias("authors_est"))
 
 
