@@ -95,15 +95,15 @@ PART_COLUMNS = (["_n"] + [f"_{p}_{s}" for s in SCORE_COLUMNS for p in "sn"]
                 + [f"_k_{lab}" for lab in PART_LABELS])
 
 
-def score_parts(scores: DataFrame) -> DataFrame:
-    """One row per ``tweet_id``: its number of score rows, score sums in hundredths with
+def score_parts(scores: DataFrame, keys: Sequence[str] = ("tweet_id",)) -> DataFrame:
+    """One row per post (``keys``): its number of score rows, score sums in hundredths with
     their non-null counts, and its count of each label."""
-    return scores.groupBy("tweet_id").agg(*_partials(PART_LABELS))
+    return scores.groupBy(*keys).agg(*_partials(PART_LABELS))
 
 
-def scored_rows(staging: DataFrame, scores: DataFrame) -> DataFrame:
+def scored_rows(staging: DataFrame, scores: DataFrame, keys: Sequence[str] = ("tweet_id",)) -> DataFrame:
     """Staged rows with a score, each carrying its post's score parts (many-to-one join)."""
-    return staging.join(score_parts(scores), "tweet_id", "inner")
+    return staging.join(score_parts(scores, keys), list(keys), "inner")
 
 
 def rollup_parts(rows: DataFrame, keys: Sequence[str], fill_zero: bool = False) -> DataFrame:

@@ -13,7 +13,6 @@ lost executor only repeats the tasks of the job it belonged to.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from murmur.operators import mart as M
@@ -64,23 +63,16 @@ def mart_job(spark: SparkSession, staging_path: str, scores_path: str, detail_pa
 
     With ``by_row`` scores are matched to staged rows on (topic, slice_key, tweet_id), the
     key ``scoring_job`` writes; otherwise on ``tweet_id`` alone, as for score files written
-    by the stream consumer. The detail is persisted (memory and disk) because both exports
-    read it.
+    by the stream consumer. The mart is rolled up from per-post score parts rather than from
+    the detail rows, so the detail is written once and never held in executor storage.
     """
+    keys = ["topic", "slice_key", "tweet_id"] if by_row else ["tweet_id"]
     staging = files.read_staging(spark, staging_path)
-    if by_row:
-        scores = _row_scores(spark, scores_path)
-        detail = staging.join(scores, ["topic", "slice_key", "tweet_id"], "inner")
-    else:
-        scores = files.read_scores(spark, scores_path)
-        detail = staging.join(scores.select("tweet_id", "label", *SCORE_COLUMNS), "tweet_id", "inner")
-    detail = detail.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        files.write_detail_csv(detail, detail_path, mode)
-        mart = M.rollup(M.timed(detail, seconds), ["window_time"]).select(*MART_COLUMNS)
-        files.write_mart_csv(mart, mart_path, mode)
-    finally:
-        detail.unpersist()
+    scores = _row_scores(spark, scores_path) if by_row else files.read_scores(spark, scores_path)
+    scores = scores.select(*keys, "label", *SCORE_COLUMNS)
+    files.write_detail_csv(staging.join(scores, keys, "inner"), detail_path, mode)
+    rows = M.scored_rows(M.timed(staging.select(*keys, "created_at"), seconds), scores, keys)
+    files.write_mart_csv(M.rollup_parts(rows, ["window_time"]).select(*MART_COLUMNS), mart_path, mode)
     return files.read_mart_csv(spark, mart_path)
 
 
