@@ -248,6 +248,25 @@ def top_mentions(staging: DataFrame, scores: DataFrame, k: int = 20) -> DataFram
         mean_from_hundredths("_s_positive", "_n_positive").alias("avg_positive")).orderBy("rank")
 
 
+def author_reach(staging: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per window: detail rows, exact distinct non-null authors and detail rows per author.
+
+    This is the exact counterpart of the HyperLogLog reach estimate. Distinct authors are
+    counted in two grouping levels (window and author first, then window), each with a
+    partial aggregate before its exchange, so neither a crowded window nor a prolific
+    author is gathered in one task. ``posts_per_author`` covers the rows with an author,
+    half-up to 4 places, NULL when a window has no author.
+    """
+    rows = scored_rows(timed(staging.select("tweet_id", "created_at", "user_id")), scores)
+    per_author = rows.groupBy("window_time", "user_id").agg(F.sum("_n").alias("_rows"))
+    g = per_author.groupBy("window_time").agg(
+        F.sum("_rows").alias("count_tweets"),
+        F.count("user_id").alias("authors"),
+        F.sum(F.when(F.col("user_id").isNotNull(), F.col("_rows")).otherwise(F.lit(0))).alias("_authored"))
+    return g.select("window_time", "count_tweets", "authors",
+                    half_up_ratio("_authored", "authors").alias("posts_per_author"))
+
+
 # DuckDB reference SQL over views named like the input tables.
 
 _TD = "WITH" + TIMED_DETAIL_SQL.format(seconds=900)
@@ -367,3 +386,11 @@ a AS (SELECT s.account, """ + _mean_sql("p.positive") + """ AS avg_positive
       WHERE s.account IN (SELECT account FROM t) GROUP BY s.account)
 SELECT t.rank, t.account, t.posts, a.avg_positive
 FROM t LEFT JOIN a ON t.account = a.account ORDER BY t.rank"""
+
+AUTHOR_REACH_SQL = _TD + """
+SELECT window_time, count(*) AS count_tweets, count(DISTINCT user_id) AS authors,
+  CASE WHEN count(DISTINCT user_id) > 0
+       THEN CAST((20000 * count(user_id) + count(DISTINCT user_id)) // (2 * count(DISTINCT user_id))
+                 AS DOUBLE) / 10000 END AS posts_per_author
+FROM timed GROUP BY window_time"""
+

@@ -290,6 +290,11 @@ def top_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.top_mentions(*_posts_and_scores(spark, data_dir))
 
 
+def author_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct authors and detail rows per author in each 15-minute window."""
+    return RP.author_reach(*_posts_and_scores(spark, data_dir))
+
+
 def top_referenced_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return RP.top_referenced_posts(T.staged_posts(spark, data_dir), k=20)

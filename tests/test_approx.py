@@ -62,3 +62,35 @@ def test_review_sample_sizes(spark, sf001):
     con = duck_connection(sf001)
     sizes = dict(con.sql(TIMED + "SELECT window_time, count(*) FROM timed GROUP BY ALL").fetchall())
     assert got == {w: min(5, n) for w, n in sizes.items()}
+
+
+def test_author_reach_on_odd_rows(spark):
+    from datetime import datetime
+
+    from murmur.operators.reports import author_reach
+    staged = spark.createDataFrame([
+        ("1", "2024/01/01-00:01:00", "a"),
+        ("1", "2024/01/01-00:01:00", "a"),    # repeated staged row
+        ("2", "2024/01/01-00:05:00", "a"),
+        ("3", "2024/01/01-00:14:59", None),   # no author
+        ("4", "2024/01/01-00:15:00", "b"),
+        ("5", "2024/01/01-00:30:00", None),   # window with no author at all
+        ("6", "not a time", "c"),             # time does not parse: dropped
+        ("7", "2024/01/01-00:02:00", "d"),    # no score: dropped
+    ], "tweet_id string, created_at string, user_id string")
+    scores = spark.createDataFrame([
+        ("1", 0.1, 0.2, 0.3, 0.4, "POSITIVE"),
+        ("2", 0.1, 0.2, 0.3, 0.4, "POSITIVE"),
+        ("2", 0.4, 0.3, 0.2, 0.1, "MIXED"),   # second score row for one post
+        ("3", 0.1, 0.2, 0.3, 0.4, "NEUTRAL"),
+        ("4", 0.1, 0.2, 0.3, 0.4, "NEGATIVE"),
+        ("5", None, None, None, None, None),
+        ("6", 0.1, 0.2, 0.3, 0.4, "POSITIVE"),
+    ], "tweet_id string, mixed double, negative double, neutral double, positive double, label string")
+    got = {r.window_time: (r.count_tweets, r.authors, r.posts_per_author)
+           for r in author_reach(staged, scores).collect()}
+    assert got == {
+        datetime(2024, 1, 1, 0, 0): (5, 1, 4.0),
+        datetime(2024, 1, 1, 0, 15): (1, 1, 1.0),
+        datetime(2024, 1, 1, 0, 30): (1, 0, None),
+    }

@@ -28,6 +28,7 @@ CASES = [
     (jobs.top_referenced_posts, RP.TOP_REFERENCED_POSTS_SQL, True),
     (jobs.hashtag_sentiment, RP.HASHTAG_SENTIMENT_SQL, False),
     (jobs.top_mentions, RP.TOP_MENTIONS_SQL, True),
+    (jobs.author_reach, RP.AUTHOR_REACH_SQL, False),
     (jobs.score_conflicts, Q.SCORE_CONFLICTS_SQL, False),
     (jobs.unscored_posts, Q.UNSCORED_POSTS_SQL, False),
     (jobs.orphan_scores, Q.ORPHAN_SCORES_SQL, False),
