@@ -77,8 +77,8 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """One row per document: its id, keep_id, group_size, kept and text_sha256."""
     runs = written(_runs(docs.select(id_col, text_col), id_col, text_col, False, [id_col])
                    .select(F.col("row").getField(id_col).alias(id_col), *_RUN.names))
-    groups = runs.groupBy("text_sha256").agg(F.min(id_col).alias("keep_id"), F.count("*").alias("group_size"),
-                                             F.min("part").alias("first_part"))
+    groups = written(runs.groupBy("text_sha256").agg(F.min(id_col).alias("keep_id"), F.count("*").alias("group_size"),
+                                                     F.min("part").alias("first_part")))
     return runs.join(groups, "text_sha256").select(
         id_col, "keep_id", "group_size", (F.col("starts") & (F.col("part") == F.col("first_part"))).alias("kept"),
         "text_sha256")
