@@ -18,7 +18,8 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
-_CODES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
+_EXACT_CODES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64)
+_CODES = _EXACT_CODES[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _powers = {base: np.ones(1, dtype=np.uint64) for base in (_BASE, _BASE_INVERSE)}
@@ -41,7 +42,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a binary array into runs of rows: the first row, the bytes, and the rows' offsets in them."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     if not len(texts):
@@ -50,7 +51,7 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     row = 0
     while row < len(texts):
-        end = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1
+        end = int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1
         end = min(max(end, row + 1), len(texts))
         yield row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
@@ -71,12 +72,17 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.flatnonzero(ends), np.searchsorted(starts, offsets)
 
 
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, any_case: bool = True) -> np.ndarray:
+    """A hash for the bytes from each start to its end."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((_CODES if any_case else _EXACT_CODES)[data] * _power(_BASE, len(data)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(data) + 1)[starts])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word, and the index of each row's first word (one more at the end)."""
     starts, ends, first = word_bounds(data, offsets)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_CODES[data] * _power(_BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(data) + 1)[starts]), first
+    return range_hashes(data, starts, ends), first
 
 
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
