@@ -1,8 +1,9 @@
-"""Shared pieces: cutting lineage through the shared folder, and bit arrays built by aggregation."""
+"""Shared pieces: tables in the shared folder, bit arrays built by aggregation, and packed numbers."""
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +39,13 @@ def has_bits(bits: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """Whether the bit at each position is set."""
     at = positions.astype(np.int64)
     return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+
+
+def planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones, and so on: sorted values then compress."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+
+
+def from_planes(data: pa.Scalar, dtype: type) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), dtype=np.uint8).reshape(size, -1).T).view(dtype).reshape(-1)
