@@ -30,9 +30,9 @@ from pyspark.sql import functions as F
 
 from murmur.llm.graph import components
 from murmur.llm.words import mix, ngram_hashes, slices, word_hashes
-from murmur.llm.work import written
+from murmur.llm.work import from_planes, planes, written
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 #: Members in one block of a group; a task holds two blocks.
 BLOCK_MEMBERS = 2_000_000
 MOST_MATCHES = 8
@@ -81,16 +81,6 @@ def _set_of(text: Column, n: int) -> Column:
     return describe(text.cast("binary"))
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """The first bytes of all values, then the second ones, and so on: sorted values then compress."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
-
-
-def _from_planes(data: pa.Scalar, dtype: type) -> np.ndarray:
-    size = np.dtype(dtype).itemsize
-    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), dtype=np.uint8).reshape(size, -1).T).view(dtype).reshape(-1)
-
-
 def _shared_members(texts: DataFrame, n: int, buckets: int) -> DataFrame:
     """Members that occur in two sets or more: columns set, n (its size), member and count (of sets)."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,17 +95,17 @@ def _shared_members(texts: DataFrame, n: int, buckets: int) -> DataFrame:
                 for bucket, (a, b) in enumerate(zip([0, *ends], [*ends, len(gram)])):
                     if a < b:
                         own, which = np.unique(row[a:b], return_inverse=True)
-                        out.append((bucket, _planes(gram[a:b]), _planes(which.astype(np.uint32)),
-                                    digest[own].tobytes(), _planes(size[own])))
+                        out.append((bucket, planes(gram[a:b]), planes(which.astype(np.uint32)),
+                                    digest[own].tobytes(), planes(size[own])))
                 if out:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*out), [pa.int32(), *[pa.binary()] * 4])],
                         names=["bucket", "members", "owners", "sets", "sizes"])
 
     def count(table: pa.Table) -> pa.Table:
-        members = [_from_planes(x, np.uint64) for x in table["members"]]
-        sets = [np.frombuffer(s.as_buffer(), dtype=np.int64)[_from_planes(o, np.uint32)] for s, o in zip(table["sets"], table["owners"])]
-        sizes = [_from_planes(s, np.uint32)[_from_planes(o, np.uint32)] for s, o in zip(table["sizes"], table["owners"])]
+        members = [from_planes(x, np.uint64) for x in table["members"]]
+        sets = [np.frombuffer(s.as_buffer(), dtype=np.int64)[from_planes(o, np.uint32)] for s, o in zip(table["sets"], table["owners"])]
+        sizes = [from_planes(s, np.uint32)[from_planes(o, np.uint32)] for s, o in zip(table["sizes"], table["owners"])]
         member, owner, size = np.concatenate(members), np.concatenate(sets), np.concatenate(sizes)
         order = np.argsort(member, kind="stable")
         again = member[order][1:] == member[order][:-1]
