@@ -49,8 +49,8 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         base += len(tokens[-1])
     token = np.concatenate([np.zeros(0, dtype=np.uint64), *tokens])
     before = np.concatenate([[_END], token[:-1]])
-    # 56 bits tell pairs apart well enough, and zeros take no room when sent
-    pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + token) & ~np.uint64(0xFF)
+    # 48 bits tell pairs apart well enough for smoothed counts, and zeros take no room when sent
+    pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + token) & ~np.uint64(0xFFFF)
     return token, pair, np.concatenate(stops)
 
 

@@ -30,12 +30,13 @@ from pyspark.sql import functions as F
 
 from murmur.llm.graph import components
 from murmur.llm.words import mix, ngram_hashes, slices, word_hashes
-from murmur.llm.work import from_planes, planes, written
+from murmur.llm.work import bit_array, from_planes, has_bits, planes, written
 
 SLICE_BYTES = 2 << 20
 #: Members in one block of a group; a task holds two blocks.
 BLOCK_MEMBERS = 2_000_000
 MOST_MATCHES = 8
+FILTER_BITS = 1 << 26
 _SETS = "set bigint, n int, members array<bigint>, counts array<int>"
 
 
@@ -193,20 +194,47 @@ def set_links(texts: DataFrame, n: int, percent: int) -> DataFrame:
     return written(dealt.groupBy("group", "first", "second").applyInArrow(lambda t: _linked(t, percent), "a bigint, b bigint"))
 
 
-def with_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
-    """Columns id, n_shingles, class (a number for each class, or null for an empty set) and component_id."""
+def _classes(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Id, n and set of every row; and by set its component, the rows and the smallest id of that."""
     described = written(docs.select(F.col(id_col), _set_of(F.col(text_col), n).alias("s")).select(id_col, "s.n", "s.set"))
-    links = set_links(docs.select(F.col(text_col).cast("binary")), n, percent)
-    classes = written(components(links).withColumnRenamed("id", "set"))
-    sets = described.where("n > 0").groupBy("set").agg(F.min(id_col).alias("least"))
+    classes = written(components(set_links(docs.select(F.col(text_col).cast("binary")), n, percent)).withColumnRenamed("id", "set"))
+    sets = described.where("n > 0").groupBy("set").agg(F.min(id_col).alias("least"), F.count("*").alias("rows"))
     named = written(sets.join(classes, "set", "left").withColumn("component", F.coalesce("component", "set")))
-    least = written(named.groupBy("component").agg(F.min("least").alias("component_id")))
-    names = written(named.join(least, "component").select("set", "component", "component_id"))
+    whole = written(named.groupBy("component").agg(F.min("least").alias("component_id"), F.sum("rows").alias("rows")))
+    return described, written(named.drop("least", "rows").join(whole, "component"))
+
+
+def with_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
+    """Columns id, n_shingles, component (a number for each class; null for an empty set) and component_id (its smallest id)."""
+    described, names = _classes(docs, id_col, text_col, n, percent)
     return (described.join(names, "set", "left")
-            .select(id_col, F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).alias("class"),
+            .select(id_col, F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).alias("component"),
                     F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col(id_col)).alias("component_id")))
 
 
+def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of `docs` that stay when one of each class does, the one with the smallest id.
+
+    Most texts are alone in their class. A Bloom filter of fixed size over the other sets lets those
+    through where they are read; only what it holds is joined and compared.
+    """
+    _, names = _classes(docs, id_col, text_col, n, percent)
+    crowded = written(names.where("rows > 1").select(F.col("set").alias("_set"), F.col("component").alias("_component"),
+                                                     F.col("component_id").alias("_least")))
+    bits = bit_array(crowded.select(F.pmod("_set", F.lit(FILTER_BITS)).alias("at")), FILTER_BITS)
+
+    @F.arrow_udf("boolean")
+    def held(sets: pa.Array) -> pa.Array:
+        return pa.array(has_bits(bits, np.mod(sets.to_numpy(zero_copy_only=False), FILTER_BITS)))
+
+    described = docs.withColumn("_s", _set_of(F.col(text_col), n))
+    maybe = (F.col("_s.n") > 0) & held("_s.set")
+    met = described.where(maybe).join(crowded, F.col("_s.set") == F.col("_set"), "left")
+    alone = met.where("_component is null")
+    stay = met.where(F.col("_component").isNotNull() & F.col(id_col).eqNullSafe(F.col("_least"))).dropDuplicates(["_component"])
+    return described.where(~maybe).select(docs.columns).union(alone.select(docs.columns)).union(stay.select(docs.columns))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents whose sets of four-word sequences overlap by 85% or more."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
