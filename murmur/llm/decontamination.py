@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.llm.words import mix, slices, word_hashes
+from murmur.llm.work import text_batches
 
 #: Words at 0 may differ.
 SEEDS = ("1101100111", "1110010111", "1101011011", "11111011")
@@ -122,7 +123,7 @@ def with_overlaps(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
         block = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == b).orderBy("item", "text").toArrow()
         index = SeedIndex(block["text"].cast(pa.large_binary()).combine_chunks(), span, min_equal)
         found.append(_overlap_column(index, block["item"].to_pylist(), F.col(text_col)))
-    return docs.withColumn("overlaps", F.concat(*found))
+    return text_batches(docs).withColumn("overlaps", F.concat(*found))
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

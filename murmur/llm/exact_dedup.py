@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from murmur.llm.work import written
+from murmur.llm.work import text_batches, written
 
 _FOLDED = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 _RUN = T.StructType([T.StructField("text_sha256", T.StringType()), T.StructField("starts", T.BooleanType()),
@@ -68,7 +68,7 @@ def _mark_runs(only_first: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 
 
 def _runs(docs: DataFrame, id_col: str, text_col: str, only_first: bool, keep: list[str]) -> DataFrame:
-    rows = _content_sorted(docs, id_col, text_col)
+    rows = _content_sorted(text_batches(docs), id_col, text_col)
     rows = rows.select(F.struct(*(F.col("row").getField(c).alias(c) for c in keep)).alias("row"), "content")
     return rows.mapInArrow(_mark_runs(only_first), T.StructType([rows.schema["row"], *_RUN]))
 

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.llm.words import mix, slices, word_hashes
-from murmur.llm.work import from_planes, planes, written
+from murmur.llm.work import from_planes, planes, text_batches, written
 
 BLOCK_ROWS = 1_000
 _END = np.uint64(0x5851F42D4C957F2D)
@@ -148,7 +148,7 @@ def scored(docs: DataFrame, prior: float = 1_000.0) -> DataFrame:
     result keeps. The result adds n_tokens, n_known (tokens that occur in training texts), train_tokens
     (all of those), base_score (without contexts) and score.
     """
-    docs = docs.withColumn("text", F.col("text").cast("binary"))
+    docs = text_batches(docs).withColumn("text", F.col("text").cast("binary"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = _block_counts(docs.select("block", "text", "learn"), 2 * partitions)
     totals = written(counts.groupBy("bucket").applyInArrow(_totals, f"block bigint, {_COUNTS}, n bigint, v bigint"))

@@ -30,9 +30,8 @@ from pyspark.sql import functions as F
 
 from murmur.llm.graph import components
 from murmur.llm.words import mix, ngram_hashes, slices, word_hashes
-from murmur.llm.work import bit_array, from_planes, has_bits, planes, written
+from murmur.llm.work import bit_array, from_planes, has_bits, planes, text_batches, written
 
-SLICE_BYTES = 2 << 20
 #: Members in one block of a group; a task holds two blocks.
 BLOCK_MEMBERS = 2_000_000
 MOST_MATCHES = 8
@@ -68,25 +67,45 @@ def slice_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarra
     return row, gram, digest
 
 
-def _set_of(text: Column, n: int) -> Column:
-    """Size and digest of the set of a text."""
-    @F.arrow_udf("struct<n: bigint, set: bigint>")
+def _set_of(text: Column, n: int, held: np.ndarray | None = None) -> Column:
+    """Size and digest of the set of a text, and whether the filter `held` (if given) holds the digest."""
+    @F.arrow_udf("struct<n: bigint, set: bigint, held: boolean>")
     def describe(texts: pa.Array) -> pa.Array:
         count, digests = np.zeros(len(texts), dtype=np.int64), np.zeros(len(texts), dtype=np.int64)
-        for start, data, offsets in slices(texts, SLICE_BYTES):
+        for start, data, offsets in slices(texts):
             row, _, digest = slice_sets(data, offsets, n)
             count[start:start + len(digest)] = np.bincount(row, minlength=len(digest))
             digests[start:start + len(digest)] = digest.view(np.int64)
-        return pa.StructArray.from_arrays([pa.array(count), pa.array(digests)], ["n", "set"])
+        inside = np.zeros(len(texts), dtype=bool) if held is None else (count > 0) & has_bits(held, np.mod(digests, FILTER_BITS))
+        return pa.StructArray.from_arrays([pa.array(count), pa.array(digests), pa.array(inside)], ["n", "set", "held"])
 
     return describe(text.cast("binary"))
 
 
+def _in_several(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]], eighth: int) -> pa.Table:
+    """The members of two sets or more, out of those whose last three bits are `eighth`."""
+    chosen = [(part, part[0] & np.uint64(7) == eighth) for part in parts]
+    member, owner, size = (np.concatenate([part[i][which] for part, which in chosen]) for i in range(3))
+    order = np.argsort(member, kind="stable")
+    again = member[order][1:] == member[order][:-1]
+    order = order[np.concatenate([[False], again]) | np.concatenate([again, [False]])] if len(order) else order
+    order = order[np.lexsort((owner[order], member[order]))]
+    member, owner, size = member[order], owner[order], size[order]
+    new = np.ones(len(member), dtype=bool)
+    new[1:] = (member[1:] != member[:-1]) | (owner[1:] != owner[:-1])  # copies have the same set
+    member, owner, size = member[new], owner[new], size[new]
+    _, which, times = np.unique(member, return_inverse=True, return_counts=True)
+    sets = times[which]
+    several = sets > 1
+    return pa.table({"set": owner[several], "n": size[several].astype(np.int32), "member": member[several].view(np.int64),
+                     "count": sets[several].astype(np.int32)})
+
+
 def _shared_members(texts: DataFrame, n: int, buckets: int) -> DataFrame:
     """Members that occur in two sets or more: columns set, n (its size), member and count (of sets)."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in slices(batch.column(0), SLICE_BYTES):
+            for _, data, offsets in slices(batch.column(0)):
                 row, gram, digest = slice_sets(data, offsets, n)
                 size = np.bincount(row, minlength=len(digest)).astype(np.uint32)
                 order = np.argsort(gram, kind="stable")
@@ -104,23 +123,14 @@ def _shared_members(texts: DataFrame, n: int, buckets: int) -> DataFrame:
                         names=["bucket", "members", "owners", "sets", "sizes"])
 
     def count(table: pa.Table) -> pa.Table:
-        members = [from_planes(x, np.uint64) for x in table["members"]]
-        sets = [np.frombuffer(s.as_buffer(), dtype=np.int64)[from_planes(o, np.uint32)] for s, o in zip(table["sets"], table["owners"])]
-        sizes = [from_planes(s, np.uint32)[from_planes(o, np.uint32)] for s, o in zip(table["sizes"], table["owners"])]
-        member, owner, size = np.concatenate(members), np.concatenate(sets), np.concatenate(sizes)
-        order = np.argsort(member, kind="stable")
-        again = member[order][1:] == member[order][:-1]
-        order = order[np.concatenate([[False], again]) | np.concatenate([again, [False]])]
-        order = order[np.lexsort((owner[order], member[order]))]
-        member, owner, size = member[order], owner[order], size[order]
-        new = np.ones(len(member), dtype=bool)
-        new[1:] = (member[1:] != member[:-1]) | (owner[1:] != owner[:-1])  # copies have the same set
-        member, owner, size = member[new], owner[new], size[new]
-        _, which, times = np.unique(member, return_inverse=True, return_counts=True)
-        df = times[which]
-        shared = df > 1
-        return pa.table({"set": owner[shared], "n": size[shared].astype(np.int32), "member": member[shared].view(np.int64),
-                         "count": df[shared].astype(np.int32)})
+        parts = []
+        for row in range(len(table)):
+            owners = from_planes(table["owners"][row], np.uint32)
+            parts.append((from_planes(table["members"][row], np.uint64),
+                          np.frombuffer(table["sets"][row].as_buffer(), dtype=np.int64)[owners],
+                          from_planes(table["sizes"][row], np.uint32)[owners]))
+        # an eighth of the members at a time, which keeps the task small
+        return pa.concat_tables([_in_several(parts, eighth) for eighth in range(8)])
 
     return (texts.mapInArrow(deal, "bucket int, members binary, owners binary, sets binary, sizes binary")
             .groupBy("bucket").applyInArrow(count, "set bigint, n int, member bigint, count int"))
@@ -196,6 +206,7 @@ def set_links(texts: DataFrame, n: int, percent: int) -> DataFrame:
 
 def _classes(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Id, n and set of every row; and by set its component, the rows and the smallest id of that."""
+    docs = text_batches(docs)
     described = written(docs.select(F.col(id_col), _set_of(F.col(text_col), n).alias("s")).select(id_col, "s.n", "s.set"))
     classes = written(components(set_links(docs.select(F.col(text_col).cast("binary")), n, percent)).withColumnRenamed("id", "set"))
     sets = described.where("n > 0").groupBy("set").agg(F.min(id_col).alias("least"), F.count("*").alias("rows"))
@@ -222,17 +233,11 @@ def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     crowded = written(names.where("rows > 1").select(F.col("set").alias("_set"), F.col("component").alias("_component"),
                                                      F.col("component_id").alias("_least")))
     bits = bit_array(crowded.select(F.pmod("_set", F.lit(FILTER_BITS)).alias("at")), FILTER_BITS)
-
-    @F.arrow_udf("boolean")
-    def held(sets: pa.Array) -> pa.Array:
-        return pa.array(has_bits(bits, np.mod(sets.to_numpy(zero_copy_only=False), FILTER_BITS)))
-
-    described = docs.withColumn("_s", _set_of(F.col(text_col), n))
-    maybe = (F.col("_s.n") > 0) & held("_s.set")
-    met = described.where(maybe).join(crowded, F.col("_s.set") == F.col("_set"), "left")
+    described = docs.withColumn("_s", _set_of(F.col(text_col), n, bits))
+    met = described.where("_s.held").join(crowded, F.col("_s.set") == F.col("_set"), "left")
     alone = met.where("_component is null")
     stay = met.where(F.col("_component").isNotNull() & F.col(id_col).eqNullSafe(F.col("_least"))).dropDuplicates(["_component"])
-    return described.where(~maybe).select(docs.columns).union(alone.select(docs.columns)).union(stay.select(docs.columns))
+    return described.where("not _s.held").select(docs.columns).union(alone.select(docs.columns)).union(stay.select(docs.columns))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmur.llm.work import text_batches
+
 KINDS = ("email", "ip", "card", "phone")
 MIN_DIGITS = 7
 SAME_DIGITS = 8
@@ -218,7 +220,7 @@ def personal_data(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id
             rows.append((*n, hashlib.sha256(_joined(base).encode()).hexdigest(), _joined(every)))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in FOUND.split(", ")])
 
-    return docs.withColumn("found", find(F.col(text_col)))
+    return text_batches(docs).withColumn("found", find(F.col(text_col)))
 
 
 def personal_data_found(spark: SparkSession, data_dir: str) -> DataFrame:

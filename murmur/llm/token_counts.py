@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.llm.words import mix, range_hashes, slices, word_bounds
+from murmur.llm.work import text_batches
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 #: Pre-tokens of more bytes are scored one by one, not in the trie.
 LONG = 64
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -131,4 +132,4 @@ def document_tokens(spark: SparkSession, data_dir: str, model_file: str | None =
     """Tokens of every document. The vocabulary is `piece_bpe_32k.model` in TOKENIZER_DIR unless given."""
     pieces = Pieces(read_pieces(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return docs.select("doc_id", token_count(pieces, F.col("text")).alias("n_tokens"))
+    return text_batches(docs).select("doc_id", token_count(pieces, F.col("text")).alias("n_tokens"))

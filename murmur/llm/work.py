@@ -20,6 +20,15 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_batches(df: DataFrame) -> DataFrame:
+    """`df` itself, after setting its session to send rows to Python in batches that suit whole texts.
+
+    Spark's usual 10,000 rows would be tens of megabytes of text, held several times in each task.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return df
+
+
 def bit_array(positions: DataFrame, bits: int) -> np.ndarray:
     """Bits set at the longs of the only column of `positions`, as `bits` / 8 bytes.
 
