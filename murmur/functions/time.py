@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from murmur.schemas import SLICE_KEY_FORMAT, STAGING_TIME_FORMAT
 
 # yyyy-MM-ddTHH:mm:ss, an optional fraction, and Z or a +HH:MM / -HH:MM offset.
-ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:

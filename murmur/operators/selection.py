@@ -38,11 +38,12 @@ def keyword_filter(staging: DataFrame, terms: Sequence[str] = ("heatwave",)) ->
 def time_range_filter(staging: DataFrame, start: str | datetime, end: str | datetime) -> DataFrame:
     """Rows whose staging time lies in ``[start, end)``; rows without a valid time are dropped.
 
-    The bounds are compared against the parsed time, so the filter stays a plain
-    comparison Catalyst can evaluate early in the scan stage.
+    Staging times sort like their text, so the same bounds on the text reach the Parquet scan;
+    the parsed time then decides.
     """
     ts = parse_staging_time("created_at")
-    return staging.where((ts >= F.lit(to_utc(start))) & (ts < F.lit(to_utc(end))))
+    first, last = (to_utc(bound).strftime("%Y/%m/%d-%H:%M:%S") for bound in (start, end))
+    return staging.where(F.col("created_at").between(first, last)).where((ts >= F.lit(to_utc(start))) & (ts < F.lit(to_utc(end))))
 
 
 def slice_schedule(spark: SparkSession, start: str | datetime, end: str | datetime,

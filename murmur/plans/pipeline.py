@@ -14,6 +14,7 @@ lost executor only repeats the tasks of the job it belonged to.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from murmur.operators import mart as M
 from murmur.operators import responses as R
@@ -43,11 +44,13 @@ def ingest_job(spark: SparkSession, responses: DataFrame, staging_path: str,
 
 
 def scoring_job(spark: SparkSession, staging_path: str, scorer, scores_path: str) -> None:
-    """Score every staged row once and append the scores (keyed by topic, slice and post)."""
+    """Score every staged row once (keyed by topic, slice and post), replacing earlier scores of its slice."""
     staging = files.read_staging(spark, staging_path)
     scored = scorer.score(staging.select("topic", "slice_key", "tweet_id", "text"))
     (scored.select("topic", "slice_key", "tweet_id", *SCORE_COLUMNS, "label")
-     .write.mode("append").option("ignoreNullFields", "false").json(scores_path))
+     .hint("rebalance", F.col("topic"), F.col("slice_key"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false")
+     .partitionBy("topic", "slice_key").json(scores_path))
 
 
 def _row_scores(spark: SparkSession, scores_path: str) -> DataFrame:

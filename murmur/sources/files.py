@@ -11,6 +11,7 @@ all survive the round trip.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from murmur.functions.time import parse_staging_time
 from murmur.schemas import (
@@ -40,9 +41,10 @@ def write_staging(staging: DataFrame, path: str) -> None:
     """Write staging rows as JSON under ``topic=/slice_key=`` folders.
 
     Only the slices present in ``staging`` are replaced; the others stay as they are.
-    Null fields are written explicitly so every file carries all nine columns.
+    Null fields are written explicitly so every file carries all nine columns. Rows are
+    gathered by slice first, so files follow slices; very large slices are split.
     """
-    (staging.select(*STAGING_COLUMNS, "topic", "slice_key")
+    (staging.select(*STAGING_COLUMNS, "topic", "slice_key").hint("rebalance", F.col("topic"), F.col("slice_key"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("ignoreNullFields", "false")
      .partitionBy("topic", "slice_key").json(path))

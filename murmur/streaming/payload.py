@@ -15,8 +15,10 @@ def parsed_payload(data: Column | str = "data") -> Column:
     also be a JSON array, and no element may be a non-object (such elements parse as NULL).
     """
     d = F.col(data) if isinstance(data, str) else data
-    parsed = F.from_json(d, PAYLOAD)
-    is_array = F.json_array_length(d).isNotNull()
+    parsed = F.from_json(d, PAYLOAD, {"allowSingleQuotes": "false"})
+    # inside brackets the text must be exactly one element, so nothing may follow the array
+    alone = F.json_array_length(F.concat(F.lit("["), d, F.lit("]"))) == 1
+    is_array = F.json_array_length(d).isNotNull() & F.coalesce(alone, F.lit(False))
     all_objects = ~F.exists(parsed, lambda e: e.isNull())
     return F.when(is_array & parsed.isNotNull() & all_objects, parsed)
 
