@@ -323,8 +323,10 @@ def ingest_responses_compat(responses: DataFrame) -> DataFrame:
 
 def ingest_counts(staging: DataFrame) -> DataFrame:
     """Rows kept per (topic, slice_key), plus one total row with both keys NULL."""
-    return (staging.groupingSets([["topic", "slice_key"], []], "topic", "slice_key")
-            .agg(F.count(F.lit(1)).alias("rows")))
+    per_slice = staging.groupBy("topic", "slice_key").agg(F.count(F.lit(1)).alias("rows"))
+    none = F.lit(None).cast("string")
+    return per_slice.union(per_slice.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"))
+                           .select(none.alias("topic"), none.alias("slice_key"), "rows"))
 
 
 def topic_window_volume(responses: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:

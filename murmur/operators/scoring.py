@@ -10,9 +10,8 @@ jobs and streaming queries use the same scorers.
   ``k = min(a, b)`` the weights are mixed ``4k``, negative ``2(b-k)``,
   neutral ``1`` and positive ``2(a-k)``; each score is its weight over their
   sum, half-up to two places, and the label is the heaviest category (ties to
-  NEUTRAL, MIXED, NEGATIVE, POSITIVE). It runs as a native expression: the
-  term sets become hash-set lookups inside a higher-order ``filter``. A
-  lexicon too large to inline is joined against the distinct tokens instead.
+  NEUTRAL, MIXED, NEGATIVE, POSITIVE). Tokens are joined with the lexicon,
+  whatever its size; Spark broadcasts a small one. Streams score by micro-batch.
 * ``PandasModelScorer``: any user model that maps a pandas Series of texts to
   the five values, run as an iterator ``pandas_udf`` (Arrow batches) with the
   model loaded once per task.
@@ -35,9 +34,6 @@ from murmur.schemas import DEBUG_LABEL, SCORE_COLUMNS
 RESULT = T.StructType([T.StructField(c, T.DoubleType()) for c in SCORE_COLUMNS]
                       + [T.StructField("label", T.StringType())])
 
-# Largest lexicon (distinct term and polarity pairs) compiled into the query plan.
-MAX_INLINE_TERMS = 50_000
-
 
 class ConstantScorer:
     """Dry-run scorer: fixed placeholder scores whatever the text."""
@@ -71,44 +67,28 @@ class LexiconScorer:
 
     name = "lexicon"
 
-    def __init__(self, lexicon: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS):
-        self.lexicon = normalized_lexicon(lexicon)
-        rows = self.lexicon.limit(max_inline_terms + 1).collect()
-        self.inline = len(rows) <= max_inline_terms
-        if self.inline:
-            self.positive = sorted({r.term for r in rows if r.polarity == "positive"})
-            self.negative = sorted({r.term for r in rows if r.polarity == "negative"})
+    def __init__(self, lexicon: DataFrame):
+        self.lexicon = normalized_lexicon(lexicon).groupBy(F.col("term").alias("_token")).agg(
+            F.count_if(F.col("polarity") == "positive").alias("_pos"),
+            F.count_if(F.col("polarity") == "negative").alias("_neg"))
 
     def hits(self, df: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add ``pos_hits`` and ``neg_hits``: tokens equal to a positive / negative term."""
-        if self.inline:
-            toks = tokens(text_col)
-            present = F.col(text_col).isNotNull()
-            pos = F.size(F.filter(toks, lambda t: t.isin(self.positive)))
-            neg = F.size(F.filter(toks, lambda t: t.isin(self.negative)))
-            return df.withColumns({"pos_hits": F.when(present, pos), "neg_hits": F.when(present, neg)})
-        return self._hits_by_join(df, text_col)
-
-    def _hits_by_join(self, df: DataFrame, text_col: str) -> DataFrame:
-        # Scores depend on the text only, so each distinct text is tokenized once and its
-        # tokens are equi-joined with the lexicon; AQE splits a hot token's partition.
-        texts = df.select(F.col(text_col).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-        toks = texts.select("_text", F.explode(tokens("_text")).alias("_tok"))
-        matched = toks.join(self.lexicon, toks["_tok"] == self.lexicon["term"], "inner")
-        counts = matched.groupBy("_text").agg(
-            F.count_if(F.col("polarity") == "positive").cast("int").alias("_a"),
-            F.count_if(F.col("polarity") == "negative").cast("int").alias("_b"))
-        per_text = texts.join(counts, "_text", "left")
-        joined = df.join(per_text, df[text_col].eqNullSafe(per_text["_text"]), "left")
-        present = F.col(text_col).isNotNull()
-        return joined.withColumns({
-            "pos_hits": F.when(present, F.coalesce("_a", F.lit(0))),
-            "neg_hits": F.when(present, F.coalesce("_b", F.lit(0))),
-        }).drop("_text", "_a", "_b")
+        """Add ``pos_hits`` and ``neg_hits``: tokens equal to a positive / negative term.
+
+        Only tokens of the lexicon are counted, by a digest of their text and their place in it,
+        so equal texts are counted once and no text is shuffled unless the caller keeps it.
+        """
+        digest = F.unhex(F.sha2(F.col(text_col), 256)).alias("_text")
+        found = (df.select(digest, F.posexplode(tokens(text_col)).alias("_place", "_token"))
+                 .join(self.lexicon, "_token").select("_text", "_place", "_pos", "_neg").distinct()
+                 .groupBy("_text").agg(F.sum("_pos").cast("int").alias("_pos"), F.sum("_neg").cast("int").alias("_neg")))
+        counted = df.select("*", digest, F.col(text_col).isNotNull().alias("_present")).join(found, "_text", "left")
+        return counted.select(*df.columns, *[F.when(F.col("_present"), F.coalesce(n, F.lit(0))).alias(name)
+                                             for n, name in (("_pos", "pos_hits"), ("_neg", "neg_hits"))])
 
     def score(self, df: DataFrame, text_col: str = "text", keep_hits: bool = False) -> DataFrame:
         scored = self.hits(df, text_col)
-        cols = _weights_to_scores(F.col("pos_hits"), F.col("neg_hits"), F.col(text_col).isNotNull())
+        cols = _weights_to_scores(F.col("pos_hits"), F.col("neg_hits"), F.col("pos_hits").isNotNull())
         scored = scored.withColumns(cols)
         return scored if keep_hits else scored.drop("pos_hits", "neg_hits")
 
@@ -118,7 +98,7 @@ class PandasModelScorer:
 
     ``load_model`` is called once per task (inside the executor) and must return a
     function from a pandas Series of texts to a DataFrame with the columns ``mixed``,
-    ``negative``, ``neutral``, ``positive`` and ``label``. Calls may be retried with the
+    ``negative``, ``neutral``, ``positive`` (rounded to two places here) and ``label``. Calls may be retried with the
     task, so the model must be safe to call twice on the same text.
     """
 
@@ -140,46 +120,10 @@ class PandasModelScorer:
 
     def score(self, df: DataFrame, text_col: str = "text") -> DataFrame:
         return df.withColumn("_result", self._udf(F.col(text_col))).select(
-            "*", *[F.col(f"_result.{c}").alias(c) for c in list(SCORE_COLUMNS) + ["label"]]
+            "*", *[F.round(F.col(f"_result.{c}"), 2).alias(c) for c in SCORE_COLUMNS], "_result.label"
         ).drop("_result")
 
 
-def python_lexicon_model(positive: list[str], negative: list[str]
-                         ) -> Callable[[], Callable[[pd.Series], pd.DataFrame]]:
-    """A pure-pandas version of the lexicon formula, for the model-scorer path.
-
-    It rounds half-up in integers, exactly like the native scorer, so the two agree.
-    """
-    pos, neg = frozenset(positive), frozenset(negative)
-
-    def load() -> Callable[[pd.Series], pd.DataFrame]:
-        import re
-        word = re.compile("[a-z]+")
-
-        def one(text):
-            if text is None or (isinstance(text, float) and pd.isna(text)):
-                return (None, None, None, None, None)
-            toks = word.findall(text.lower())
-            a = sum(1 for t in toks if t in pos)
-            b = sum(1 for t in toks if t in neg)
-            k = min(a, b)
-            w = {"mixed": 4 * k, "negative": 2 * (b - k), "neutral": 1, "positive": 2 * (a - k)}
-            total = 2 * a + 2 * b + 1
-            scores = tuple(((200 * w[c] + total) // (2 * total)) / 100 for c in SCORE_COLUMNS)
-            top = max(w.values())
-            label = next(lab for lab, c in (("NEUTRAL", "neutral"), ("MIXED", "mixed"),
-                                            ("NEGATIVE", "negative"), ("POSITIVE", "positive"))
-                         if w[c] == top)
-            return scores + (label,)
-
-        def model(texts: pd.Series) -> pd.DataFrame:
-            return pd.DataFrame([one(t) for t in texts], columns=list(SCORE_COLUMNS) + ["label"])
-
-        return model
-
-    return load
-
-
 def score_text(df: DataFrame, scorer, text_col: str = "text") -> DataFrame:
     """Add the five score columns to ``df`` with any scorer."""
     return scorer.score(df, text_col)

@@ -220,18 +220,11 @@ def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged posts scored through the pluggable model path: a Python model run in Arrow batches.
-
-    The model here is the pandas form of the lexicon scorer, so its output can be checked
-    against the native scorer row for row.
-    """
+    """Staged posts scored by the newest trained model, plugged in as the scorer."""
     use_utc(spark)
-    lexicon = SC.LexiconScorer(T.lexicon_terms(spark, data_dir))
-    scorer = SC.PandasModelScorer(SC.python_lexicon_model(lexicon.positive, lexicon.negative),
-                                  name="python-lexicon")
     posts = T.staged_posts(spark, data_dir).select("tweet_id", "text")
-    return SC.score_text(posts, scorer).select("tweet_id", "mixed", "negative", "neutral",
-                                               "positive", "label")
+    return SC.score_text(posts, L.LearnedScorer(_latest_model(spark, data_dir))).select(
+        "tweet_id", "mixed", "negative", "neutral", "positive", "label")
 
 
 # --- dashboard reports ------------------------------------------------------------------------
@@ -320,9 +313,21 @@ def mart_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.mart_key_check(T.mart_history(spark, data_dir))
 
 
-def mart_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def _history_table(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """A fresh catalog table that holds the mart history as it is; its name and folder."""
     use_utc(spark)
-    return Q.mart_history_repair(T.mart_history(spark, data_dir))
+    root = fresh_path(spark, "mart-table")
+    name = f"mart_{root.rsplit('-', 1)[1]}"
+    W.define_mart_table(spark, name, root)
+    W.append_mart(T.mart_history(spark, data_dir), name)
+    return name, root
+
+
+def mart_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a table that holds the mart history, and return the table."""
+    name, root = _history_table(spark, data_dir)
+    W.repair_mart(spark, name, root)
+    return spark.table(name)
 
 
 def mart_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,7 +335,10 @@ def mart_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.mart_upsert(sentiment_mart(spark, data_dir), T.mart_history(spark, data_dir))
+    """Merge a fresh mart into a table that holds the mart history, and return the table."""
+    name, root = _history_table(spark, data_dir)
+    W.upsert_mart(spark, sentiment_mart(spark, data_dir), name, root)
+    return spark.table(name)
 
 
 def mart_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,9 +427,8 @@ def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     root = fresh_path(spark, "stream-dedup")
     _finish([C.stream_dedup_records(spark, T.table_pattern(data_dir, "stream_records"),
-                                    f"{root}/out", f"{root}/checkpoint", 3600)])
-    return spark.read.parquet(f"{root}/out").select("sequence_number", "shard_id", "partition_key",
-                                                   "arrival_time")
+                                    f"{root}/out", f"{root}/checkpoint")])
+    return C.without_redeliveries(C.arrived_records(spark, f"{root}/out"), 3600)
 
 
 def stream_arrival_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -429,7 +436,7 @@ def stream_arrival_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_path(spark, "stream-volume")
     _finish([C.stream_arrival_volume(spark, T.table_pattern(data_dir, "stream_records"),
                                      f"{root}/out", f"{root}/checkpoint")])
-    return C.latest_volumes(spark, f"{root}/out")
+    return C.total_volumes(spark, f"{root}/out")
 
 
 # --- whole flows --------------------------------------------------------------------------------

@@ -1,9 +1,10 @@
 """The batch pipeline as separately restartable jobs that hand over through files.
 
 1. ``ingest_job``: responses -> staging files (one folder per topic and slice, a rerun
-   replaces its slice), quarantined attempts beside them, stream records published
-   from the written staging, and the rows-kept report.
-2. ``scoring_job``: staging -> score files, each staged row scored once.
+   replaces its slice), quarantined attempts beside them, stream records, and the
+   rows-kept report. Only the slices of this run are counted and published, and nothing
+   that is there already is added again.
+2. ``scoring_job``: staging -> score files, each staged row of the chosen slices scored once.
 3. ``mart_job``: staging and score files -> detail CSV and mart CSV.
 
 ``end_to_end`` runs the three in order and returns the mart as written. Each job
@@ -13,6 +14,8 @@ lost executor only repeats the tasks of the job it belonged to.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from murmur.operators import responses as R
 from murmur.operators import scoring as S
 from murmur.operators.scoring import LexiconScorer
 from murmur.schemas import MART_COLUMNS, SCORE_COLUMNS
+from murmur.session import written
 from murmur.sources import files
 from murmur.streaming.publish import publish_records, write_records
 
@@ -30,22 +34,27 @@ def ingest_job(spark: SparkSession, responses: DataFrame, staging_path: str,
                compat: bool = False) -> DataFrame:
     """Turn responses into staging files; returns rows kept per slice and in total.
 
-    Stream records are built from the staging files just written, so publishing never
-    fetches or recomputes the ingest.
+    The ingest is computed once; staging files, stream records and counts all come from its
+    written result.
     """
-    staging = (R.ingest_responses_compat if compat else R.ingest_responses)(responses)
+    staging = written((R.ingest_responses_compat if compat else R.ingest_responses)(responses))
     files.write_staging(staging, staging_path)
     if quarantine_path:
-        R.response_quarantine(responses).write.mode("append").json(quarantine_path)
-    written = files.read_staging(spark, staging_path)
+        files.append_new(R.response_quarantine(responses), quarantine_path, ["request_id", "reason"], "json")
     if stream_path:
-        write_records(publish_records(written), stream_path)
-    return R.ingest_counts(written)
+        write_records(publish_records(staging), stream_path)
+    return R.ingest_counts(staging)
+
 
+def scoring_job(spark: SparkSession, staging_path: str, scorer, scores_path: str,
+                slices: DataFrame | None = None) -> None:
+    """Score every staged row once (keyed by topic, slice and post), replacing earlier scores of its slice.
 
-def scoring_job(spark: SparkSession, staging_path: str, scorer, scores_path: str) -> None:
-    """Score every staged row once (keyed by topic, slice and post), replacing earlier scores of its slice."""
+    ``slices`` (columns topic and slice_key) restricts the job to those slices.
+    """
     staging = files.read_staging(spark, staging_path)
+    if slices is not None:
+        staging = staging.join(slices, ["topic", "slice_key"], "left_semi")
     scored = scorer.score(staging.select("topic", "slice_key", "tweet_id", "text"))
     (scored.select("topic", "slice_key", "tweet_id", *SCORE_COLUMNS, "label")
      .hint("rebalance", F.col("topic"), F.col("slice_key"))
@@ -80,17 +89,21 @@ def mart_job(spark: SparkSession, staging_path: str, scores_path: str, detail_pa
 
 
 def end_to_end(spark: SparkSession, responses: DataFrame, lexicon: DataFrame, root: str) -> DataFrame:
-    """Responses to staging, lexicon scores and the 15-minute mart, through files under ``root``."""
-    staging_path, scores_path = f"{root}/staging", f"{root}/scores"
-    ingest_job(spark, responses, staging_path, quarantine_path=f"{root}/quarantine",
+    """Responses to staging, lexicon scores and the 15-minute mart, through files under ``root``.
+
+    Running it again with the same responses changes nothing but adds a new pair of exports;
+    with other slices it adds those. The mart always covers all staged slices.
+    """
+    staging_path, scores_path, exports = f"{root}/staging", f"{root}/scores", f"{root}/exports-{uuid.uuid4().hex[:12]}"
+    counts = ingest_job(spark, responses, staging_path, quarantine_path=f"{root}/quarantine",
                stream_path=f"{root}/stream")
-    scoring_job(spark, staging_path, LexiconScorer(lexicon), scores_path)
-    return mart_job(spark, staging_path, scores_path, f"{root}/detail_csv", f"{root}/mart_csv")
+    scoring_job(spark, staging_path, LexiconScorer(lexicon), scores_path, counts.where("slice_key is not null"))
+    return mart_job(spark, staging_path, scores_path, f"{exports}/detail_csv", f"{exports}/mart_csv")
 
 
 def topic_mart(responses: DataFrame, lexicon: DataFrame, seconds: int = 900) -> DataFrame:
-    """The mart per search topic, straight from responses with the lexicon scorer, as one plan."""
-    staging = R.ingest_responses(responses)
+    """The mart per search topic, straight from responses with the lexicon scorer."""
+    staging = written(R.ingest_responses(responses))
     scored = LexiconScorer(lexicon).score(staging.select("topic", "created_at", "text"))
     m = M.rollup(M.timed(scored, seconds), ["topic", "window_time"])
     return m.select("topic", *MART_COLUMNS)

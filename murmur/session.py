@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -41,13 +41,15 @@ def use_utc(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session names
-    none (a local test session) is a fresh folder created and registered.
+    It is the cluster's ``spark.checkpoint.dir``. Only a local session that names
+    none gets a fresh folder; on a cluster no machine's own folder would do.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="murmur-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
@@ -56,3 +58,14 @@ def work_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder for one run's output."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, written once to the shared work folder and read back from there.
+
+    Later steps start from the files, so a lost executor costs no earlier step, and steps
+    that use the rows twice see the same ones.
+    """
+    path = fresh_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -18,6 +18,7 @@ columns) with the declared schema; ``decode_bodies`` does the same for fetched b
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
@@ -90,7 +91,7 @@ class SearchReader(DataSourceReader):
 def search_source(fetch: Fetch) -> type[DataSource]:
     """A data source class bound to ``fetch``; register it, then read format ``murmur_search``.
 
-    Options: ``topics`` (comma-separated), ``start`` and ``end`` (ISO times, the end slice
+    Options: ``topics`` (a JSON array), ``start`` and ``end`` (ISO times, the end slice
     inclusive), ``freq_seconds`` (slice length, default 900), ``slices_per_partition``
     (default 8) and ``fail_on_error`` (default true).
     """
@@ -109,7 +110,7 @@ def search_source(fetch: Fetch) -> type[DataSource]:
             if freq < 60 or freq % 60:
                 raise ValueError("slice length must be a whole number of minutes")
             return SearchReader(
-                fetch, [t for t in opts["topics"].split(",") if t], to_utc(opts["start"]),
+                fetch, json.loads(opts["topics"]), to_utc(opts["start"]),
                 to_utc(opts["end"]), freq, int(opts.get("slices_per_partition", 8)),
                 opts.get("fail_on_error", "true").lower() == "true")
 
@@ -130,7 +131,7 @@ def sliced_fetch(spark: SparkSession, fetch: Fetch, topics: Sequence[str], start
     source = search_source(fetch)
     spark.dataSource.register(source)
     fetched = (spark.read.format(source.name())
-               .option("topics", ",".join(topics))
+               .option("topics", json.dumps(list(topics)))
                .option("start", to_utc(start).strftime(ISO_BOUND))
                .option("end", to_utc(end).strftime(ISO_BOUND))
                .option("freq_seconds", str(freq_seconds))

@@ -50,6 +50,17 @@ def write_staging(staging: DataFrame, path: str) -> None:
      .partitionBy("topic", "slice_key").json(path))
 
 
+def append_new(rows: DataFrame, path: str, key: list[str], fmt: str = "parquet") -> None:
+    """Append the rows whose ``key`` columns ``path`` does not hold yet."""
+    spark = rows.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        digest = F.sha2(F.to_json(F.struct(*key)), 256).alias("_key")
+        held = spark.read.schema(rows.schema).format(fmt).load(path).select(digest)
+        rows = rows.select("*", digest).join(held, "_key", "left_anti").drop("_key")
+    rows.write.mode("append").format(fmt).save(path)
+
+
 def read_staging(spark: SparkSession, path: str) -> DataFrame:
     """Read staging files (JSON lines or one-line arrays); topic and slice come from the folders."""
     return spark.read.schema(STAGING_FILE).json(path)

@@ -45,11 +45,23 @@ def append_detail(spark: SparkSession, rows: DataFrame, name: str) -> None:
 def load_mart(spark: SparkSession, export: DataFrame, name: str, root: str) -> None:
     """Append rows of a mart export to the mart table, declaring it if missing.
 
-    The export's columns are matched to the table by name (the table orders them
-    differently) and cast to its types: INT count, DECIMAL(5,4) measures.
+    The keys of the table and the export are checked together first: a null or repeated
+    window raises ``ValueError`` and leaves the table as it is.
     """
     define_mart_table(spark, name, root)
-    as_table_types(export).select(*MART_TABLE_COLUMNS).write.mode("append").insertInto(name)
+    broken = mart_key_check(spark.table(name).unionByName(as_table_types(export))).limit(5).collect()
+    if broken:
+        raise ValueError(f"null or repeated windows in {name} and the export: {[str(r.window_time) for r in broken]}")
+    append_mart(export, name)
+
+
+def append_mart(rows: DataFrame, name: str) -> None:
+    """Append mart rows as they are, to a declared table.
+
+    Columns are matched to the table by name (the table orders them differently) and cast to
+    its types: INT count, DECIMAL(5,4) measures.
+    """
+    as_table_types(rows).select(*MART_TABLE_COLUMNS).write.mode("append").insertInto(name)
 
 
 # DuckDB reference SQL over views named like the input tables: the mart table after one

@@ -2,23 +2,21 @@
 
 The source is a folder (or file pattern) of landed stream records with the
 columns ``sequence_number, shard_id, partition_key, arrival_time, data``. Each
-consumer keeps its read position in its own checkpoint and writes through a
-file sink, whose commit log makes a restart neither lose nor repeat a record.
+consumer keeps its read position in its own checkpoint. Each micro-batch is written
+under its own number, and a batch that is run again replaces its own rows, so a restart
+neither loses nor repeats a record. No consumer needs a watermark: records count however
+late they are read.
 Tests and catch-up runs use ``availableNow``; a live consumer polls every few
 seconds with ``processingTime``.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from murmur.functions.time import time_bucket
 from murmur.operators.scoring import HITS_SQL, LEXICON_SQL, SCORES_SQL, WEIGHTS_SQL, ConstantScorer, LexiconScorer
@@ -56,6 +54,17 @@ def start_file_query(df: DataFrame, sink: str, checkpoint: str, name: str | None
     return _trigger(w.outputMode("append"), available_now, interval).start()
 
 
+def start_batch_query(records: DataFrame, step: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,
+                      available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
+    """Apply ``step`` to each micro-batch and keep its rows under ``sink/batch=<number>``."""
+    def write(batch: DataFrame, number: int) -> None:
+        (step(batch).withColumn("batch", F.lit(number)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(sink))
+
+    return _trigger(records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write),
+                    available_now, interval).start()
+
+
 def scored_stream(records: DataFrame, scorer) -> DataFrame:
     """Decoded posts of every record (redeliveries included) with their scores, without text."""
     posts = decode_payload(records)
@@ -67,8 +76,8 @@ def stream_score(spark: SparkSession, source: str, lexicon: DataFrame, sink: str
     """Score the stream with the lexicon scorer into ``sink``; undecodable records go to
     ``quarantine_sink`` through a second query with its own checkpoint."""
     scorer = LexiconScorer(lexicon)
-    queries = [start_file_query(scored_stream(read_records(spark, source), scorer), sink,
-                                f"{checkpoint}/scores", available_now=available_now)]
+    queries = [start_batch_query(read_records(spark, source), lambda batch: scored_stream(batch, scorer), sink,
+                                 f"{checkpoint}/scores", available_now)]
     if quarantine_sink:
         queries.append(start_file_query(quarantine_reason(read_records(spark, source)), quarantine_sink,
                                         f"{checkpoint}/quarantine", available_now=available_now))
@@ -81,9 +90,11 @@ def stream_fanout(spark: SparkSession, source: str, lexicon: DataFrame, root: st
     own sink (``root/<name>/out``) and checkpoint (``root/<name>/checkpoint``)."""
     out = {}
     for scorer in (LexiconScorer(lexicon), ConstantScorer()):
-        df = scored_stream(read_records(spark, source), scorer).withColumn("scorer", F.lit(scorer.name))
-        out[scorer.name] = start_file_query(df, f"{root}/{scorer.name}/out",
-                                            f"{root}/{scorer.name}/checkpoint", available_now=available_now)
+        def step(batch: DataFrame, scorer=scorer) -> DataFrame:
+            return scored_stream(batch, scorer).withColumn("scorer", F.lit(scorer.name))
+
+        out[scorer.name] = start_batch_query(read_records(spark, source), step, f"{root}/{scorer.name}/out",
+                                             f"{root}/{scorer.name}/checkpoint", available_now)
     return out
 
 
@@ -95,108 +106,68 @@ def stream_record_quarantine(spark: SparkSession, source: str, sink: str, checkp
 
 # --- redelivery filter ------------------------------------------------------------------------
 
-DEDUP_OUTPUT = T.StructType([
-    T.StructField("sequence_number", T.StringType()),
-    T.StructField("shard_id", T.StringType()),
-    T.StructField("partition_key", T.StringType()),
-    T.StructField("arrival_time", T.TimestampType()),
-])
-DEDUP_STATE = T.StructType([T.StructField("last_arrival_us", T.LongType())])
-
-
-def _redelivery_filter(horizon_seconds: int):
-    horizon_us = horizon_seconds * 1_000_000
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf["_us"] = pdf["arrival_time"].astype("datetime64[us]").astype("int64")
-        pdf = pdf.sort_values(["_us", "sequence_number"], kind="stable")
-        last = state.get[0] if state.exists else None
-        keep = []
-        for us in pdf["_us"]:
-            keep.append(last is None or us - last > horizon_us or us < last)
-            last = us if last is None else max(last, us)
-        state.update((int(last),))
-        state.setTimeoutTimestamp(int(last // 1000) + horizon_seconds * 1000)
-        out = pdf[keep]
-        yield out[["sequence_number", "shard_id", "partition_key", "arrival_time"]]
-
-    return step
-
-
-def dedup_records(records: DataFrame, horizon_seconds: int = 3600) -> DataFrame:
-    """Drop redeliveries: a record whose shard, partition key and data equal those of another
-    record that arrived earlier (by arrival time, then sequence number), at most the horizon
-    before it.
-
-    State is one timestamp per distinct payload (keyed by its SHA-256), and it is dropped
-    once the watermark passes the last arrival plus the horizon.
-    """
-    keyed = records.withWatermark("arrival_time", f"{horizon_seconds} seconds").withColumn(
-        "_digest", F.sha2(F.col("data"), 256))
-    return keyed.groupBy("shard_id", "partition_key", "_digest").applyInPandasWithState(
-        _redelivery_filter(horizon_seconds), DEDUP_OUTPUT, DEDUP_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+ARRIVED = "sequence_number STRING, shard_id STRING, partition_key STRING, arrival_time TIMESTAMP, digest BINARY"
 
 
 def stream_dedup_records(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                         horizon_seconds: int = 3600, available_now: bool = True) -> StreamingQuery:
-    records = read_records(spark, source).select("sequence_number", "shard_id", "partition_key",
-                                                 "arrival_time", "data")
-    return start_file_query(dedup_records(records, horizon_seconds), sink, checkpoint,
-                            available_now=available_now)
+                         available_now: bool = True) -> StreamingQuery:
+    """Keep the id, key, arrival and payload digest of every record; ``without_redeliveries`` reads them."""
+    def step(batch: DataFrame) -> DataFrame:
+        return batch.select("sequence_number", "shard_id", "partition_key", "arrival_time",
+                            F.unhex(F.sha2("data", 256)).alias("digest"))
 
+    return start_batch_query(read_records(spark, source), step, sink, checkpoint, available_now)
 
-# --- live arrival volume ----------------------------------------------------------------------
 
-def arrival_volume(records: DataFrame, seconds: int = 900, delay: str = "1 hour") -> DataFrame:
-    """Records and decoded posts per epoch-aligned window of arrival time (watermarked)."""
-    p = records.withWatermark("arrival_time", delay).select(
-        F.window("arrival_time", f"{seconds} seconds").alias("_w"), parsed_payload("data").alias("_p"))
-    return p.groupBy("_w").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(F.size("_p")), F.lit(0)).cast("long").alias("posts")
-    ).select(F.col("_w.start").alias("window_time"), "records", "posts")
+def arrived_records(spark: SparkSession, sink: str) -> DataFrame:
+    return spark.read.schema(ARRIVED).parquet(sink)
 
 
-def stream_arrival_volume(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                          seconds: int = 900, delay: str = "1 hour",
-                          available_now: bool = True) -> StreamingQuery:
-    """Keep a versioned table of window volumes: every micro-batch writes the windows it changed
-    under ``batch=<id>`` (rewriting that folder on a retry), so the latest version of each
-    window is its current value and windows behind the watermark no longer change."""
-    agg = arrival_volume(read_records(spark, source), seconds, delay)
+def without_redeliveries(arrived: DataFrame, horizon_seconds: int = 3600) -> DataFrame:
+    """Drop redeliveries: a record whose shard, partition key and data equal those of another
+    record that arrived earlier (by arrival time, then sequence number), at most the horizon
+    before it.
 
-    def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(sink)
+    Records are compared by arrival, in whatever order they were read. A payload is cut at
+    multiples of the horizon, where only the last arrival of the stretch before matters, so one
+    that is sent very often is spread over many tasks. To look at records since some time, pass
+    those from one horizon earlier on.
+    """
+    key = ["shard_id", "partition_key", "digest"]
+    rows = arrived.withColumn("_stretch", F.floor(F.unix_micros("arrival_time") / (horizon_seconds * 1_000_000)))
+    last = rows.groupBy(*key, "_stretch").agg(F.max("arrival_time").alias("_last"))
+    last = last.select(*[F.col(c).alias(f"_{c}") for c in key], (F.col("_stretch") + 1).alias("_next"), "_last")
+    same = F.col("_stretch") == F.col("_next")
+    for c in key:
+        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    order = Window.partitionBy(*key, "_stretch").orderBy("arrival_time", "sequence_number")
+    before = F.coalesce(F.lag("arrival_time").over(order), F.col("_last"))
+    gap = F.unix_micros("arrival_time") - F.unix_micros("_before")
+    return (rows.join(last, same, "left").withColumn("_before", before)
+            .where(F.col("_before").isNull() | (gap > horizon_seconds * 1_000_000))
+            .select("sequence_number", "shard_id", "partition_key", "arrival_time"))
 
-    w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
-    return _trigger(w, available_now, "10 seconds").start()
 
+# --- live arrival volume ----------------------------------------------------------------------
 
-def latest_volumes(spark: SparkSession, sink: str) -> DataFrame:
-    """The current volume per window from the versioned table: the row of the latest batch."""
-    schema = "window_time TIMESTAMP, records BIGINT, posts BIGINT, batch BIGINT"
-    v = spark.read.schema(schema).parquet(sink)
-    latest = v.groupBy("window_time").agg(F.max(F.struct("batch", "records", "posts")).alias("_v"))
-    return latest.select("window_time", F.col("_v.records").alias("records"),
-                         F.col("_v.posts").alias("posts"))
+def arrival_volume(records: DataFrame, seconds: int = 900) -> DataFrame:
+    """Records and decoded posts per epoch-aligned window of arrival time."""
+    p = records.select(time_bucket("arrival_time", seconds).alias("window_time"), parsed_payload("data").alias("_p"))
+    return p.groupBy("window_time").agg(F.count(F.lit(1)).alias("records"),
+                                        F.coalesce(F.sum(F.size("_p")), F.lit(0)).cast("long").alias("posts"))
 
 
-def stable_digest(text: str) -> str:
-    """SHA-256 hex digest, the key the redelivery filter uses for a payload."""
-    return hashlib.sha256(text.encode("utf-8")).hexdigest()
+def stream_arrival_volume(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                          seconds: int = 900, available_now: bool = True) -> StreamingQuery:
+    """Keep what each micro-batch adds to its windows; ``total_volumes`` adds it up."""
+    return start_batch_query(read_records(spark, source), lambda batch: arrival_volume(batch, seconds),
+                             sink, checkpoint, available_now)
 
 
-__all__ = ["arrival_volume", "dedup_records", "latest_volumes", "read_records", "scored_stream",
-           "stream_arrival_volume", "stream_dedup_records", "stream_fanout", "stream_record_quarantine",
-           "stream_score", "time_bucket"]
+def total_volumes(spark: SparkSession, sink: str) -> DataFrame:
+    """The current volume of each window: the sum over all micro-batches."""
+    parts = spark.read.schema("window_time TIMESTAMP, records BIGINT, posts BIGINT").parquet(sink)
+    return parts.groupBy("window_time").agg(F.sum("records").alias("records"), F.sum("posts").alias("posts"))
 
 
 # DuckDB reference SQL over views named like the input tables.

@@ -3,9 +3,8 @@
 Each slice's distinct (tweet_id, text) entries, in (tweet_id, text) order, are
 cut into records of at most 100. The position of an entry within its slice is
 computed without sorting a slice in one task: entries are range-partitioned by
-(slice_key, tweet_id, text), each task counts its rows per slice, and a small
-table of per-task offsets turns the task-local row numbers into slice
-positions. Only the records themselves (at most 100 entries) are assembled per
+(slice_key, tweet_id, text) and written with their task-local row numbers, and a
+small table of per-task offsets turns those into slice positions. Only the records themselves (at most 100 entries) are assembled per
 group.
 """
 
@@ -14,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from murmur.session import written
+from murmur.sources.files import append_new
 from murmur.streaming.payload import encode_payload
 
 RECORD_SIZE = 100
@@ -29,7 +30,7 @@ def slice_positions(entries: DataFrame, keys=("slice_key",), order=("tweet_id",
     cols = list(keys) + list(order)
     spark = entries.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (entries.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    ranged = written(entries.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
     per_task = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"),
@@ -56,12 +57,12 @@ def publish_records(staging: DataFrame, size: int = RECORD_SIZE) -> DataFrame:
 
 def write_records(records: DataFrame, path: str, shard_id: str = "shard-0") -> None:
     """Append records to a stream folder in the layout consumers read (one Parquet file set per
-    publish). Record ids are ``<key>-<chunk>``, so a republished slice is recognisable."""
+    publish). Records that the stream holds already are left out, so a slice can be published again."""
     out = records.select(
         F.concat_ws("-", "key", F.lpad(F.col("chunk").cast("string"), 6, "0")).alias("sequence_number"),
         F.lit(shard_id).alias("shard_id"), F.col("key").alias("partition_key"),
         F.current_timestamp().alias("arrival_time"), F.col("value").alias("data"))
-    out.write.mode("append").parquet(path)
+    append_new(out, path, ["sequence_number", "data"])
 
 
 # DuckDB reference SQL over views named like the input tables.

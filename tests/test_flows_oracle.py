@@ -3,6 +3,7 @@
 import pytest
 
 from murmur.operators import mart as M
+from murmur.operators.quality import mart_key_check
 from murmur.plans import jobs
 from murmur.plans import pipeline as PL
 from murmur.sources import files, warehouse
@@ -41,13 +42,23 @@ def test_end_to_end_scores_each_staged_row_once(spark, sf0001, scratch_dir):
     assert scored.select("topic", "slice_key", "tweet_id").distinct().count() == staged
 
 
-def test_mart_load_matches_by_name_and_appends(spark, sf0001, scratch_dir):
-    mart = jobs.sentiment_mart(spark, sf0001)
-    files.write_mart_csv(mart, f"{scratch_dir}/mart_csv")
-    for _ in range(2):
-        warehouse.load_mart(spark, files.read_mart_csv(spark, f"{scratch_dir}/mart_csv"),
-                            "mart_twice", scratch_dir)
-    table = spark.table("mart_twice")
+def test_mart_load_matches_by_name_and_refuses_repeated_windows(spark, sf0001, scratch_dir):
+    files.write_mart_csv(jobs.sentiment_mart(spark, sf0001), f"{scratch_dir}/mart_csv")
+    export = files.read_mart_csv(spark, f"{scratch_dir}/mart_csv")
+    warehouse.load_mart(spark, export, "mart_once", scratch_dir)
+    with pytest.raises(ValueError):
+        warehouse.load_mart(spark, export, "mart_once", scratch_dir)
+    table = spark.table("mart_once")
     assert table.columns[:3] == ["window_time", "count_tweets", "avg_positive"]
     once = duck_connection(sf0001).sql(warehouse.MART_TABLE_LOAD_SQL).fetchall()
-    assert_same_rows([tuple(r) for r in table.collect()], once + once)
+    assert_same_rows([tuple(r) for r in table.collect()], once)
+
+
+def test_second_upsert_changes_nothing_and_repair_mends_keys(spark, sf0001):
+    name, root = jobs._history_table(spark, sf0001)
+    fresh = jobs.sentiment_mart(spark, sf0001)
+    assert warehouse.upsert_mart(spark, fresh, name, root).count() > 0
+    first = spark.table(name).collect()
+    assert warehouse.upsert_mart(spark, fresh, name, root).count() == 0
+    assert_same_rows([tuple(r) for r in spark.table(name).collect()], [tuple(r) for r in first])
+    assert mart_key_check(jobs.mart_history_repair(spark, sf0001)).count() == 0
