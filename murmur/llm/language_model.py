@@ -30,7 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.llm.words import mix, slices, word_hashes
-from murmur.llm.work import from_planes, planes, text_batches, written
+from murmur.llm.work import from_planes, planes, text_batches
+from murmur.session import written
 
 BLOCK_ROWS = 1_000
 _END = np.uint64(0x5851F42D4C957F2D)

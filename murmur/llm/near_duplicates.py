@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 
 from murmur.llm.graph import components
 from murmur.llm.words import mix, ngram_hashes, slices, word_hashes
-from murmur.llm.work import bit_array, from_planes, has_bits, planes, text_batches, written
+from murmur.llm.work import bit_array, from_planes, has_bits, planes, text_batches
+from murmur.session import written
 
 #: Members in one block of a group; a task holds two blocks.
 BLOCK_MEMBERS = 2_000_000

@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm.work import bit_array, has_bits, written
+from murmur.llm.work import bit_array, has_bits
 from murmur.llm.words import mix
+from murmur.session import written
 
 MAX_RULES = 100_000_000
 BITS_PER_KEY = 16

@@ -1,4 +1,4 @@
-"""Shared pieces: tables in the shared folder, bit arrays built by aggregation, and packed numbers."""
+"""Shared pieces: batches of texts, bit arrays built by aggregation, and packed numbers."""
 
 from __future__ import annotations
 
@@ -7,18 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from murmur.session import fresh_path
-
-
-def written(df: DataFrame) -> DataFrame:
-    """The rows of `df`, written once to the shared work folder and read back from there.
-
-    Later steps start from the files, so a lost executor costs no earlier step.
-    """
-    path = fresh_path(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def text_batches(df: DataFrame) -> DataFrame:
     """`df` itself, after setting its session to send rows to Python in batches that suit whole texts.
