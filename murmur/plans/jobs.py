@@ -14,7 +14,6 @@ import hashlib
 import time
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,7 +25,7 @@ from murmur.operators import reports as RP
 from murmur.operators import responses as R
 from murmur.operators import scoring as SC
 from murmur.operators import selection as S
-from murmur.session import fresh_path, use_utc, work_root
+from murmur.session import fresh_path, use_utc, work_root, written
 from murmur.plans import pipeline as PL
 from murmur.sources import files
 from murmur.sources import tables as T
@@ -476,7 +475,7 @@ def learned_scorer_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the service's labels, save the model for ``learned_scorer_apply``, report accuracy."""
     use_utc(spark)
     staging, scores = _posts_and_scores(spark, data_dir)
-    examples = L.labelled_examples(staging, scores).persist(StorageLevel.MEMORY_AND_DISK)
+    examples = written(L.labelled_examples(staging, scores))
     model = L.train(examples)
     model.save(f"{_model_root(spark, data_dir)}/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")
     return L.evaluate(model, examples)

@@ -1,121 +1,46 @@
-"""Fetching search responses slice by slice, in parallel, as a Spark data source.
+"""Fetching search responses slice by slice, in parallel.
 
-The search schedule is cut into slices (15 minutes by default) and every slice is one
-request. ``SearchSource`` is a Python data source whose input partitions are groups of
-consecutive slices of one topic, so a read runs as many requests at once as there are
-task slots, and a lost task repeats only its own slices. The request itself is the
-caller's ``fetch(topic, start_time, end_time) -> (status_code, body, cursor)``, where
-``body`` is the service's JSON document; the reader adds the slice columns and a
-request id derived from the topic and slice, so a retried task writes the same ids.
+The search schedule is cut into slices (15 minutes by default) and every slice of a topic is
+one request. Requests are rows (topic, slice_key, cursor), so the slices of a schedule and the
+rows that ``ingest_resume`` lists for a stopped run are fetched in the same way. They are dealt
+to tasks, and a lost task repeats only its own requests. The request itself is the caller's
+``fetch(topic, start_time, end_time, cursor) -> (status_code, body)``, where ``cursor`` is the
+page asked for (None for the first) and ``body`` is the service's JSON document.
+
+Request ids follow from the run and the request: a task that is tried again writes the same ids,
+and another run writes new ones. The result is fetched anew by each action on it, so write it
+once and go on from the files.
 
 A status other than 200 fails the task and, after Spark's task retries, the run. With
-``fail_on_error=false`` the attempt is kept instead, with its status and the body's
-``error``, for the ingest's quarantine.
+``fail_on_error=False`` the attempt is kept instead, with its status and the body's ``error``,
+for the ingest's quarantine.
 
-``scan_responses`` decodes landed response documents (JSON lines with the same
-columns) with the declared schema; ``decode_bodies`` does the same for fetched bodies.
+``scan_responses`` decodes landed response documents (JSON lines with the same columns) with the
+declared schema; ``decode_bodies`` does the same for fetched bodies.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta, timezone
+from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from murmur.operators.selection import to_utc
-from murmur.schemas import SEARCH_RESPONSES, SLICE_SECONDS
+from murmur.functions.time import parse_slice_key
+from murmur.operators.selection import slice_schedule
+from murmur.schemas import ISO_BOUND_FORMAT, SEARCH_RESPONSES, SLICE_SECONDS
 
-Fetch = Callable[[str, str, str], tuple[int, str, str | None]]
+Fetch = Callable[[str, str, str, str | None], tuple[int, str]]
 
 BODY_FIELDS = ("data", "includes", "meta", "error")
 BODY = T.StructType([f for f in SEARCH_RESPONSES.fields if f.name in BODY_FIELDS])
 FETCHED = T.StructType([f for f in SEARCH_RESPONSES.fields if f.name not in BODY_FIELDS]
                        + [T.StructField("body", T.StringType())])
 
-# Namespace of the request ids, so one (topic, slice) always gets the same id.
-REQUEST_NAMESPACE = uuid.uuid5(uuid.NAMESPACE_URL, "murmur/search-request")
-ISO_BOUND = "%Y-%m-%dT%H:%M:%SZ"
-
-
-class SliceGroup(InputPartition):
-    """Consecutive slices of one topic: the starts as epoch seconds, and their length."""
-
-    def __init__(self, topic: str, starts: Sequence[int], freq_seconds: int):
-        super().__init__((topic, starts[0]))
-        self.topic = topic
-        self.starts = list(starts)
-        self.freq_seconds = freq_seconds
-
-
-class SearchReader(DataSourceReader):
-    def __init__(self, fetch: Fetch, topics: Sequence[str], start: datetime, end: datetime,
-                 freq_seconds: int, slices_per_partition: int, fail_on_error: bool):
-        self.fetch = fetch
-        self.topics = list(topics)
-        self.start = start
-        self.end = end
-        self.freq_seconds = freq_seconds
-        self.slices_per_partition = slices_per_partition
-        self.fail_on_error = fail_on_error
-
-    def partitions(self) -> list[InputPartition]:
-        first, last = int(self.start.timestamp()), int(self.end.timestamp())
-        starts = list(range(first, last + 1, self.freq_seconds)) if first <= last else []
-        size = self.slices_per_partition
-        return [SliceGroup(topic, starts[i:i + size], self.freq_seconds)
-                for topic in self.topics for i in range(0, len(starts), size)]
-
-    def read(self, partition: SliceGroup | None):
-        if partition is None:
-            return
-        for epoch in partition.starts:
-            begin = datetime.fromtimestamp(epoch, timezone.utc)
-            finish = begin + timedelta(seconds=partition.freq_seconds)
-            slice_key = begin.strftime("%Y%m%d%H%M")
-            start_time, end_time = begin.strftime(ISO_BOUND), finish.strftime(ISO_BOUND)
-            status, body, cursor = self.fetch(partition.topic, start_time, end_time)
-            if status != 200 and self.fail_on_error:
-                raise RuntimeError(f"search request for {partition.topic!r} slice {slice_key} "
-                                   f"returned status {status}")
-            request_id = str(uuid.uuid5(REQUEST_NAMESPACE, f"{partition.topic}\x00{slice_key}"))
-            yield (request_id, partition.topic, slice_key, start_time, end_time, cursor,
-                   int(status), datetime.now(timezone.utc), body)
-
-
-def search_source(fetch: Fetch) -> type[DataSource]:
-    """A data source class bound to ``fetch``; register it, then read format ``murmur_search``.
-
-    Options: ``topics`` (a JSON array), ``start`` and ``end`` (ISO times, the end slice
-    inclusive), ``freq_seconds`` (slice length, default 900), ``slices_per_partition``
-    (default 8) and ``fail_on_error`` (default true).
-    """
-
-    class SearchSource(DataSource):
-        @classmethod
-        def name(cls) -> str:
-            return "murmur_search"
-
-        def schema(self) -> T.StructType:
-            return FETCHED
-
-        def reader(self, schema: T.StructType) -> DataSourceReader:
-            opts = self.options
-            freq = int(opts.get("freq_seconds", SLICE_SECONDS))
-            if freq < 60 or freq % 60:
-                raise ValueError("slice length must be a whole number of minutes")
-            return SearchReader(
-                fetch, json.loads(opts["topics"]), to_utc(opts["start"]),
-                to_utc(opts["end"]), freq, int(opts.get("slices_per_partition", 8)),
-                opts.get("fail_on_error", "true").lower() == "true")
-
-    return SearchSource
-
 
 def decode_bodies(fetched: DataFrame) -> DataFrame:
     """Parse each fetched body into the response columns, giving the landed-response schema."""
@@ -124,21 +49,39 @@ def decode_bodies(fetched: DataFrame) -> DataFrame:
                            else F.col(f.name) for f in SEARCH_RESPONSES.fields])
 
 
+def fetch_requests(requests: DataFrame, fetch: Fetch, freq_seconds: int = SLICE_SECONDS,
+                   tasks: int | None = None, fail_on_error: bool = True) -> DataFrame:
+    """One decoded response for each row (topic, slice_key, cursor) of ``requests``.
+
+    ``tasks`` bounds how many requests run at once; without it the cluster's task slots do.
+    """
+    run = uuid.uuid4()
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for r in batch.itertuples(index=False):
+                status, body = fetch(r.topic, r.start_time, r.end_time, r.cursor)
+                if status != 200 and fail_on_error:
+                    raise RuntimeError(f"search request for {r.topic!r} slice {r.slice_key} returned status {status}")
+                request_id = str(uuid.uuid5(run, f"{r.topic}\x00{r.slice_key}\x00{r.cursor or ''}"))
+                yield pd.DataFrame([(request_id, *r, int(status), pd.Timestamp.now("UTC"), body)], columns=FETCHED.names)
+
+    start = parse_slice_key("slice_key")
+    end = start + F.make_dt_interval(secs=F.lit(freq_seconds))
+    bounded = requests.select("topic", "slice_key", F.date_format(start, ISO_BOUND_FORMAT).alias("start_time"),
+                              F.date_format(end, ISO_BOUND_FORMAT).alias("end_time"), "cursor")
+    tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
+    return decode_bodies(bounded.repartition(tasks).mapInPandas(ask, FETCHED))
+
+
 def sliced_fetch(spark: SparkSession, fetch: Fetch, topics: Sequence[str], start: str | datetime,
                  end: str | datetime, freq_seconds: int = SLICE_SECONDS,
-                 slices_per_partition: int = 8, fail_on_error: bool = True) -> DataFrame:
-    """One decoded response per topic and slice of the schedule, fetched in parallel."""
-    source = search_source(fetch)
-    spark.dataSource.register(source)
-    fetched = (spark.read.format(source.name())
-               .option("topics", json.dumps(list(topics)))
-               .option("start", to_utc(start).strftime(ISO_BOUND))
-               .option("end", to_utc(end).strftime(ISO_BOUND))
-               .option("freq_seconds", str(freq_seconds))
-               .option("slices_per_partition", str(slices_per_partition))
-               .option("fail_on_error", str(fail_on_error).lower())
-               .load())
-    return decode_bodies(fetched)
+                 tasks: int | None = None, fail_on_error: bool = True) -> DataFrame:
+    """One decoded response per topic and slice of the schedule (the end slice included)."""
+    every = F.explode(F.array(*(F.lit(topic) for topic in topics)).cast("array<string>"))
+    requests = slice_schedule(spark, start, end, freq_seconds).select(
+        every.alias("topic"), "slice_key", F.lit(None).cast("string").alias("cursor"))
+    return fetch_requests(requests, fetch, freq_seconds, tasks, fail_on_error)
 
 
 def scan_responses(spark: SparkSession, path: str) -> DataFrame:

@@ -3,15 +3,16 @@
 Every read passes a declared schema. Staging is JSON partitioned by topic and
 slice, written with dynamic partition overwrite, so re-ingesting a slice
 replaces exactly that slice. The detail CSV uses RFC 4180 quoting (a quote is
-escaped by doubling it), keeps outer spaces, and writes NULL as ``\\N``, so
-names with commas, quotes, newlines and outer spaces, empty strings and NULLs
-all survive the round trip.
+escaped by doubling it), keeps outer spaces, and writes NULL as ``\\N`` (a string
+that reads like it gets one more backslash), so names with commas, quotes,
+newlines and outer spaces, empty strings and NULLs all survive the round trip.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from murmur.functions.time import parse_staging_time
 from murmur.schemas import (
@@ -77,18 +78,26 @@ def read_scores(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCORES).json(path)
 
 
+def _replaced(field: T.StructField, pattern: str, replacement: str) -> Column:
+    """The column of ``field``, with the pattern replaced in it if it holds strings."""
+    text = isinstance(field.dataType, T.StringType)
+    return F.regexp_replace(field.name, pattern, replacement).alias(field.name) if text else F.col(field.name)
+
+
 def write_detail_csv(detail: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Export detail rows as CSV with a header, in detail column order.
 
     ``mode`` is ``errorifexists`` (refuse an existing target) or ``overwrite`` (replace it).
     """
-    detail.select(*DETAIL_COLUMNS).write.mode(mode).options(**DETAIL_CSV_OPTIONS).csv(path)
+    marked = [_replaced(f, r"^(\\+N)\z", r"\\$1") for f in detail.select(*DETAIL_COLUMNS).schema]
+    detail.select(*marked).write.mode(mode).options(**DETAIL_CSV_OPTIONS).csv(path)
 
 
 def read_detail_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a detail export back with its declared schema, skipping the header."""
-    return (spark.read.schema(DETAIL).options(**DETAIL_CSV_OPTIONS).option("multiLine", "true")
+    rows = (spark.read.schema(DETAIL).options(**DETAIL_CSV_OPTIONS).option("multiLine", "true")
             .option("mode", "FAILFAST").csv(path))
+    return rows.select(*(_replaced(f, r"^\\(\\+N)\z", "$1") for f in DETAIL))
 
 
 def detail_table_rows(csv: DataFrame) -> DataFrame:

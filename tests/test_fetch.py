@@ -1,9 +1,11 @@
-"""The sliced fetch data source and the landed-response scan."""
+"""The sliced fetch, its resumption, and the landed-response scan."""
 
 import json
 
 import pytest
 
+from murmur.operators.responses import ingest_responses, ingest_resume
+from murmur.session import written
 from murmur.sources import fetch as FE
 from murmur.sources import tables as T
 from tests.oracle import assert_same_rows
@@ -11,41 +13,57 @@ from tests.oracle import assert_same_rows
 
 def _made_up_service(bad_slice: str | None = None):
     """A stand-in search service: made-up bodies, two posts per slice, one bad slice."""
-    def fetch(topic, start_time, end_time):
+    def fetch(topic, start_time, end_time, cursor):
         key = start_time[:16].replace("-", "").replace("T", "").replace(":", "")
         if key == bad_slice:
-            return 503, json.dumps({"error": "unavailable"}), None
+            return 503, json.dumps({"error": "unavailable"})
         body = {"data": [{"id": f"{topic}-{key}-{i}", "created_at": start_time,
                           "author_id": "u1", "text": f"post {i} about {topic}"} for i in range(2)],
                 "includes": {"users": [{"id": "u1", "name": "A, \"B\"", "username": "ab",
                                         "verified": True, "location": None}]},
                 "meta": {"result_count": 2, "newest_id": None, "oldest_id": None, "next_token": None}}
-        return 200, json.dumps(body), f"c-{key}"
+        return 200, json.dumps(body)
     return fetch
 
 
 def test_one_response_per_topic_and_slice(spark):
-    df = FE.sliced_fetch(spark, _made_up_service(), ["rail strike", "#odd topic"],
-                         "2026-05-04T00:00:00Z", "2026-05-04T02:00:00Z", slices_per_partition=3)
+    df = FE.sliced_fetch(spark, _made_up_service(), ["rail strike", "#odd, topic"],
+                         "2026-05-04T00:00:00Z", "2026-05-04T02:00:00Z", tasks=3)
     rows = df.select("topic", "slice_key", "status_code", "cursor", "start_time", "end_time",
                      "data", "includes.users", "meta.result_count").collect()
     assert len(rows) == 2 * 9
     assert {(r.topic, r.slice_key) for r in rows} == {
-        (t, f"20260504{h:02d}{m:02d}") for t in ("rail strike", "#odd topic")
+        (t, f"20260504{h:02d}{m:02d}") for t in ("rail strike", "#odd, topic")
         for h in range(3) for m in (0, 15, 30, 45) if h * 60 + m <= 120}
     first = [r for r in rows if r.topic == "rail strike" and r.slice_key == "202605040015"][0]
     assert first.start_time == "2026-05-04T00:15:00Z" and first.end_time == "2026-05-04T00:30:00Z"
-    assert first.status_code == 200 and first.cursor == "c-202605040015" and first.result_count == 2
+    assert first.status_code == 200 and first.cursor is None and first.result_count == 2
     assert [p.id for p in first.data] == ["rail strike-202605040015-0", "rail strike-202605040015-1"]
     assert first.users[0].name == 'A, "B"'
     assert df.schema == FE.SEARCH_RESPONSES
 
 
-def test_request_ids_are_stable_across_reads(spark):
+def test_a_slice_fetched_by_two_runs_gives_one_row_for_each_post(spark):
     args = (["heatwave"], "2026-05-04T00:00:00Z", "2026-05-04T01:00:00Z")
-    a = {r.slice_key: r.request_id for r in FE.sliced_fetch(spark, _made_up_service(), *args).collect()}
-    b = {r.slice_key: r.request_id for r in FE.sliced_fetch(spark, _made_up_service(), *args).collect()}
-    assert a == b and len(set(a.values())) == 5
+    one, two = (written(FE.sliced_fetch(spark, _made_up_service(), *args)) for _ in range(2))
+    assert one.union(two).select("request_id").distinct().count() == 10
+    assert ingest_responses(one.union(two)).count() == ingest_responses(one).count() == 10
+
+
+def test_a_stopped_run_resumes_with_what_is_pending(spark):
+    args = ("2026-05-04T00:00:00Z", "2026-05-04T01:00:00Z")
+    first = written(FE.sliced_fetch(spark, _made_up_service("202605040030"), ["heatwave"], *args, fail_on_error=False)
+                    .where("slice_key <> '202605040045'"))  # as if stopped before this slice
+    pending = ingest_resume(first, *args)
+    second = written(FE.fetch_requests(pending, _made_up_service()))
+    assert sorted(r.slice_key for r in second.collect()) == ["202605040030", "202605040045"]
+    assert ingest_resume(first.union(second), *args).count() == 0
+
+
+def test_requests_name_their_page(spark):
+    requests = spark.createDataFrame([("a", "202605040000", None), ("a", "202605040000", "p2")], "topic string, slice_key string, cursor string")
+    rows = FE.fetch_requests(requests, lambda topic, start, end, cursor: (200, json.dumps({"error": f"{start} {end} {cursor}"}))).collect()
+    assert {r.cursor: r.error for r in rows} == {c: f"2026-05-04T00:00:00Z 2026-05-04T00:15:00Z {c}" for c in (None, "p2")}
 
 
 def test_bad_status_fails_the_run(spark):

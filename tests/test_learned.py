@@ -53,3 +53,13 @@ def test_equal_texts_get_equal_labels_and_scores(spark, sf0001):
     for r in got.values():
         assert r.label in L.SERVICE_LABELS
         assert abs(r.mixed + r.negative + r.neutral + r.positive - 1.0) <= 0.03
+
+
+def test_scored_posts_agree_with_the_service_more_often_than_its_usual_label(spark, sf001):
+    scored = {r.tweet_id: r for r in jobs.score_text(spark, sf001).collect()}
+    con = duck_connection(sf001)
+    assert len(scored) == con.sql("SELECT count(DISTINCT tweet_id) FROM staged_posts").fetchall()[0][0]
+    tested = [(t, label) for t, label, is_test in con.sql(EXAMPLES_SQL).fetchall() if is_test]
+    labels = [label for _, label in tested]
+    right = sum(scored[t].label == label for t, label in tested)
+    assert right / len(tested) >= max(labels.count(label) for label in set(labels)) / len(tested) + 0.05

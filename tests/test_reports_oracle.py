@@ -6,14 +6,22 @@ from murmur.operators import quality as Q
 from murmur.operators import reports as RP
 from murmur.operators import scoring as SC
 from murmur.plans import jobs
+from murmur.sources import tables as T
 from tests.oracle import check_against_sql
 
+
+def lexicon_plugged_in(spark, data_dir):
+    """Texts scored through the interface for any scorer, with the lexicon scorer."""
+    posts = T.staged_posts(spark, data_dir).select("tweet_id", "text")
+    return SC.score_text(posts, SC.LexiconScorer(T.lexicon_terms(spark, data_dir))).select(
+        "tweet_id", "mixed", "negative", "neutral", "positive", "label")
+
 CASES = [
     (jobs.lexicon_scores, SC.LEXICON_SCORES_SQL, False),
     (jobs.constant_scores, SC.CONSTANT_SCORES_SQL, False),
     (jobs.argmax_label, SC.ARGMAX_LABEL_SQL, False),
     (jobs.scorer_agreement, SC.SCORER_AGREEMENT_SQL, False),
-    (jobs.score_text, SC.LEXICON_SCORES_SQL.replace(", a AS pos_hits, b AS neg_hits", ""), False),
+    (lexicon_plugged_in, SC.LEXICON_SCORES_SQL.replace(", a AS pos_hits, b AS neg_hits", ""), False),
     (jobs.range_label_share, RP.RANGE_LABEL_SHARE_SQL, False),
     (jobs.range_avg_scores, RP.RANGE_AVG_SCORES_SQL, False),
     (jobs.range_total, RP.RANGE_TOTAL_SQL, False),
