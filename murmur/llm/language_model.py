@@ -147,9 +147,9 @@ def scored(docs: DataFrame, prior: float = 1_000.0) -> DataFrame:
 
     `docs` has columns block (see `block_of_rows`), text, learn (true or false), and others that the
     result keeps. The result adds n_tokens, n_known (tokens that occur in training texts), train_tokens
-    (all of those), base_score (without contexts) and score.
+    (all of those), base_score (without contexts) and score; columns of `docs` with these names are replaced.
     """
-    docs = text_batches(docs).withColumn("text", F.col("text").cast("binary"))
+    docs = text_batches(docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")).withColumn("text", F.col("text").cast("binary"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = _block_counts(docs.select("block", "text", "learn"), 2 * partitions)
     totals = written(counts.groupBy("bucket").applyInArrow(_totals, f"block bigint, {_COUNTS}, n bigint, v bigint"))

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from murmur.llm.work import put_back, set_aside
 from murmur.session import written
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -76,38 +77,40 @@ def mixed(docs: DataFrame, sizes: DataFrame, weights: Sequence[float] = (3, 1, 2
     """`docs` with columns source_size, target and taken, the words that the mix takes of each row.
 
     `docs` has columns doc_id, source and size (its words); `sizes` has the same rows, and may leave
-    out other columns.
+    out other columns. Columns of `docs` with the names of new ones are replaced.
     """
+    docs = docs.drop("source_size", "target", "taken")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weights, share, limit).withColumn(
-        "shards", F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1)))
+        "_shards", F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1)))
     seats = F.round(F.sum("target").over(Window.partitionBy("all")) / block_words).cast("long")
     blocks = written(apportion(targets.withColumn("all", F.lit(0)).withColumn("seats", seats),
                                ["all"], "source", "target", "seats").drop("all", "seats"))
-    blocks = blocks.select(F.col("source").alias("_of"), "source_size", "target", "shards", F.col("quota").alias("seats"))
-    of_shard = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("shards")).alias("shard")
+    blocks = blocks.select(F.col("source").alias("_of"), "source_size", "target", "_shards", F.col("quota").alias("seats"))
+    of_shard = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("_shards")).alias("shard")
     joined = F.col("source").eqNullSafe(F.col("_of"))
     shards = (sizes.join(blocks, joined).groupBy("source", of_shard, "seats").agg(F.sum("size").alias("shard_size")))
     quotas = written(apportion(shards, ["source"], "shard", "shard_size", "seats").select(
-        F.col("source").alias("_from"), F.col("shard").alias("_shard"), "shard_size",
-        F.least(F.col("quota") * block_words, F.floor(F.col("shard_size") * limit)).alias("words")))
-    order = (Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
+        F.col("source").alias("_from"), F.col("shard").alias("_shard"), F.col("shard_size").alias("_shard_size"),
+        F.least(F.col("quota") * block_words, F.floor(F.col("shard_size") * limit)).alias("_words")))
+    order = (Window.partitionBy("source", "_place").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
              .rowsBetween(Window.unboundedPreceding, -1))
     start = F.coalesce(F.sum("size").over(order), F.lit(0))
-    placed = docs.join(blocks.drop("seats"), joined).withColumn("shard", of_shard).withColumn("_start", start)
-    whole = F.floor(F.col("words") / F.nullif(F.col("shard_size"), F.lit(0)))
-    rest = F.col("words") - whole * F.col("shard_size") - F.col("_start")
+    placed = docs.join(blocks.drop("seats"), joined).withColumn("_place", of_shard).withColumn("_start", start)
+    whole = F.floor(F.col("_words") / F.nullif(F.col("_shard_size"), F.lit(0)))
+    rest = F.col("_words") - whole * F.col("_shard_size") - F.col("_start")
     taken = whole * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest))
-    return (placed.join(quotas, F.col("source").eqNullSafe(F.col("_from")) & (F.col("shard") == F.col("_shard")))
+    return (placed.join(quotas, F.col("source").eqNullSafe(F.col("_from")) & (F.col("_place") == F.col("_shard")))
             .select(*docs.columns, "source_size", "target", F.coalesce(taken, F.lit(0)).cast("long").alias("taken")))
 
 
 def mixed_texts(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: each row of `docs` as often as it is taken, the last time perhaps cut after a word.
 
-    Adds columns words (in this copy) and copy (counted from 0).
+    Adds columns words (in this copy) and copy (counted from 0); those of `docs` with these names are replaced.
     """
-    sized = docs.withColumn("size", word_count(F.col("text")))
+    needed = ("doc_id", "source", "text")
+    sized = set_aside(docs, *needed).withColumn("size", word_count(F.col("text")))
     sizes = written(sized.select("doc_id", "source", "size"))
     copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
     each = (mixed(sized, sizes, **settings).where("taken > 0")
@@ -116,7 +119,7 @@ def mixed_texts(docs: DataFrame, **settings) -> DataFrame:
     pieces = F.regexp_extract_all(F.col("text"), F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     cut = F.array_join(F.slice(pieces, F.lit(1), F.col("words").cast("int")), "")
     text = F.when(F.col("words") == F.col("size"), F.col("text")).otherwise(cut)
-    return each.withColumn("text", text).select(*docs.columns, "words", "copy")
+    return each.withColumn("text", text).select(*put_back(docs.drop("words", "copy").columns, *needed), "words", "copy")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,11 @@ def _key(host: Column, path: Column) -> Column:
 
 
 def judged_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> DataFrame:
-    """`pages` with columns host, path, rule and verdict. `rules` has columns host, path and verdict."""
+    """`pages` with columns host, path, rule and verdict. `rules` has columns host, path and verdict.
+
+    Columns of `pages` with the names of the new ones are replaced.
+    """
+    pages = pages.drop("host", "path", "rule", "verdict")
     rules = written(rules.select(_small(F.col("host")).alias("host"), "path", "verdict").dropna().distinct())
     shapes = rules.select(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("n")).distinct().collect()
     keys = rules.select("verdict", _key(F.col("host"), F.col("path")).alias("key")).select("verdict", "key.a", "key.b")

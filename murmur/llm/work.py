@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,17 @@ def text_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+def set_aside(df: DataFrame, *needed: str) -> DataFrame:
+    """`df` with the columns that a step needs, and all others in one, `_others`, where no new column can clash with them."""
+    others = [F.col(f"`{c}`") for c in df.columns if c not in needed]
+    return df.select(*needed, F.struct(F.lit(None).cast("int").alias("_none"), *others).alias("_others"))
+
+
+def put_back(columns: list[str], *needed: str) -> list[Column]:
+    """The `columns` of a table that went through `set_aside`, in their order."""
+    return [F.col(c) if c in needed else F.col("_others").getField(c).alias(c) for c in columns]
+
+
 def bit_array(positions: DataFrame, bits: int) -> np.ndarray:
     """Bits set at the longs of the only column of `positions`, as `bits` / 8 bytes.
 

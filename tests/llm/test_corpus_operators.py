@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from murmur.llm import (chat, decontamination, exact_dedup, language_model, mixing, near_duplicates, personal_data, quality,
                         token_counts, url_filters)
 from murmur.llm.graph import components
@@ -151,3 +152,23 @@ def test_quality_rejects_noise_and_keeps_clean_rows(spark):
     kept = {r.doc_id for r in quality.judged(docs, docs.where("doc_id < 60").select("doc_id")).where("kept").collect()}
     assert kept == {*range(80), 200, 201}
     assert quality.judged(docs, docs.limit(0).select("doc_id")).where("kept").count() == docs.count()
+
+
+CLASHING = ("size", "kept", "overlaps", "words", "shard", "target", "taken", "row", "content", "part", "highest", "set", "n", "id", "copy")
+
+
+@pytest.mark.parametrize("rows", [0, 40])
+def test_steps_keep_other_columns_whatever_their_names_and_take_empty_tables(spark, scratch_dir, rows):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choices(["the", "house", "stands", "near", "a", "river", "and", "trees"], k=60)) for _ in range(rows)]
+    docs = [(i, t, "en", f"s{i % 2}", len(t), *(f"{c}{i}" for c in CLASHING)) for i, t in enumerate(texts)]
+    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint, " + ", ".join(f"`{c}` string" for c in CLASHING)
+    docs = written(spark.createDataFrame(docs, schema))
+    spark.createDataFrame([(i, 1, 0) for i in range(rows)], "doc_id bigint, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    for name, step in corpus_pipeline.STAGES[:-1]:
+        out = step(spark, docs, scratch_dir)
+        assert out.columns == docs.columns, name
+        assert sorted(out.collect()) == sorted(docs.collect()), name
+    mix = corpus_pipeline.STAGES[-1][1](spark, docs, scratch_dir).collect()
+    assert all(r["size"] == f"size{r.doc_id}" and r.target == f"target{r.doc_id}" for r in mix) and bool(mix) == bool(rows)
