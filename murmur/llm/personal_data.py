@@ -4,9 +4,11 @@ Patterns find email and ip addresses, payment cards and phone numbers that are w
 random field then labels what may be another mention of the same thing in the same document: numbers
 of seven or more digits, and words equal to the name part of an address. Each mention is a node.
 Neighbours in the text form a chain; mentions that repeat (the same last eight digits, or the same
-name part) are joined by skip edges, each to the next one like it, so a repeated mention costs no
-more than another. Loopy message passing spreads the labels that the patterns are sure of, and a
-mention gets a label when it is more likely than not. Spans of the patterns always stay.
+name part) are joined by skip edges. Each repeat of a mention that the patterns are sure of has an
+edge to that one itself, so its label reaches the last repeat as well as the first; other repeats are
+joined to the next one like them. Either way a repeated mention costs no more than another. Loopy
+message passing spreads the labels that the patterns are sure of, and a mention gets a label when it
+is more likely than not. Spans of the patterns always stay.
 
 How likely a number of some form carries each label is learned from the patterns on a bounded sample
 of documents; the coupling of the edges is a parameter. Only documents that hold both a span of the
@@ -136,19 +138,28 @@ def field_labels(mentions: list[Mention], rates: dict[str, list[float]], couplin
     n, k = len(mentions), len(KINDS) + 1
     usual = np.array([0.02] * len(KINDS) + [0.92])
     node = np.empty((n, k))
+    sure: dict[str, int] = {}
+    for i, mention in enumerate(mentions):
+        if mention.kind >= 0:
+            sure.setdefault(mention.key, i)
     last: dict[str, int] = {}
     edges = []
     for i, mention in enumerate(mentions):
         node[i] = rates.get(mention.form, usual)
-        if mention.kind >= 0:
-            node[i] = 1e-9
-            node[i, mention.kind] = 1.0
         if i:
             edges.append((i - 1, i, chain))
-        if mention.key in last:
-            edges.append((last[mention.key], i, coupling))
-        last[mention.key] = i
+        if mention.kind >= 0:
+            sure[mention.key] = i  # repeats go with the last sure mention before them, or else with the first
+        elif mention.key in sure:
+            edges.append((sure[mention.key], i, coupling))
+        else:
+            if mention.key in last:
+                edges.append((last[mention.key], i, coupling))
+            last[mention.key] = i
     node = np.log(np.clip(node, 1e-9, None))
+    kinds = np.array([m.kind for m in mentions])
+    node[kinds >= 0] = -np.inf  # what is sure stays so, however many repeats there are
+    node[kinds >= 0, kinds[kinds >= 0]] = 0.0
     one, other = (np.array([e[side] for e in edges], dtype=np.int64) for side in (0, 1))
     source, target = np.concatenate([one, other]), np.concatenate([other, one])
     back = np.roll(np.arange(len(source)), len(edges))

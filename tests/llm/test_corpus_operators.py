@@ -133,6 +133,15 @@ def test_personal_data_spreads_to_repeated_mentions_only():
     assert personal_data.all_spans("1" * 200_000 + "@" + "a" * 200_000, {})[0] == []
 
 
+@pytest.mark.parametrize("repeats", [1, 2, 5, 20])
+def test_personal_data_spreads_to_every_repeat(repeats):
+    """The numbers here are made up."""
+    bare = ["then 988 555 2485 again"] * repeats
+    for text in (" ".join(["call +1 (988) 555-2485", *bare]), " ".join([*bare, "call +1 (988) 555-2485"])):
+        spans = personal_data.all_spans(text, {})[1]
+        assert len(spans) == repeats + 1 and {s.kind for s in spans} == {personal_data.KINDS.index("phone")}
+
+
 def test_benchmark_passages_are_found_with_words_replaced(spark):
     rng = random.Random(5)
     item = [f"q{rng.randrange(10**6)}" for _ in range(40)]
