@@ -3,15 +3,16 @@
 Patterns find email and ip addresses, payment cards and phone numbers that are written in full. The
 random field then labels what may be another mention of the same thing in the same document: numbers
 of seven or more digits, and words equal to the name part of an address. Each mention is a node.
-Neighbours in the text form a chain; mentions that repeat (the same last eight digits, or the same
-name part) are joined by skip edges. Each repeat of a mention that the patterns are sure of has an
+Neighbours in the text form a chain; mentions that repeat (the same last eight digits, a local number
+of seven that ends a full one, or the same name part) are joined by skip edges. Each repeat of a mention that the patterns are sure of has an
 edge to that one itself, so its label reaches the last repeat as well as the first; other repeats are
 joined to the next one like them. Either way a repeated mention costs no more than another. Loopy
 message passing spreads the labels that the patterns are sure of, and a mention gets a label when it
 is more likely than not. Spans of the patterns always stay.
 
 How likely a number of some form carries each label is learned from the patterns on a bounded sample
-of documents; the coupling of the edges is a parameter. Only documents that hold both a span of the
+of documents, and so is how usual a word is that could also be a name: "info" mostly is no address.
+The coupling of the edges is a parameter. Only documents that hold both a span of the
 patterns and another mention need the field, as without one no label can spread. Offsets are code
 points, ends exclusive. Null and empty texts hold nothing.
 """
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,10 +31,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.llm.work import text_batches
+from murmur.session import written
 
 KINDS = ("email", "ip", "card", "phone")
 MIN_DIGITS = 7
 SAME_DIGITS = 8
+#: Of the documents without an address, the share with its name from which on that is rather a usual word.
+USUAL_SHARE = 0.002
+MAX_NAME = 64
 FOUND = "n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string"
 
 _ADDRESS_RUN = re.compile(r"[A-Za-z0-9._%+@-]+")
@@ -102,6 +108,22 @@ def number_form(number: str) -> str:
     return f"{min(20, len(_NOT_DIGITS.sub('', number)))}{''.join(sorted(set(number) & set(' ().+-')))}"
 
 
+def _words(text: str) -> Iterator[tuple[int, str]]:
+    """Where each word that could be the name of an address starts, and the word in small letters."""
+    def goes_on(at: int) -> bool:  # letters of scripts without case, such as Chinese, stand beside words
+        return 0 <= at < len(text) and text[at].lower() != text[at].upper()
+
+    for run in _ADDRESS_RUN.finditer(text):
+        word = run[0].rstrip(".")
+        if 0 < len(word) <= MAX_NAME and not goes_on(run.start() - 1) and not goes_on(run.end()):
+            yield run.start(), word.lower()
+
+
+def name_form(name: str) -> str:
+    """Long names with marks or digits are alike; any other may be a usual word and stands for itself."""
+    return "name" if len(name) >= 6 and not name.isalpha() else f"@{name}"
+
+
 class Mention(NamedTuple):
     start: int
     end: int
@@ -121,14 +143,16 @@ def _mentions(text: str, spans: list[Span], numbers: list[tuple[int, int]]) -> l
         before = int(np.searchsorted(starts, end)) - 1
         return before < 0 or reach[before] <= start
 
-    others = [Mention(a, b, _NOT_DIGITS.sub("", text[a:b])[-SAME_DIGITS:], number_form(text[a:b]), -1)
-              for a, b in numbers if free(a, b)]
-    names = {m.key for m in sure if m.kind == 0 and len(m.key) >= 6 and not m.key.isalpha()}
+    full = {m.key[-MIN_DIGITS:]: m.key for m in sure if KINDS[m.kind] in ("card", "phone")}
+    others = []
+    for a, b in numbers:
+        if free(a, b):
+            key = _NOT_DIGITS.sub("", text[a:b])[-SAME_DIGITS:]
+            others.append(Mention(a, b, full.get(key, key), number_form(text[a:b]), -1))
+    names = {m.key for m in sure if m.kind == 0}
     if names:
-        for run in _ADDRESS_RUN.finditer(text):
-            word = run[0].rstrip(".")
-            if word.lower() in names and free(run.start(), run.start() + len(word)):
-                others.append(Mention(run.start(), run.start() + len(word), word.lower(), "name", -1))
+        others.extend(Mention(start, start + len(word), word, name_form(word), -1) for start, word in _words(text)
+                      if word in names and free(start, start + len(word)))
     return sorted(sure + others) if others else []
 
 
@@ -191,23 +215,36 @@ def all_spans(text: str, rates: dict[str, list[float]]) -> tuple[list[Span], lis
 
 
 def learn_rates(texts: DataFrame) -> dict[str, list[float]]:
-    """By form of a number: how often the patterns give it each label, and none. `texts` has one column.
+    """By form of a number or name: how likely each label is, and none. `texts` has one column.
 
-    The rates stay between bounds: a form that the patterns never accept can still be a repeated mention.
+    For numbers this is how often the patterns give the label. The rates stay between bounds: a form that
+    the patterns never accept can still be a repeated mention. A name is the less likely an address, the
+    more documents hold it as a word without having that address.
     """
     def forms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            seen: Counter[tuple[str, int]] = Counter()
             for text in batch.iloc[:, 0].dropna():
                 spans, numbers = _numbers(text)
                 kinds = {(s.start, s.end): s.kind for s in spans}
-                rows.extend((number_form(text[a:b]), kinds.get((a, b), len(KINDS))) for a, b in numbers)
-            yield pd.DataFrame(rows, columns=["form", "kind"])
+                seen.update((number_form(text[a:b]), kinds.get((a, b), len(KINDS))) for a, b in numbers)
+                names = {text[s.start:s.end].partition("@")[0].lower() for s in _emails(text)}
+                forms = {name_form(word) for _, word in _words(text) if word not in names and "@" not in word}
+                seen.update((form, -1) for form in forms - {"name"})
+                seen["", -1] += 1
+            yield pd.DataFrame([(*key, n) for key, n in seen.items()], columns=["form", "kind", "n"])
 
+    usual = np.array([0.02] * len(KINDS) + [0.92])
+    found = written(texts.mapInPandas(forms, "form string, kind int, n bigint").groupBy("form", "kind").agg(F.sum("n").alias("n")))
+    n_texts = found.where("form = ''").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     counts: dict[str, np.ndarray] = {}
-    for form, kind, n in texts.mapInPandas(forms, "form string, kind int").groupBy("form", "kind").count().collect():
-        counts.setdefault(form, np.array([0.02] * len(KINDS) + [0.92]))[kind] += n
-    return {form: list(np.clip(n / n.sum(), 0.02, [0.1] * len(KINDS) + [0.92])) for form, n in counts.items()}
+    rates = {}
+    for form, kind, n in found.where((F.col("kind") >= 0) | (F.col("n") > n_texts * USUAL_SHARE / 2)).collect():
+        if kind >= 0:
+            counts.setdefault(form, usual.copy())[kind] += n
+        else:
+            rates[form] = [*usual[:-1] * USUAL_SHARE / (USUAL_SHARE + n / n_texts), usual[-1]]
+    return rates | {form: list(np.clip(n / n.sum(), 0.02, [0.1] * len(KINDS) + [0.92])) for form, n in counts.items()}
 
 
 def _joined(spans: list[Span]) -> str:

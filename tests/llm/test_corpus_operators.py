@@ -142,6 +142,22 @@ def test_personal_data_spreads_to_every_repeat(repeats):
         assert len(spans) == repeats + 1 and {s.kind for s in spans} == {personal_data.KINDS.index("phone")}
 
 
+def test_personal_data_finds_local_numbers_and_plain_names(spark):
+    """All numbers and addresses here are made up."""
+    texts = ["call +1 (988) 555-2485 or just 555-2485, not 555-2486", "+44 20 7946 0958, here 020 7946 0958",
+             "johnsmith@mail.example.com: ask JohnSmith, or bo; bo@mail.example.com", "for more info: info@mail.example.com",
+             *["more info in the hall"] * 20]
+    docs = written(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    found = {}
+    for r in personal_data.personal_data(docs).where("doc_id < 5").collect():
+        spans = [span.split(":") for span in r.found.spans.split(",") if span]
+        found[r.doc_id] = [(kind, r.text[int(a):int(b)]) for kind, a, b in spans]
+    assert found == {
+        0: [("phone", "+1 (988) 555-2485"), ("phone", "555-2485")], 1: [("phone", "+44 20 7946 0958"), ("phone", "020 7946 0958")],
+        2: [("email", "johnsmith@mail.example.com"), ("email", "JohnSmith"), ("email", "bo"), ("email", "bo@mail.example.com")],
+        3: [("email", "info@mail.example.com")], 4: []}
+
+
 def test_benchmark_passages_are_found_with_words_replaced(spark):
     rng = random.Random(5)
     item = [f"q{rng.randrange(10**6)}" for _ in range(40)]
