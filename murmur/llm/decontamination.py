@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from murmur.llm.words import mix, slices, word_hashes
 from murmur.llm.work import text_batches
 
-#: Words at 0 may differ.
-SEEDS = ("1101100111", "1110010111", "1101011011", "11111011")
+#: Words at 0 may differ. Whichever 3 of 13 neighbouring words were replaced, one of these masks still fits.
+SEEDS = ("1101100111", "1110010111", "1101011011", "11111011", "1110111", "1110001011", "110100111", "1010110101")
 _OVERLAPS = "array<struct<item: bigint, first_word: int, n_words: int, n_equal: int>>"
 _FILTER_BITS = 20
 

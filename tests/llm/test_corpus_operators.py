@@ -1,6 +1,7 @@
 """Corpus operators against plain versions of the same rule, on small rows made up for the tests."""
 
 import hashlib
+import itertools
 import random
 import re
 
@@ -169,6 +170,15 @@ def test_benchmark_passages_are_found_with_words_replaced(spark):
     assert found == {0: [7], 1: [7], 2: [], 3: [], 4: []}
 
 
+def test_any_three_of_thirteen_words_may_be_replaced(spark):
+    item = [f"q{i}" for i in range(13)]
+    texts = [" ".join(["before", *(f"r{i}" if i in replaced else w for i, w in enumerate(item)), "after"])
+             for replaced in itertools.combinations(range(13), 3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = decontamination.with_overlaps(docs, spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string")).collect()
+    assert len(found) == 286 and [r.doc_id for r in found if [o["n_equal"] for o in r.overlaps] != [10]] == []
+
+
 def test_quality_rejects_noise_and_keeps_clean_rows(spark):
     rng = random.Random(1)
     clean = [(i, " ".join(rng.choices(["the", "house", "stands", "near", "a", "river", "and", "trees"], k=80)), "en") for i in range(80)]
