@@ -1,16 +1,18 @@
 """Language-model scores of whole texts by a weighted backoff automaton over words.
 
-A state of the automaton is the word before (or the end of a text), its arcs are the words that
-followed it in the training texts, and its failure arc leads to the state without a context:
+A state of the automaton is a run of up to ORDER - 1 words that occurs in the training texts; the end
+of a text stands before the first word of the next. Its arcs are the words that followed it there, and
+its failure arc leads to the state without its first word, h', down to the one without a context:
 
-    p(w | v) = (c(v w) + prior * p(w)) / (c(v) + prior),     p(w) = (c(w) + 1) / (N + V + 1)
+    p(w | h) = (c(h w) + prior * p(w | h')) / (c(h) + prior),     p(w) = (c(w) + 1) / (N + V + 1)
 
-so the weight of the failure arc is prior / (c(v) + prior). A text is read once from left to right,
-word by word and then its end; the state follows from the last word, so all steps of a block of
-texts are looked up together.
+so the weight of the failure arc is prior / (c(h) + prior). A text is read once from left to right,
+word by word and then its end, always from the longest state that the words before allow. Where that
+state has no arc for a word, the failure arcs are followed until one has. As a state follows from the
+last words alone, all steps of a block of texts are taken together, from short states to long ones.
 
 The automaton of a large corpus fits no task. Texts are therefore handled in blocks. Each block sends
-the words and word pairs it holds, with its own training counts, to buckets by hash. There they are
+the words and longer n-grams it holds, with its own training counts, to buckets by hash. There they are
 added up, and a block gets back the counts that differ from its own: just the part of the automaton
 that its texts can reach. Blocks follow the places of rows in files, so they are the same whenever a
 task is run again.
@@ -33,15 +35,20 @@ from murmur.llm.words import mix, slices, word_hashes
 from murmur.llm.work import from_planes, planes, text_batches
 from murmur.session import written
 
+#: Words in the longest n-grams.
+ORDER = 3
 BLOCK_ROWS = 1_000
 _END = np.uint64(0x5851F42D4C957F2D)
-_COUNTS = "words binary, word_counts binary, pairs binary, pair_counts binary"
-_FIELDS = ("words", "word_counts", "pairs", "pair_counts")
+_COUNTS = "words binary, word_counts binary, grams binary, gram_counts binary"
+_FIELDS = ("words", "word_counts", "grams", "gram_counts")
 _SCORES = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words of all texts, each text followed by its end; the pair that each closes; and where each text stops."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """Words of all texts, each text followed by its end; the longer n-grams; and where each text stops.
+
+    For each n from 2 to ORDER there are the places of the words that close an n-gram, and the n-grams.
+    """
     tokens, stops, base = [], [np.zeros(1, dtype=np.int64)], 0
     for _, data, offsets in slices(texts):
         words, first = word_hashes(data, offsets)
@@ -49,10 +56,16 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         stops.append(base + first[1:] + np.arange(1, len(first)))
         base += len(tokens[-1])
     token = np.concatenate([np.zeros(0, dtype=np.uint64), *tokens])
-    before = np.concatenate([[_END], token[:-1]])
-    # 48 bits tell pairs apart well enough for smoothed counts, and zeros take no room when sent
-    pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + token) & ~np.uint64(0xFFFF)
-    return token, pair, np.concatenate(stops)
+    stop = np.concatenate(stops)
+    place = np.arange(len(token)) - np.repeat(stop[:-1], np.diff(stop))
+    grams, last = [], token
+    for n in range(2, ORDER + 1):
+        before = np.concatenate([[_END], last[:-1]])
+        # 48 bits tell n-grams apart well enough for smoothed counts, and zeros take no room when sent
+        last = mix(before * np.uint64(0x9E3779B97F4A7C15) + token) & ~np.uint64(0xFFFF)
+        at = np.flatnonzero(place >= n - 2)  # the context reaches back to the end before the text, not beyond
+        grams.append((at, last[at]))
+    return token, grams, stop
 
 
 def _own_counts(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,8 +74,13 @@ def _own_counts(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.n
     return distinct, which, np.bincount(which, weights=learned, minlength=len(distinct)).astype(np.int64)
 
 
+def _joined(grams: list[tuple[np.ndarray, np.ndarray]], learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of all lengths in one array, and whether each stands in a training text."""
+    return np.concatenate([gram for _, gram in grams]), np.concatenate([learned[at] for at, _ in grams])
+
+
 def _block_counts(docs: DataFrame, buckets: int) -> DataFrame:
-    """The words and pairs of each block with its own counts, dealt to buckets."""
+    """The words and longer n-grams of each block with its own counts, dealt to buckets."""
     edges = np.array([-(-(b << 64) // buckets) for b in range(1, buckets)], dtype=np.uint64)
 
     def cut(keys: np.ndarray) -> list[tuple[int, int]]:
@@ -73,12 +91,12 @@ def _block_counts(docs: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             for block in pc.unique(batch["block"]):
                 rows = batch.filter(pc.equal(batch["block"], block))
-                token, pair, stops = _tokens(rows["text"])
+                token, grams, stops = _tokens(rows["text"])
                 learned = np.repeat(rows["learn"].to_numpy(zero_copy_only=False), np.diff(stops))
                 words, _, n_words = _own_counts(token, learned)
-                pairs, _, n_pairs = _own_counts(pair, learned)
-                out = [(bucket, block.as_py(), planes(words[a:b]), planes(n_words[a:b]), planes(pairs[c:d]), planes(n_pairs[c:d]))
-                       for bucket, ((a, b), (c, d)) in enumerate(zip(cut(words), cut(pairs))) if a < b or c < d]
+                longer, _, n_longer = _own_counts(*_joined(grams, learned))
+                out = [(bucket, block.as_py(), planes(words[a:b]), planes(n_words[a:b]), planes(longer[c:d]), planes(n_longer[c:d]))
+                       for bucket, ((a, b), (c, d)) in enumerate(zip(cut(words), cut(longer))) if a < b or c < d]
                 types = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=["bucket", "block", *_FIELDS])
 
@@ -118,15 +136,21 @@ def _with_totals(keys: np.ndarray, own: np.ndarray, table: pa.Table, names: tupl
 def _scores(docs: pa.Table, totals: pa.Table, n: int, v: int, prior: float) -> pa.Table:
     texts = docs["text"].combine_chunks()
     texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
-    token, pair, stops = _tokens(texts)
+    token, grams, stops = _tokens(texts)
     learned = np.repeat(docs["learn"].to_numpy(), np.diff(stops))
     words, which, count = _own_counts(token, learned)
     count = _with_totals(words, count, totals, _FIELDS[:2])[which]
-    pairs, which, both = _own_counts(pair, learned)
-    both = _with_totals(pairs, both, totals, _FIELDS[2:])[which]
+    longer, which, seen = _own_counts(*_joined(grams, learned))
+    seen = _with_totals(longer, seen, totals, _FIELDS[2:])[which]
     base = (count + 1) / (n + v + 1)
-    context = np.concatenate([count[stops[1:2] - 1], count[:-1]])  # how often the state's word was seen
-    steps = np.log10((both + prior * base) / (context + prior))
+    context = np.concatenate([count[stops[1:2] - 1], count[:-1]])  # how often the words before were seen
+    chance = base.copy()
+    for at, gram in grams:
+        own, seen = seen[:len(gram)], seen[len(gram):]
+        chance[at] = (own + prior * chance[at]) / (context[at] + prior)
+        context = np.zeros(len(token), dtype=np.int64)
+        context[at[at + 1 < len(token)] + 1] = own[at + 1 < len(token)]
+    steps = np.log10(chance)
 
     def added(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, stops[:-1])

@@ -2,12 +2,15 @@
 
 import hashlib
 import itertools
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from murmur.llm import (chat, decontamination, exact_dedup, language_model, mixing, near_duplicates, personal_data, quality,
@@ -92,6 +95,44 @@ def test_language_model_keeps_rows_and_prefers_known_text(spark):
     assert rows[40].train_tokens == 40 * 55 and rows[40].score > rows[40].base_score
 
 
+def test_language_model_matches_an_automaton_walked_word_by_word(docs):
+    """A state is the longest known run of words before; failure arcs lead to shorter ones."""
+    prior, learned = 2.0, F.coalesce(F.col("doc_id") % 3 > 0, F.lit(False))
+    rows = docs.select("doc_id", "text", "text", learned.alias("learn")).toDF("doc_id", "copy", "text", "learn")
+    rows = written(rows).withColumn("block", language_model.block_of_rows())
+    found = language_model.scored(rows, prior).collect()
+    texts = [(re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), r["copy"] or "")), r.learn) for r in rows.collect()]
+    arcs, visits = Counter(), Counter()
+    for words, learn in texts:
+        line = ["", *words, ""]
+        for i in range(1, len(line)) if learn else ():
+            for k in range(min(i, language_model.ORDER - 1) + 1):
+                arcs[(*line[i - k:i], line[i])] += 1
+                visits[tuple(line[i - k:i])] += 1
+    known = sum(len(arc) == 1 for arc in arcs)
+
+    def score(words):
+        state, total = ("",), 0.0
+        for word in [*words, ""]:
+            while state not in visits:
+                state = state[1:]
+            at, weight = state, 1.0
+            while at and (*at, word) not in arcs:  # failure arcs
+                weight *= prior / (visits[at] + prior)
+                at = at[1:]
+            total += math.log10(weight * arc(at, word))
+            state = (*state, word)[1 - language_model.ORDER:]
+        return total
+
+    def arc(at, word):
+        if not at:
+            return (arcs[(word,)] + 1) / (visits[()] + known + 1)
+        return (arcs[(*at, word)] + prior * arc(at[1:], word)) / (visits[at] + prior)
+
+    expected = sorted(round(score(words), 4) for words, _ in texts)
+    assert language_model.ORDER >= 3 and sorted(r.score for r in found) == pytest.approx(expected, abs=1e-3)
+
+
 def test_url_rules_longest_wins(spark):
     urls = {None: (None, "allow"), "no scheme": (None, "allow"), "http://A.com": (None, "allow"), "http://a.com/x": ("com/", "allow"),
             "http://m.example.com/en/1?q": ("example.com/en/", "block"), "http://www.example.com/en/": ("www.example.com/en/", "allow"),
