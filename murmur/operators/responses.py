@@ -70,6 +70,13 @@ def kept_attempts(responses: DataFrame) -> DataFrame:
     return ok.join(winners, "request_id", "left_semi")
 
 
+def first_attempts(responses: DataFrame) -> DataFrame:
+    """The earliest attempt (``fetched_at``, then ``request_id``) of each page, failed or not."""
+    first = pick_per_group(responses.select("request_id", *PAGE_KEYS, "fetched_at"), PAGE_KEYS,
+                           [F.col("fetched_at"), F.col("request_id")])
+    return responses.join(first.select("request_id"), "request_id", "left_semi")
+
+
 def response_quarantine(responses: DataFrame) -> DataFrame:
     """Attempts ingest must not use: ``failed`` (status not 200) or ``superseded`` (a later
     status-200 attempt of the same topic, slice and cursor exists)."""

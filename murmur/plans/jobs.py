@@ -452,6 +452,19 @@ def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
                          fresh_path(spark, "end-to-end"))
 
 
+def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mart windows that change when failed and refetched slices are processed again.
+
+    The first attempt of every page makes the first run, all later attempts make the rerun.
+    """
+    responses, lexicon = _responses(spark, data_dir), T.lexicon_terms(spark, data_dir)
+    root = fresh_path(spark, "mart-refresh")
+    first = R.first_attempts(responses)
+    PL.end_to_end(spark, first, lexicon, root)
+    later = responses.join(first.select("request_id"), "request_id", "left_anti")
+    return PL.refresh(spark, responses, later, SC.LexiconScorer(lexicon), root, f"mart_{root.rsplit('-', 1)[1]}")
+
+
 def detail_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the detail CSV, load it into a fresh typed detail table, and return the table."""
     use_utc(spark)

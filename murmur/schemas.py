@@ -186,6 +186,8 @@ SCORES = T.StructType([
 STAGING_FILE = T.StructType([f for f in STAGED_POSTS.fields if f.name != "slice_key"]
                             + [T.StructField("topic", T.StringType()),
                                T.StructField("slice_key", T.StringType())])
+# Score files, partitioned in the same way.
+SCORE_FILE = T.StructType(SCORES.fields + STAGING_FILE.fields[-2:])
 
 TABLE_SCHEMAS = {
     "search_responses": SEARCH_RESPONSES,

@@ -1,8 +1,9 @@
 """Staging and score files, and the CSV exports the warehouse loads.
 
-Every read passes a declared schema. Staging is JSON partitioned by topic and
-slice, written with dynamic partition overwrite, so re-ingesting a slice
-replaces exactly that slice. The detail CSV uses RFC 4180 quoting (a quote is
+Every read passes a declared schema. Staging and scores are JSON partitioned by topic and
+slice, written with dynamic partition overwrite, so processing a slice again
+replaces exactly that slice. A slice left without rows gets one row of nulls in their place,
+which readers skip. The detail CSV uses RFC 4180 quoting (a quote is
 escaped by doubling it), keeps outer spaces, and writes NULL as ``\\N`` (a string
 that reads like it gets one more backslash), so names with commas, quotes,
 newlines and outer spaces, empty strings and NULLs all survive the round trip.
@@ -22,7 +23,7 @@ from murmur.schemas import (
     MART_COLUMNS,
     MART_TIME_FORMAT,
     SCORE_COLUMNS,
-    SCORES,
+    SCORE_FILE,
     STAGING_COLUMNS,
     STAGING_FILE,
 )
@@ -38,44 +39,75 @@ DETAIL_CSV_OPTIONS = {
 }
 
 
-def write_staging(staging: DataFrame, path: str) -> None:
-    """Write staging rows as JSON under ``topic=/slice_key=`` folders.
+SLICE = ["topic", "slice_key"]
+
 
-    Only the slices present in ``staging`` are replaced; the others stay as they are.
-    Null fields are written explicitly so every file carries all nine columns. Rows are
+def _write_slices(rows: DataFrame, path: str, slices: DataFrame | None) -> None:
+    """Replace the slices that have rows, and those of ``slices`` that have none any more.
+
+    Null fields are written explicitly so every file carries all columns. Rows are
     gathered by slice first, so files follow slices; very large slices are split.
     """
-    (staging.select(*STAGING_COLUMNS, "topic", "slice_key").hint("rebalance", F.col("topic"), F.col("slice_key"))
+    if slices is not None:
+        emptied = slices.select(*SLICE).distinct().join(rows.select(*SLICE), SLICE, "left_anti")
+        rows = rows.unionByName(emptied, allowMissingColumns=True)
+    (rows.hint("rebalance", *(F.col(c) for c in SLICE))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("ignoreNullFields", "false")
-     .partitionBy("topic", "slice_key").json(path))
+     .option("ignoreNullFields", "false").partitionBy(*SLICE).json(path))
+
+
+def _read_slices(spark: SparkSession, path: str, schema: T.StructType, slices: DataFrame | None, *known: str) -> DataFrame:
+    """The rows that have a value in one of the ``known`` columns, so all but the marks of empty slices."""
+    rows = spark.read.schema(schema).json(path)
+    if slices is not None:  # the bounds keep the folders of all other times unread
+        first, last = slices.agg(F.min("slice_key"), F.max("slice_key")).first()
+        rows = rows.where(F.col("slice_key").between(first, last)).join(slices.select(*SLICE).distinct(), SLICE, "left_semi")
+    return rows.where(F.coalesce(*known).isNotNull()).select(*schema.names)
+
+
+def write_staging(staging: DataFrame, path: str, slices: DataFrame | None = None) -> None:
+    """Write staging rows as JSON under ``topic=/slice_key=`` folders.
+
+    The slices present in ``staging`` are replaced, and those of ``slices`` (columns topic and
+    slice_key) too, even if they have no rows now; all others stay as they are.
+    """
+    _write_slices(staging.select(*STAGING_COLUMNS, *SLICE), path, slices)
+
+
+def read_staging(spark: SparkSession, path: str, slices: DataFrame | None = None) -> DataFrame:
+    """Read staging files (JSON lines or one-line arrays), all or those of some ``slices``; topic and
+    slice come from the folders."""
+    return _read_slices(spark, path, STAGING_FILE, slices, "tweet_id", "text")
 
 
-def append_new(rows: DataFrame, path: str, key: list[str], fmt: str = "parquet") -> None:
-    """Append the rows whose ``key`` columns ``path`` does not hold yet."""
+def append_new(rows: DataFrame, path: str, key: list[str], within: str) -> None:
+    """Append to a Parquet folder the rows whose ``key`` columns it does not hold yet.
+
+    Rows with equal keys have equal values in the column ``within``. The range of its values in
+    ``rows`` reaches the scan, so the rest of the history is not read.
+    """
     spark = rows.sparkSession
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
-        digest = F.sha2(F.to_json(F.struct(*key)), 256).alias("_key")
-        held = spark.read.schema(rows.schema).format(fmt).load(path).select(digest)
-        rows = rows.select("*", digest).join(held, "_key", "left_anti").drop("_key")
-    rows.write.mode("append").format(fmt).save(path)
+    if path_exists(spark, path):
+        first, last = rows.agg(F.min(within), F.max(within)).first()
+        held = spark.read.schema(rows.schema).parquet(path).where(F.col(within).between(first, last)).select(*key).distinct()
+        rows = rows.join(held, key, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
 
 
-def read_staging(spark: SparkSession, path: str) -> DataFrame:
-    """Read staging files (JSON lines or one-line arrays); topic and slice come from the folders."""
-    return spark.read.schema(STAGING_FILE).json(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
-def write_scores(scores: DataFrame, path: str, keep_text: bool = False) -> None:
-    """Append score rows as JSON; the text is dropped unless ``keep_text``, since staging holds it."""
-    cols = ["tweet_id", *SCORE_COLUMNS, "label"] + (["text"] if keep_text else [])
-    scores.select(*cols).write.mode("append").option("ignoreNullFields", "false").json(path)
+def write_scores(scores: DataFrame, path: str, slices: DataFrame | None = None, keep_text: bool = False) -> None:
+    """Write score rows as JSON under ``topic=/slice_key=`` folders, replacing slices as ``write_staging``
+    does; the text is dropped unless ``keep_text``, since staging holds it."""
+    _write_slices(scores.select("tweet_id", *SCORE_COLUMNS, "label", *(["text"] if keep_text else []), *SLICE), path, slices)
 
 
-def read_scores(spark: SparkSession, path: str) -> DataFrame:
-    """Read score files; a ``text`` field, where present, is ignored."""
-    return spark.read.schema(SCORES).json(path)
+def read_scores(spark: SparkSession, path: str, slices: DataFrame | None = None) -> DataFrame:
+    """Read score files, all or those of some ``slices``; a ``text`` field, where present, is ignored."""
+    return _read_slices(spark, path, SCORE_FILE, slices, "tweet_id", "label")
 
 
 def _replaced(field: T.StructField, pattern: str, replacement: str) -> Column:

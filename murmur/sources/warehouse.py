@@ -101,6 +101,12 @@ def upsert_mart(spark: SparkSession, fresh: DataFrame, name: str, root: str) ->
     return spark.read.parquet(report_path)
 
 
+def replace_windows(spark: SparkSession, name: str, fresh: DataFrame, windows: DataFrame, root: str) -> None:
+    """Put the rows of ``fresh`` in place of all rows of some ``windows`` of the mart table, atomically."""
+    kept = spark.table(name).join(windows.select("window_time"), "window_time", "left_anti").select(*MART_TABLE_COLUMNS)
+    replace_table(spark, name, kept.unionByName(as_table_types(fresh)), root)
+
+
 def repair_mart(spark: SparkSession, name: str, root: str) -> str:
     """Rewrite the mart table with one row per non-null window, atomically."""
     return replace_table(spark, name, mart_history_repair(spark.table(name)), root)

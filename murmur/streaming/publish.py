@@ -57,12 +57,13 @@ def publish_records(staging: DataFrame, size: int = RECORD_SIZE) -> DataFrame:
 
 def write_records(records: DataFrame, path: str, shard_id: str = "shard-0") -> None:
     """Append records to a stream folder in the layout consumers read (one Parquet file set per
-    publish). Records that the stream holds already are left out, so a slice can be published again."""
+    publish). A record's number names its slice, its chunk and a digest of its data: records that the
+    stream holds already are left out, and a chunk that changed is published under a new number."""
+    number = F.concat_ws("-", "key", F.lpad(F.col("chunk").cast("string"), 6, "0"), F.substring(F.sha2("value", 256), 1, 16))
     out = records.select(
-        F.concat_ws("-", "key", F.lpad(F.col("chunk").cast("string"), 6, "0")).alias("sequence_number"),
-        F.lit(shard_id).alias("shard_id"), F.col("key").alias("partition_key"),
+        number.alias("sequence_number"), F.lit(shard_id).alias("shard_id"), F.col("key").alias("partition_key"),
         F.current_timestamp().alias("arrival_time"), F.col("value").alias("data"))
-    append_new(out, path, ["sequence_number", "data"])
+    append_new(out, path, ["sequence_number"], within="partition_key")
 
 
 # DuckDB reference SQL over views named like the input tables.

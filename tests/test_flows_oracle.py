@@ -12,6 +12,7 @@ from tests.oracle import check_against_sql, duck_connection, assert_same_rows
 CASES = [
     (jobs.topic_mart, PL.TOPIC_MART_SQL),
     (jobs.end_to_end, PL.END_TO_END_SQL),
+    (jobs.mart_refresh, PL.MART_REFRESH_SQL),
     (jobs.detail_table_load, files.DETAIL_TABLE_LOAD_SQL),
     (jobs.mart_table_load, warehouse.MART_TABLE_LOAD_SQL),
 ]
@@ -37,7 +38,7 @@ def test_end_to_end_scores_each_staged_row_once(spark, sf0001, scratch_dir):
     from murmur.sources import tables as T
     PL.end_to_end(spark, T.search_responses(spark, sf0001), T.lexicon_terms(spark, sf0001), scratch_dir)
     staged = files.read_staging(spark, f"{scratch_dir}/staging").count()
-    scored = spark.read.json(f"{scratch_dir}/scores")
+    scored = files.read_scores(spark, f"{scratch_dir}/scores")
     assert scored.count() == staged
     assert scored.select("topic", "slice_key", "tweet_id").distinct().count() == staged
 

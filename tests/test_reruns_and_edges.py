@@ -21,7 +21,7 @@ def test_scoring_a_folder_twice_replaces_its_scores(spark, scratch_dir):
     files.write_staging(staged, f"{scratch_dir}/staging")
     for _ in range(2):
         pipeline.scoring_job(spark, f"{scratch_dir}/staging", ConstantScorer(), f"{scratch_dir}/scores")
-        assert pipeline._row_scores(spark, f"{scratch_dir}/scores").count() == 6
+        assert files.read_scores(spark, f"{scratch_dir}/scores").count() == 6
 
 
 def test_payloads_must_be_json(spark):
@@ -51,7 +51,7 @@ def test_narrow_scans_leave_texts_out_and_time_bounds_reach_the_scan(spark, sf00
 
 
 def _flow_state(spark, root):
-    return [spark.read.json(f"{root}/scores").count(), spark.read.json(f"{root}/quarantine").count(),
+    return [files.read_scores(spark, f"{root}/scores").count(), spark.read.parquet(f"{root}/quarantine").count(),
             spark.read.parquet(f"{root}/stream").count(), files.read_staging(spark, f"{root}/staging").count()]
 
 
