@@ -31,6 +31,7 @@ from murmur.sources import files
 from murmur.sources import tables as T
 from murmur.sources import warehouse as W
 from murmur.streaming import consume as C
+from murmur.streaming import live as LV
 from murmur.streaming import payload as D
 from murmur.streaming import publish as P
 
@@ -398,7 +399,7 @@ def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_path(spark, "stream-score")
     _finish(C.stream_score(spark, T.table_pattern(data_dir, "stream_records"), T.lexicon_terms(spark, data_dir),
                            f"{root}/scores", f"{root}/checkpoint", f"{root}/quarantine"))
-    return spark.read.parquet(f"{root}/scores").select(*C.SCORE_OUTPUT)
+    return C.stored(spark, f"{root}/scores", C.SCORED)
 
 
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,11 +408,11 @@ def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     queries = C.stream_fanout(spark, T.table_pattern(data_dir, "stream_records"),
                               T.lexicon_terms(spark, data_dir), root)
     _finish(queries.values())
-    outs = [spark.read.parquet(f"{root}/{name}/out") for name in queries]
+    outs = [C.stored(spark, f"{root}/{name}/out", f"scorer STRING, {C.SCORED}") for name in queries]
     out = outs[0]
     for o in outs[1:]:
         out = out.unionByName(o)
-    return out.select("scorer", *C.SCORE_OUTPUT)
+    return out
 
 
 def stream_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,7 +420,7 @@ def stream_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_path(spark, "stream-quarantine")
     _finish([C.stream_record_quarantine(spark, T.table_pattern(data_dir, "stream_records"),
                                         f"{root}/out", f"{root}/checkpoint")])
-    return spark.read.parquet(f"{root}/out").select("sequence_number", "reason", "n_entries")
+    return C.stored(spark, f"{root}/out", "sequence_number STRING, reason STRING, n_entries INT")
 
 
 def stream_dedup_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,6 +439,15 @@ def stream_arrival_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.total_volumes(spark, f"{root}/out")
 
 
+def live_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a mart up to date with the landed record stream, from its start to its end."""
+    use_utc(spark)
+    root = fresh_path(spark, "live-mart")
+    _finish(LV.live_mart(spark, T.table_pattern(data_dir, "stream_records"), T.staged_posts(spark, data_dir),
+                         T.lexicon_terms(spark, data_dir), root, f"{root}/checkpoint"))
+    return LV.read_live_mart(spark, root)
+
+
 # --- whole flows --------------------------------------------------------------------------------
 
 def topic_mart(spark: SparkSession, data_dir: str) -> DataFrame:

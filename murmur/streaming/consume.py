@@ -16,11 +16,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from murmur.functions.time import time_bucket
 from murmur.operators.scoring import HITS_SQL, LEXICON_SQL, SCORES_SQL, WEIGHTS_SQL, ConstantScorer, LexiconScorer
 from murmur.schemas import SCORE_COLUMNS, STREAM_RECORDS
+from murmur.sources.files import path_exists
 from murmur.streaming.payload import (
     DECODE_PAYLOAD_SQL,
     VALID_PAYLOAD_SQL,
@@ -29,6 +31,7 @@ from murmur.streaming.payload import (
     quarantine_reason,
 )
 
+SCORED = f"sequence_number STRING, pos INT, tweet_id STRING, {', '.join(f'{c} DOUBLE' for c in SCORE_COLUMNS)}, label STRING"
 SCORE_OUTPUT = ["sequence_number", "pos", "tweet_id", *SCORE_COLUMNS, "label"]
 
 
@@ -40,7 +43,7 @@ def read_records(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def _trigger(writer, available_now: bool, interval: str):
+def trigger(writer: DataStreamWriter, available_now: bool, interval: str = "10 seconds") -> DataStreamWriter:
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
@@ -51,17 +54,28 @@ def start_file_query(df: DataFrame, sink: str, checkpoint: str, name: str | None
     w = df.writeStream.format(fmt).option("path", sink).option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
-    return _trigger(w.outputMode("append"), available_now, interval).start()
+    return trigger(w.outputMode("append"), available_now, interval).start()
+
+
+def write_batch(rows: DataFrame, sink: str, number: int) -> None:
+    """Keep the rows of a micro-batch under ``sink/batch=<number>``, in place of those an earlier try left there."""
+    (rows.withColumn("batch", F.lit(number)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(sink))
+
+
+def stored(spark: SparkSession, sink: str, schema: str | StructType) -> DataFrame:
+    """The rows that a stream has written to ``sink`` so far: none before its first micro-batch."""
+    nothing = spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink).select(nothing.columns) if path_exists(spark, sink) else nothing
 
 
 def start_batch_query(records: DataFrame, step: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,
                       available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
     """Apply ``step`` to each micro-batch and keep its rows under ``sink/batch=<number>``."""
     def write(batch: DataFrame, number: int) -> None:
-        (step(batch).withColumn("batch", F.lit(number)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(sink))
+        write_batch(step(batch), sink, number)
 
-    return _trigger(records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write),
+    return trigger(records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write),
                     available_now, interval).start()
 
 
@@ -120,7 +134,7 @@ def stream_dedup_records(spark: SparkSession, source: str, sink: str, checkpoint
 
 
 def arrived_records(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.schema(ARRIVED).parquet(sink)
+    return stored(spark, sink, ARRIVED)
 
 
 def without_redeliveries(arrived: DataFrame, horizon_seconds: int = 3600) -> DataFrame:
@@ -166,7 +180,7 @@ def stream_arrival_volume(spark: SparkSession, source: str, sink: str, checkpoin
 
 def total_volumes(spark: SparkSession, sink: str) -> DataFrame:
     """The current volume of each window: the sum over all micro-batches."""
-    parts = spark.read.schema("window_time TIMESTAMP, records BIGINT, posts BIGINT").parquet(sink)
+    parts = stored(spark, sink, "window_time TIMESTAMP, records BIGINT, posts BIGINT")
     return parts.groupBy("window_time").agg(F.sum("records").alias("records"), F.sum("posts").alias("posts"))
 
 

@@ -23,11 +23,13 @@ def parsed_payload(data: Column | str = "data") -> Column:
     return F.when(is_array & parsed.isNotNull() & all_objects, parsed)
 
 
-def decode_payload(records: DataFrame) -> DataFrame:
-    """One row per element of every decodable record, with its position; others yield nothing."""
-    p = records.select("sequence_number", parsed_payload("data").alias("_p"))
-    return p.select("sequence_number", F.posexplode("_p").alias("pos", "_e")).select(
-        "sequence_number", "pos", F.col("_e.tweet_id").alias("tweet_id"), F.col("_e.text").alias("text"))
+def decode_payload(records: DataFrame, *more: Column) -> DataFrame:
+    """One row per element of every decodable record, with its position and, first, any ``more``
+    columns of the record; others yield nothing."""
+    p = records.select(*more, "sequence_number", parsed_payload("data").alias("_p"))
+    kept = [c for c in p.columns if c != "_p"]
+    return p.select(*kept, F.posexplode("_p").alias("pos", "_e")).select(
+        *kept, "pos", F.col("_e.tweet_id").alias("tweet_id"), F.col("_e.text").alias("text"))
 
 
 def quarantine_reason(records: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from murmur.operators import responses as R
 from murmur.plans import jobs
 from murmur.streaming import consume as C
+from murmur.streaming import live as LV
 from murmur.streaming import payload as D
 from murmur.streaming import publish as P
 from tests.oracle import assert_same_rows, check_against_sql, duck_connection
@@ -18,6 +19,7 @@ CASES = [
     (jobs.stream_fanout, C.STREAM_FANOUT_SQL),
     (jobs.stream_dedup_records, C.STREAM_DEDUP_RECORDS_SQL),
     (jobs.stream_arrival_volume, C.STREAM_ARRIVAL_VOLUME_SQL),
+    (jobs.live_mart, LV.LIVE_MART_SQL),
     (jobs.ingest_resume, R.INGEST_RESUME_SQL),
 ]
 
