@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,18 +19,25 @@ PARTS = ["the ", "Don't", "'S", "ll", "''", "é", "é", "İ", "Σ", "漢字", "
 @settings(max_examples=400)
 @given(st.one_of(st.lists(st.sampled_from(PARTS), max_size=12).map("".join), st.text(max_size=30)))
 def test_tokens_are_those_of_the_library(text):
-    assert OURS.encode(text.encode()) == LIBRARY.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(OURS.encode([text.encode()])[0], dtype=np.int32).tolist() == LIBRARY.encode(text, add_special_tokens=False).ids
 
 
 def test_words_are_cut_only_where_no_token_crosses():
-    assert OURS.fragments("house") == ["house"] and len(OURS.fragments("xqjzvv" * 5)) > 1
-    for word in ("xqjzvvkq", "漢字"):
-        alphabet = LIBRARY.pre_tokenizer.pre_tokenize_str(word)[0][0]
-        assert "".join(OURS.fragments(alphabet)) == alphabet
+    def cut(word):
+        return OURS.fragments([word])[1][-1]
+
+    assert cut("house") == 1 and cut("xqjzvv" * 5) > 5 and OURS.fragments(["a", "bc"])[1].tolist() == [1, 2, 2]
+
+
+@given(st.text(alphabet="aheotnrs", min_size=1, max_size=80))
+def test_merging_together_and_alone_agree(word):
+    tokens, _, _ = OURS.fragments([word])
+    together, _ = OURS.merged(tokens, np.ones(len(tokens), dtype=np.int64))
+    assert together.tolist() == OURS.merged_alone(tokens.tolist())
 
 
 def test_columns_take_nulls_and_very_long_words(spark):
-    texts = [None, "", "  \n", "A house, a HOUSE.", "ab" * 60_000, "x " * 40_000, "A house, a HOUSE."]
+    texts = [None, "", "  \n", "A house, a HOUSE.", "ab" * 60_000, "heat" + "theatres" * 2_000 + "漢字", "x " * 40_000, "A house, a HOUSE."]
     df = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
     ids = df.withColumn("ids", byte_pairs.encoded(DEFINITION, F.col("text")))
     for r in ids.withColumn("back", byte_pairs.decoded(DEFINITION, F.col("ids"))).collect():
