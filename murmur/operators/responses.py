@@ -347,6 +347,23 @@ def topic_window_volume(responses: DataFrame, seconds: int = WINDOW_SECONDS) ->
         F.count_distinct("tweet_id").alias("posts"), F.count_distinct("author_id").alias("authors"))
 
 
+def missing_pages(responses: DataFrame) -> DataFrame:
+    """Further pages that kept attempts announce (``next_token``) and nobody has requested yet, with the
+    distinct posts collected so far for their topic and slice, and the earliest of their times.
+
+    A page that was requested and failed is left to ``ingest_resume``.
+    """
+    same_slice = ["topic", "slice_key"]
+    kept = kept_attempts(responses.withColumn("data", _only_fields("id", "created_at")))
+    announced = kept.where("meta.next_token is not null").select(*same_slice, F.col("meta.next_token").alias("cursor")).distinct()
+    missing = announced.join(responses.select(*PAGE_KEYS), PAGE_KEYS, "left_anti")
+    posts = kept.join(missing, same_slice, "left_semi").select(*same_slice, F.inline("data")).where("id is not null")
+    so_far = posts.groupBy(*same_slice).agg(F.count_distinct("id").alias("posts_so_far"),
+                                            F.min(parse_iso_time("created_at")).alias("oldest_so_far"))
+    return missing.join(so_far, same_slice, "left").select(
+        *PAGE_KEYS, F.coalesce("posts_so_far", F.lit(0).cast("bigint")).alias("posts_so_far"), "oldest_so_far")
+
+
 # DuckDB reference SQL over views named like the input tables.
 ISO_TS_SQL = r"""CASE WHEN regexp_full_match({c}, '^(\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}})(\.\d+)?(Z|[+-]\d{{2}}:\d{{2}})$')
   THEN timezone('UTC', try_cast(
@@ -533,3 +550,11 @@ WHERE ok = 0 AND (topic, slice_key) IN (SELECT (topic, slice_key) FROM sched)
 UNION ALL
 SELECT topic, slice_key, NULL, 0, NULL, NULL FROM sched
 WHERE (topic, slice_key) NOT IN (SELECT (topic, slice_key) FROM a)"""
+
+MISSING_PAGES_SQL = "WITH" + KEPT_ATTEMPTS_SQL + """,
+posts AS (SELECT topic, slice_key, count(DISTINCT p.id) AS posts_so_far, min(""" + ISO_TS_SQL.format(c="p.created_at") + """) AS oldest_so_far
+          FROM kept, unnest(data) AS u(p) WHERE p.id IS NOT NULL GROUP BY ALL)
+SELECT topic, slice_key, cursor, coalesce(posts_so_far, 0) AS posts_so_far, oldest_so_far
+FROM (SELECT DISTINCT topic, slice_key, meta.next_token AS cursor FROM kept WHERE meta.next_token IS NOT NULL) k
+LEFT JOIN posts USING (topic, slice_key)
+WHERE NOT EXISTS (SELECT 1 FROM search_responses r WHERE (r.topic, r.slice_key, r.cursor) = (k.topic, k.slice_key, k.cursor))"""

@@ -374,6 +374,11 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.ingest_resume(_responses(spark, data_dir), SCHEDULE_START, SCHEDULE_END, 900)
 
 
+def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that the search service announced and nobody requested."""
+    return R.missing_pages(_responses(spark, data_dir))
+
+
 # --- the post stream --------------------------------------------------------------------------
 
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,10 @@ A status other than 200 fails the task and, after Spark's task retries, the run.
 ``fail_on_error=False`` the attempt is kept instead, with its status and the body's ``error``,
 for the ingest's quarantine.
 
+``collect_responses`` adds responses to a folder one by one: each stays there from the moment its
+own task ends, whatever becomes of the run. ``resume_fetch`` goes on from such a folder and asks
+only for what it lacks.
+
 ``scan_responses`` decodes landed response documents (JSON lines with the same columns) with the
 declared schema; ``decode_bodies`` does the same for fetched bodies.
 """
@@ -31,8 +35,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from murmur.functions.time import parse_slice_key
+from murmur.operators.responses import PAGE_KEYS, ingest_resume, missing_pages
 from murmur.operators.selection import slice_schedule
 from murmur.schemas import ISO_BOUND_FORMAT, SEARCH_RESPONSES, SLICE_SECONDS
+from murmur.session import written
 
 Fetch = Callable[[str, str, str, str | None], tuple[int, str]]
 
@@ -84,6 +90,39 @@ def sliced_fetch(spark: SparkSession, fetch: Fetch, topics: Sequence[str], start
     return fetch_requests(requests, fetch, freq_seconds, tasks, fail_on_error)
 
 
+def collect_responses(requests: DataFrame, fetch: Fetch, path: str, freq_seconds: int = SLICE_SECONDS, per_task: int = 1) -> None:
+    """Fetch the rows (topic, slice_key, cursor) of ``requests`` into the Parquet folder ``path``.
+
+    A task handles about ``per_task`` requests, and its file moves to the folder when it ends, not
+    when the run does. Attempts with a bad status are kept too; they are asked for again by the next run.
+    """
+    requests = written(requests)
+    tasks = max(1, -(-requests.count() // per_task))
+    responses = fetch_requests(requests, fetch, freq_seconds, tasks, fail_on_error=False)
+    responses.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path)
+
+
+def collected_responses(spark: SparkSession, path: str) -> DataFrame:
+    """All responses in a folder that ``collect_responses`` adds to, those of unfinished runs included."""
+    return spark.read.schema(SEARCH_RESPONSES).parquet(path)
+
+
+def pending_requests(responses: DataFrame, start: str | datetime, end: str | datetime, freq_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Requests of the schedule that failed or were never made, and further pages that good responses announce."""
+    return ingest_resume(responses, start, end, freq_seconds).select(*PAGE_KEYS).union(missing_pages(responses).select(*PAGE_KEYS))
+
+
+def resume_fetch(spark: SparkSession, fetch: Fetch, path: str, start: str | datetime, end: str | datetime,
+                 freq_seconds: int = SLICE_SECONDS, per_task: int = 1) -> DataFrame:
+    """Request what the folder ``path`` lacks, add it there, and return the attempts of this run.
+
+    New pages may announce further ones, which the next call requests.
+    """
+    before = written(collected_responses(spark, path).select("request_id"))
+    collect_responses(pending_requests(collected_responses(spark, path), start, end, freq_seconds), fetch, path, freq_seconds, per_task)
+    return collected_responses(spark, path).join(before, "request_id", "left_anti").select(*SEARCH_RESPONSES.names)
+
+
 def scan_responses(spark: SparkSession, path: str) -> DataFrame:
     """Read landed response documents (JSON lines, one response each) with the declared schema."""
     return spark.read.schema(SEARCH_RESPONSES).json(path)

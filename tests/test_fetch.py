@@ -1,10 +1,13 @@
 """The sliced fetch, its resumption, and the landed-response scan."""
 
+import glob
 import json
+import time
 
 import pytest
 
 from murmur.operators.responses import ingest_responses, ingest_resume
+from murmur.operators.selection import slice_schedule
 from murmur.session import written
 from murmur.sources import fetch as FE
 from murmur.sources import tables as T
@@ -93,3 +96,32 @@ def test_landed_responses_round_trip(spark, sf0001, scratch_dir):
     back = FE.scan_responses(spark, f"{scratch_dir}/landed")
     assert back.schema == responses.schema
     assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in responses.collect()])
+
+
+def test_a_run_that_breaks_off_keeps_its_responses_and_the_next_asks_for_the_rest(spark, scratch_dir):
+    """The made-up service breaks down at one slice, then answers; its first pages announce one more page each."""
+    args, path = ("2026-05-04T00:00:00Z", "2026-05-04T01:00:00Z"), f"{scratch_dir}/collected"
+
+    def service(broken: bool):
+        def fetch(topic, start_time, end_time, cursor):
+            if broken and start_time.endswith("00:30:00Z"):
+                while not glob.glob(f"{path}/part-*"):  # another task ends before
+                    time.sleep(0.1)
+                raise ConnectionError("the service broke down")
+            page = {"data": [{"id": f"{start_time}-{cursor}"}], "meta": {"next_token": None if cursor else "more"}}
+            return (500, "{}") if broken and start_time.endswith("00:45:00Z") else (200, json.dumps(page))
+        return fetch
+
+    schedule = slice_schedule(spark, *args).selectExpr("'heat' AS topic", "slice_key", "cast(null AS string) AS cursor")
+    with pytest.raises(Exception, match="broke down"):
+        FE.collect_responses(schedule, service(True), path)
+    kept = {(r.slice_key[-4:], r.status_code) for r in FE.collected_responses(spark, path).collect()}
+    assert ("0030", 200) not in kept and kept
+    done = sum(status == 200 for _, status in kept)
+    second = FE.resume_fetch(spark, service(False), path, *args).collect()
+    assert len(second) == 5  # the first pages that are pending, and the further ones that the others announce
+    third = FE.resume_fetch(spark, service(False), path, *args).collect()
+    assert {r.cursor for r in third} == {"more"} and len(third) == 5 - done
+    assert FE.resume_fetch(spark, service(False), path, *args).count() == 0
+    good = FE.collected_responses(spark, path).where("status_code = 200")
+    assert good.count() == good.select("slice_key", "cursor").distinct().count() == 10

@@ -21,6 +21,7 @@ CASES = [
     (jobs.stream_arrival_volume, C.STREAM_ARRIVAL_VOLUME_SQL),
     (jobs.live_mart, LV.LIVE_MART_SQL),
     (jobs.ingest_resume, R.INGEST_RESUME_SQL),
+    (jobs.missing_pages, R.MISSING_PAGES_SQL),
 ]
 
 
