@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from murmur.functions.text import sanitize_text
+from murmur.functions.time import parse_staging_time
 from murmur.operators.mart import SENTIMENT_MART_SQL
+from murmur.operators.responses import KEPT_ATTEMPTS_SQL, PAGE_KEYS, kept_attempts, successful_attempts
 from murmur.schemas import MART_TABLE, MART_TABLE_COLUMNS, SCORE_COLUMNS
+from murmur.streaming.payload import DECODE_PAYLOAD_SQL, decode_payload
 
 # Tie-break order when one window has several differing mart rows: greatest first.
 MART_PREFERENCE = ("count_tweets", "avg_positive", "avg_neutral", "avg_mixed", "avg_negative",
@@ -37,6 +41,65 @@ def orphan_scores(staging: DataFrame, scores: DataFrame) -> DataFrame:
     return per_post.join(staging.select("tweet_id"), "tweet_id", "left_anti")
 
 
+def flow_audit(staging: DataFrame, records: DataFrame, scores: DataFrame) -> DataFrame:
+    """How many posts of each slice reached the mart, and at which step the others were lost.
+
+    A post is in the mart when it is scored and has a readable time; otherwise it counts as
+    ``untimed`` (scored), ``unscored`` (published in a readable record) or ``unpublished``.
+    """
+    def known(ids: DataFrame, name: str) -> DataFrame:
+        return ids.select("tweet_id", F.lit(True).alias(name)).distinct()
+
+    timed = F.max(parse_staging_time("created_at").isNotNull()).alias("timed")
+    posts = (staging.groupBy("slice_key", "tweet_id").agg(timed).join(known(scores, "scored"), "tweet_id", "left")
+             .join(known(decode_payload(records), "published"), "tweet_id", "left"))
+    scored, published = F.coalesce("scored", F.lit(False)), F.coalesce("published", F.lit(False))
+    return posts.groupBy("slice_key").agg(
+        F.count(F.lit(1)).alias("staged"), F.count_if(scored & F.col("timed")).alias("in_mart"),
+        F.count_if(scored & ~F.col("timed")).alias("untimed"), F.count_if(~scored & published).alias("unscored"),
+        F.count_if(~scored & ~published).alias("unpublished"))
+
+
+def removed_posts(responses: DataFrame, staging: DataFrame, scores: DataFrame) -> DataFrame:
+    """Posts that some good attempt listed but the latest good attempt of no page lists any more, with
+    the time of the last attempt that did and the staged and score rows they still have."""
+    good = successful_attempts(responses).select("request_id", "fetched_at", F.explode("data.id").alias("tweet_id")).where("tweet_id is not null")
+    latest = kept_attempts(responses.select("request_id", *PAGE_KEYS, "fetched_at", "status_code")).select("request_id", F.lit(True).alias("_kept"))
+    removed = (good.join(latest, "request_id", "left").groupBy("tweet_id")
+               .agg(F.max("fetched_at").alias("last_seen_at"), F.count("_kept").alias("_kept")).where("_kept = 0").drop("_kept"))
+    for rows, name in ((staging, "staged_rows"), (scores, "score_rows")):
+        held = rows.select("tweet_id").join(removed, "tweet_id", "left_semi").groupBy("tweet_id").agg(F.count(F.lit(1)).alias(name))
+        removed = removed.join(held, "tweet_id", "left").withColumn(name, F.coalesce(name, F.lit(0).cast("bigint")))
+    return removed
+
+
+LOST_TEXT = "nan"
+_CHOICE = ("slice_key", "created_at", "text", "referenced_tweets", "name", "user_id", "username", "verified", "location")
+
+
+def repaired_staging(staging: DataFrame, responses: DataFrame) -> DataFrame:
+    """One row per staged post, with clean text and, where the staged text was lost, the referenced post's
+    text from any good attempt, the latest first.
+
+    ``text_source`` tells whether the text is the row's ``own``, ``restored`` or ``missing`` (then null).
+    Of a post's rows one with a text is preferred, then the smallest by ``_CHOICE``, nulls last.
+    """
+    lost = F.coalesce((F.col("text") == LOST_TEXT) & F.col("referenced_tweets").isNotNull(), F.lit(False))
+    order = [c for name in _CHOICE for c in (F.col(name).isNull().alias(f"{name}_null"), F.col(name))]
+    best = staging.groupBy("tweet_id").agg(F.min(F.struct(lost.alias("lost"), *order)).alias("best"), F.count(F.lit(1)).alias("n_rows"))
+    best = best.select("tweet_id", "n_rows", "best.lost", *(f"best.{c}" for c in _CHOICE))
+    wanted = best.where("lost").select(F.col("referenced_tweets").alias("id")).distinct()
+    listed = successful_attempts(responses).select("fetched_at", "request_id", F.posexplode("includes.tweets").alias("pos", "t"))
+    found = (listed.select("fetched_at", "request_id", "pos", "t.*").where("text is not null").join(wanted, "id", "left_semi").groupBy("id")
+             .agg(F.max_by("text", F.struct("fetched_at", "request_id", -F.col("pos"))).alias("found")))
+    rows = best.join(found, F.col("lost") & (F.col("referenced_tweets") == F.col("id")), "left")
+    source = F.when(~F.col("lost"), "own").when(F.col("found").isNotNull(), "restored").otherwise("missing")
+    text = sanitize_text(F.when(F.col("lost"), F.col("found")).otherwise(F.col("text")))
+    return rows.withColumns({"text_source": source, "text": text}).select(
+        "tweet_id", "created_at", "text", "referenced_tweets", "name", "user_id", "username", "location", "verified", "slice_key",
+        "text_source", "n_rows")
+
+
 def mart_key_check(mart: DataFrame) -> DataFrame:
     """Window keys breaking the mart's not-null primary key: NULL keys (one row) and keys held
     by several rows, with their row and distinct-row counts."""
@@ -150,3 +213,33 @@ repaired AS (""" + MART_HISTORY_REPAIR_SQL + """)
 """ + _TYPED_COLUMNS_SQL + """FROM fresh
 UNION ALL
 SELECT * FROM repaired WHERE window_time NOT IN (SELECT window_time FROM fresh)"""
+
+FLOW_AUDIT_SQL = """
+WITH posts AS (SELECT slice_key, tweet_id, bool_or(coalesce(
+    strftime(try_strptime(created_at, '%Y/%m/%d-%H:%M:%S'), '%Y/%m/%d-%H:%M:%S') = created_at, false)) AS timed
+  FROM staged_posts GROUP BY ALL),
+flags AS (SELECT slice_key, timed, tweet_id IN (SELECT tweet_id FROM post_scores) AS scored,
+                 coalesce(tweet_id IN (SELECT tweet_id FROM (""" + DECODE_PAYLOAD_SQL + """) WHERE tweet_id IS NOT NULL), false) AS published FROM posts)
+SELECT slice_key, count(*) AS staged, count(*) FILTER (WHERE scored AND timed) AS in_mart,
+       count(*) FILTER (WHERE scored AND NOT timed) AS untimed, count(*) FILTER (WHERE NOT scored AND published) AS unscored,
+       count(*) FILTER (WHERE NOT scored AND NOT published) AS unpublished
+FROM flags GROUP BY slice_key"""
+
+REMOVED_POSTS_SQL = "WITH" + KEPT_ATTEMPTS_SQL + """,
+listed AS (SELECT p.id AS tweet_id, max(fetched_at) AS seen FROM search_responses, unnest(data) AS u(p) WHERE status_code = 200 AND p.id IS NOT NULL GROUP BY 1)
+SELECT tweet_id, timezone('UTC', seen) AS last_seen_at,
+       (SELECT count(*) FROM staged_posts s WHERE s.tweet_id = l.tweet_id) AS staged_rows,
+       (SELECT count(*) FROM post_scores s WHERE s.tweet_id = l.tweet_id) AS score_rows
+FROM listed l WHERE tweet_id NOT IN (SELECT p.id FROM kept, unnest(data) AS u(p) WHERE p.id IS NOT NULL)"""
+
+REPAIRED_STAGING_SQL = r"""
+WITH best AS (
+  SELECT *, coalesce(text = 'nan' AND referenced_tweets IS NOT NULL, false) AS lost, count(*) OVER (PARTITION BY tweet_id) AS n_rows FROM staged_posts
+  QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY lost, slice_key NULLS LAST, created_at NULLS LAST, text NULLS LAST, referenced_tweets NULLS LAST,
+    name NULLS LAST, user_id NULLS LAST, username NULLS LAST, verified NULLS LAST, location NULLS LAST) = 1),
+found AS (
+  SELECT t.id, t.text AS found FROM search_responses, unnest(includes.tweets) WITH ORDINALITY AS u(t, pos) WHERE status_code = 200 AND t.text IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY t.id ORDER BY fetched_at DESC, request_id DESC, pos) = 1)
+SELECT tweet_id, created_at, regexp_replace(CASE WHEN lost THEN found ELSE text END, '[^ !#-~]', ' ', 'g') AS text, referenced_tweets, name, user_id, username,
+       location, verified, slice_key, CASE WHEN NOT lost THEN 'own' WHEN found IS NOT NULL THEN 'restored' ELSE 'missing' END AS text_source, n_rows
+FROM best LEFT JOIN found ON lost AND referenced_tweets = id"""

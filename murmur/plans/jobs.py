@@ -18,6 +18,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from murmur.operators import approx as A
+from murmur.operators import influence as IN
 from murmur.operators import learned as L
 from murmur.operators import mart as M
 from murmur.operators import quality as Q
@@ -26,6 +27,7 @@ from murmur.operators import responses as R
 from murmur.operators import scoring as SC
 from murmur.operators import selection as S
 from murmur.session import fresh_path, use_utc, work_root, written
+from murmur.plans import maintenance as MT
 from murmur.plans import pipeline as PL
 from murmur.sources import files
 from murmur.sources import tables as T
@@ -351,6 +353,39 @@ def mart_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(name)
 
 
+def flow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per slice: how many staged posts reached the mart, and where the others were lost."""
+    return Q.flow_audit(T.staged_posts(spark, data_dir), T.stream_records(spark, data_dir), _posts_and_scores(spark, data_dir)[1])
+
+
+def _as_table(spark: SparkSession, rows: DataFrame, kind: str, root: str) -> str:
+    """The name of a new catalog table under ``root`` that holds ``rows``."""
+    name = f"{kind}_{root.rsplit('-', 1)[1]}"
+    W.define_table(spark, name, rows.schema, f"{root}/{name}/v-initial")
+    rows.write.mode("append").insertInto(name)
+    return name
+
+
+def removal_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge the posts that the search service no longer returns from tables that hold the staged posts,
+    their scores, the detail rows and the mart; returns the purged posts."""
+    staging, scores = _posts_and_scores(spark, data_dir)
+    root = fresh_path(spark, "removal-purge")
+    removed = written(Q.removed_posts(_responses(spark, data_dir), staging, scores))
+    detail = files.detail_table_rows(M.detail_join(staging, scores))
+    tables = {kind: _as_table(spark, rows, kind, root) for kind, rows in (
+        ("staging", staging), ("scores", scores), ("detail", detail), ("mart", Q.as_table_types(M.sentiment_mart(staging, scores))))}
+    MT.purge_posts(spark, removed, **tables, root=root)
+    return removed
+
+
+def staging_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a table that holds the staged posts, and return the repaired rows."""
+    use_utc(spark)
+    root = fresh_path(spark, "staging-repair")
+    return MT.repair_staging(spark, _as_table(spark, T.staged_posts(spark, data_dir), "staging", root), _responses(spark, data_dir), root)
+
+
 # --- sketches and sampling --------------------------------------------------------------------
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,6 +414,11 @@ def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.missing_pages(_responses(spark, data_dir))
 
 
+def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts ranked by how far the conversation amplifies them."""
+    return IN.author_influence(_responses(spark, data_dir))
+
+
 # --- the post stream --------------------------------------------------------------------------
 
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
