@@ -68,6 +68,15 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndar
     return token, grams, stop
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Ascending keys as their distances, whose upper bytes are mostly zero and take no room when sent."""
+    return planes(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked(data: pa.Scalar) -> np.ndarray:
+    return np.cumsum(from_planes(data, np.uint64), dtype=np.uint64)
+
+
 def _own_counts(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys, where each key stands among them, and how often each occurs in training texts."""
     distinct, which = np.unique(keys, return_inverse=True)
@@ -95,7 +104,7 @@ def _block_counts(docs: DataFrame, buckets: int) -> DataFrame:
                 learned = np.repeat(rows["learn"].to_numpy(zero_copy_only=False), np.diff(stops))
                 words, _, n_words = _own_counts(token, learned)
                 longer, _, n_longer = _own_counts(*_joined(grams, learned))
-                out = [(bucket, block.as_py(), planes(words[a:b]), planes(n_words[a:b]), planes(longer[c:d]), planes(n_longer[c:d]))
+                out = [(bucket, block.as_py(), _packed(words[a:b]), planes(n_words[a:b]), _packed(longer[c:d]), planes(n_longer[c:d]))
                        for bucket, ((a, b), (c, d)) in enumerate(zip(cut(words), cut(longer))) if a < b or c < d]
                 types = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=["bucket", "block", *_FIELDS])
@@ -108,7 +117,7 @@ def _totals(table: pa.Table) -> pa.Table:
     out: list[list] = [[*table["block"].to_pylist(), None]]
     train_tokens = train_words = 0
     for keys_name, counts_name in (_FIELDS[:2], _FIELDS[2:]):
-        keys = [from_planes(x, np.uint64) for x in table[keys_name]]
+        keys = [_unpacked(x) for x in table[keys_name]]
         own = np.concatenate([from_planes(x, np.int64) for x in table[counts_name]])
         distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(which, weights=own, minlength=len(distinct)).astype(np.int64)
@@ -119,7 +128,7 @@ def _totals(table: pa.Table) -> pa.Table:
         for key, end in zip(keys, ends):
             counts = total[which[end - len(key):end]]
             other = counts != own[end - len(key):end]
-            found.append((planes(key[other]), planes(counts[other])))
+            found.append((_packed(key[other]), planes(counts[other])))
         out.extend([list(column) + [b""] for column in zip(*found)])
     empty = [0] * len(table)
     return pa.table([pa.array(c, t) for c, t in zip(
@@ -129,7 +138,7 @@ def _totals(table: pa.Table) -> pa.Table:
 
 def _with_totals(keys: np.ndarray, own: np.ndarray, table: pa.Table, names: tuple[str, ...]) -> np.ndarray:
     for some, counts in zip(table[names[0]], table[names[1]]):
-        own[np.searchsorted(keys, from_planes(some, np.uint64))] = from_planes(counts, np.int64)
+        own[np.searchsorted(keys, _unpacked(some))] = from_planes(counts, np.int64)
     return own
 
 
