@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -16,6 +18,7 @@ import corpus_pipeline
 from murmur.llm import (chat, decontamination, exact_dedup, language_model, mixing, near_duplicates, personal_data, quality,
                         token_counts, url_filters)
 from murmur.llm.graph import components
+from murmur.llm.words import word_hashes
 from murmur.session import written
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -220,6 +223,29 @@ def test_any_three_of_thirteen_words_may_be_replaced(spark):
     assert len(found) == 286 and [r.doc_id for r in found if [o["n_equal"] for o in r.overlaps] != [10]] == []
 
 
+@pytest.mark.parametrize("length", range(1, 13))
+def test_short_items_are_found_under_every_allowed_replacement(length):
+    """Against the rule itself: three quarters of the item's words agree."""
+    item = [f"q{i}" for i in range(length)]
+    texts = [" ".join(["before", *(f"r{i}" if i in replaced else w for i, w in enumerate(item)), "after"])
+             for n in range(length + 1) for replaced in itertools.combinations(range(length), n) if n < 5]
+    index = decontamination.SeedIndex(pa.array([" ".join(item).encode(), b"other words here"], pa.large_binary()), 13, 0.75)
+    for text in texts:
+        equal = sum(w in text.split() for w in item)
+        found = index.overlaps(*word_hashes(np.frombuffer(text.encode(), dtype=np.uint8), np.array([0, len(text)])))
+        assert found == ({0: [(0, 1, length, equal)]} if equal >= 0.75 * length else {}), text
+
+
+def test_texts_that_repeat_themselves_are_matched_in_time():
+    """Every alignment of 500 with 20,000 repeats is one passage; the pairs of their words are never listed."""
+    for words in (["same"], ["one", "two"], ["a", "b", "c"]):
+        text, item = (" ".join((words * n)[:n]).encode() for n in (20_000, 500))
+        index = decontamination.SeedIndex(pa.array([item], pa.large_binary()), 13, 0.75)
+        assert sum(len(at) for at, _ in index._hits(*word_hashes(np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)])))) < 400_000
+        found = index.overlaps(*word_hashes(np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)])))
+        assert max(n for _, _, n, _ in found[0]) == 500 and len(found[0]) == sum(shift % len(words) == 0 for shift in range(13 - 500, 20_000 - 13 + 1))
+
+
 def test_quality_rejects_noise_and_keeps_clean_rows(spark):
     rng = random.Random(1)
     clean = [(i, " ".join(rng.choices(["the", "house", "stands", "near", "a", "river", "and", "trees"], k=80)), "en") for i in range(80)]
