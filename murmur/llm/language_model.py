@@ -38,6 +38,8 @@ from murmur.session import written
 #: Words in the longest n-grams.
 ORDER = 3
 BLOCK_ROWS = 1_000
+#: Keys that a bucket adds up at the same time.
+RANGE_KEYS = 500_000
 _END = np.uint64(0x5851F42D4C957F2D)
 _COUNTS = "words binary, word_counts binary, grams binary, gram_counts binary"
 _FIELDS = ("words", "word_counts", "grams", "gram_counts")
@@ -104,7 +106,7 @@ def _block_counts(docs: DataFrame, buckets: int) -> DataFrame:
                 learned = np.repeat(rows["learn"].to_numpy(zero_copy_only=False), np.diff(stops))
                 words, _, n_words = _own_counts(token, learned)
                 longer, _, n_longer = _own_counts(*_joined(grams, learned))
-                out = [(bucket, block.as_py(), _packed(words[a:b]), planes(n_words[a:b]), _packed(longer[c:d]), planes(n_longer[c:d]))
+                out = [(bucket, block.as_py(), _packed(words[a:b]), planes(n_words[a:b].astype(np.uint32)), _packed(longer[c:d]), planes(n_longer[c:d].astype(np.uint32)))
                        for bucket, ((a, b), (c, d)) in enumerate(zip(cut(words), cut(longer))) if a < b or c < d]
                 types = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=["bucket", "block", *_FIELDS])
@@ -113,23 +115,36 @@ def _block_counts(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def _totals(table: pa.Table) -> pa.Table:
-    """For each block the totals that differ from its own counts; and in a row without block, tokens and distinct words."""
+    """For each block the totals that differ from its own counts; and in a row without block, tokens and distinct words.
+
+    The keys of all blocks are added up range by range, so that little more than the packed rows is held at once.
+    """
     out: list[list] = [[*table["block"].to_pylist(), None]]
     train_tokens = train_words = 0
     for keys_name, counts_name in (_FIELDS[:2], _FIELDS[2:]):
         keys = [_unpacked(x) for x in table[keys_name]]
-        own = np.concatenate([from_planes(x, np.int64) for x in table[counts_name]])
-        distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(which, weights=own, minlength=len(distinct)).astype(np.int64)
-        if keys_name == "words":
-            train_tokens, train_words = int(own.sum()), int((total > 0).sum())
-        ends = np.cumsum([len(k) for k in keys])
-        found = []
-        for key, end in zip(keys, ends):
-            counts = total[which[end - len(key):end]]
-            other = counts != own[end - len(key):end]
-            found.append((_packed(key[other]), planes(counts[other])))
-        out.extend([list(column) + [b""] for column in zip(*found)])
+        own = [from_planes(x, np.uint32) for x in table[counts_name]]
+        low, high = min((int(k[0]) for k in keys if len(k)), default=0), max((int(k[-1]) for k in keys if len(k)), default=0)
+        ranges = 1 + sum(map(len, keys)) // RANGE_KEYS
+        edges = np.array([low + (high - low) * i // ranges for i in range(1, ranges)], dtype=np.uint64)
+        cuts = [[0, *np.searchsorted(k, edges).tolist(), len(k)] for k in keys]
+        other_keys: list[list[np.ndarray]] = [[] for _ in keys]
+        other_counts: list[list[np.ndarray]] = [[] for _ in keys]
+        for i in range(ranges):
+            parts = [slice(cut[i], cut[i + 1]) for cut in cuts]
+            counts = np.concatenate([n[part] for n, part in zip(own, parts)])
+            distinct, which = np.unique(np.concatenate([k[part] for k, part in zip(keys, parts)]), return_inverse=True)
+            total = np.bincount(which, weights=counts, minlength=len(distinct)).astype(np.int64)
+            if keys_name == "words":
+                train_tokens, train_words = train_tokens + int(total.sum()), train_words + int((total > 0).sum())
+            total, end = total[which], 0
+            for block, part in enumerate(parts):
+                start, end = end, end + part.stop - part.start
+                other = total[start:end] != counts[start:end]
+                other_keys[block].append(keys[block][part][other])
+                other_counts[block].append(total[start:end][other])
+        out.append([*(_packed(np.concatenate(k)) for k in other_keys), b""])
+        out.append([*(planes(np.concatenate(n)) for n in other_counts), b""])
     empty = [0] * len(table)
     return pa.table([pa.array(c, t) for c, t in zip(
         [*out, [*empty, train_tokens], [*empty, train_words]], [pa.int64(), *[pa.binary()] * 4, pa.int64(), pa.int64()])],
