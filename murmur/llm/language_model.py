@@ -30,6 +30,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from murmur.llm.words import mix, slices, word_hashes
 from murmur.llm.work import from_planes, planes, text_batches
@@ -157,10 +159,16 @@ def _with_totals(keys: np.ndarray, own: np.ndarray, table: pa.Table, names: tupl
     return own
 
 
+@F.arrow_udf(BinaryType())
+def _squeezed(texts: pa.Array) -> pa.Array:
+    """Texts compressed for the way to their block; Spark's own compression hardly shortens them."""
+    squeeze = ZstdCompressor().compress
+    return pa.array([squeeze(text or b"") for text in texts.to_pylist()], pa.binary())
+
+
 def _scores(docs: pa.Table, totals: pa.Table, n: int, v: int, prior: float) -> pa.Table:
-    texts = docs["text"].combine_chunks()
-    texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
-    token, grams, stops = _tokens(texts)
+    full = ZstdDecompressor().decompress
+    token, grams, stops = _tokens(pa.array([full(text) for text in docs["text"].to_pylist()], pa.large_binary()))
     learned = np.repeat(docs["learn"].to_numpy(), np.diff(stops))
     words, which, count = _own_counts(token, learned)
     count = _with_totals(words, count, totals, _FIELDS[:2])[which]
@@ -204,7 +212,7 @@ def scored(docs: DataFrame, prior: float = 1_000.0) -> DataFrame:
     n, v = totals.where("block is null").agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
     kept = docs.drop("text", "learn", "block").schema
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [_SCORES])
-    return (docs.groupBy("block").cogroup(totals.where("block is not null").drop("n", "v").groupBy("block"))
+    return (docs.withColumn("text", _squeezed("text")).groupBy("block").cogroup(totals.where("block is not null").drop("n", "v").groupBy("block"))
             .applyInArrow(lambda rows, part: _scores(rows, part, n, v, prior), schema))
 
 
