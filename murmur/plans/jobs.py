@@ -21,6 +21,8 @@ from murmur.operators import approx as A
 from murmur.operators import influence as IN
 from murmur.operators import learned as L
 from murmur.operators import mart as M
+from murmur.operators import mood as MD
+from murmur.operators import networks as NW
 from murmur.operators import quality as Q
 from murmur.operators import reports as RP
 from murmur.operators import responses as R
@@ -419,6 +421,27 @@ def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return IN.author_influence(_responses(spark, data_dir))
 
 
+def conversation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole conversations across slices and topics: their size, span and mood."""
+    return NW.conversation_threads(_responses(spark, data_dir), T.lexicon_terms(spark, data_dir))
+
+
+def coordinated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that repeatedly share the same posts at nearly the same time, with their networks."""
+    use_utc(spark)
+    return NW.coordinated_accounts(T.staged_posts(spark, data_dir))
+
+
+def mood_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What moved the mean positive score from one day to the next."""
+    return MD.mood_drivers(*_posts_and_scores(spark, data_dir))
+
+
+def cap_corrected_mood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume and mood per topic, corrected for slices that the search service cut off."""
+    return MD.cap_corrected_mood(_responses(spark, data_dir), T.lexicon_terms(spark, data_dir))
+
+
 # --- the post stream --------------------------------------------------------------------------
 
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -493,6 +516,15 @@ def live_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return LV.read_live_mart(spark, root)
 
 
+def mood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed record stream to its end and return the warnings of unusually negative windows that stand."""
+    use_utc(spark)
+    root = fresh_path(spark, "mood-alerts")
+    _finish(LV.live_mart(spark, T.table_pattern(data_dir, "stream_records"), T.staged_posts(spark, data_dir),
+                         T.lexicon_terms(spark, data_dir), root, f"{root}/checkpoint", alerts=True))
+    return LV.read_alerts(spark, root)
+
+
 # --- whole flows --------------------------------------------------------------------------------
 
 def topic_mart(spark: SparkSession, data_dir: str) -> DataFrame:

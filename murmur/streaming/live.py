@@ -23,8 +23,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from murmur.functions.time import parse_staging_time, time_bucket
 from murmur.operators import mart as M
+from murmur.operators.mood import unusual_windows
 from murmur.operators.scoring import HITS_SQL, LEXICON_SQL, SCORES_SQL, WEIGHTS_SQL, LexiconScorer
 from murmur.schemas import MART, MART_COLUMNS, WINDOW_SECONDS
+from murmur.session import written
 from murmur.streaming.consume import read_records, start_file_query, stored, trigger, write_batch
 from murmur.streaming.payload import DECODE_PAYLOAD_SQL, decode_payload, quarantine_reason
 
@@ -60,10 +62,36 @@ def _parts(changes: DataFrame, staging: DataFrame, scorer, seconds: int) -> Data
     return signed.groupBy("window_time").agg(*(F.sum(F.col("sign") * F.col(c)).alias(c) for c in M.PART_COLUMNS))
 
 
+ALERTS = "window_time TIMESTAMP, count_tweets BIGINT, perc_tweet_negative DOUBLE, expected_negative DOUBLE"
+
+
+def _write_alerts(spark: SparkSession, root: str, number: int) -> None:
+    """Log what this micro-batch changes about the alerts: windows newly flagged, flagged with other figures, or no longer."""
+    parts = stored(spark, f"{root}/parts", f"{PARTS}, batch BIGINT").where(F.col("batch") <= number)
+    windows = written(parts.groupBy("window_time").agg(F.sum("_n").alias("n"), F.sum("_k_NEGATIVE").alias("k")))
+    flagged, before = unusual_windows(windows), read_alerts(spark, root, number - 1)
+    raised = flagged.exceptAll(before).withColumn("raised", F.lit(True))
+    withdrawn = before.join(flagged, "window_time", "left_anti").withColumn("raised", F.lit(False))
+    write_batch(raised.unionByName(withdrawn), f"{root}/alerts", number)
+
+
+def read_alerts(spark: SparkSession, root: str, until: int | None = None) -> DataFrame:
+    """The alerts that stand after the micro-batch ``until`` (the last one, unless given)."""
+    log = stored(spark, f"{root}/alerts", f"{ALERTS}, raised BOOLEAN, batch BIGINT")
+    log = log if until is None else log.where(F.col("batch") <= until)
+    columns = [c for c in log.columns if c not in ("window_time", "batch")]
+    latest = log.groupBy("window_time").agg(F.max_by(F.struct(*columns), "batch").alias("last"))
+    return latest.where("last.raised").select("window_time", *(f"last.{c}" for c in columns[:-1]))
+
+
 def live_mart(spark: SparkSession, source: str, staging: DataFrame, lexicon: DataFrame, root: str, checkpoint: str,
-              available_now: bool = True, seconds: int = WINDOW_SECONDS, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+              available_now: bool = True, seconds: int = WINDOW_SECONDS, max_files_per_trigger: int | None = None,
+              alerts: bool = False) -> list[StreamingQuery]:
     """Keep the mart under ``root`` current with the record stream; read it with ``read_live_mart``.
 
+    With ``alerts`` every micro-batch also updates the log of unusual windows. Each is raised once, and
+    withdrawn when late records undo it; ``read_alerts`` gives those that stand.
+
     Records that do not decode are set aside under ``root/quarantine`` by a second query. Posts that
     ``staging`` does not know when their record is read are left out.
     """
@@ -77,6 +105,8 @@ def live_mart(spark: SparkSession, source: str, staging: DataFrame, lexicon: Dat
         days = parts.where(F.col("batch") == number).select("day").distinct()
         mart = M.rollup_parts(parts.join(days, "day", "left_semi"), ["day", "window_time"])
         mart.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{root}/mart")
+        if alerts:
+            _write_alerts(spark, root, number)
 
     posts = changed_posts(read_records(spark, source, max_files_per_trigger))
     writer = posts.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/mart").foreachBatch(update)
@@ -102,3 +132,12 @@ w AS (SELECT *, """ + WEIGHTS_SQL + """ FROM h),
 timed AS (SELECT make_timestamp(CAST(floor(epoch(ts) / 900) AS BIGINT) * 900000000) AS window_time, """ + SCORES_SQL + """ FROM w)""")
 
 LIVE_MART_SQL = LIVE_POSTS_SQL + "\nSELECT window_time," + M.MEASURES_SQL + "\nFROM timed GROUP BY window_time"
+
+MOOD_ALERTS_SQL = LIVE_POSTS_SQL + """,
+counts AS (SELECT window_time AS w, count(*) AS n, count(*) FILTER (WHERE label = 'NEGATIVE') AS k FROM timed GROUP BY 1),
+history AS (SELECT a.w, a.n, a.k, CAST(sum(b.n) AS BIGINT) AS h, CAST(sum(b.k) AS BIGINT) AS bad FROM counts a JOIN counts b
+            ON b.w < a.w AND b.w >= a.w - INTERVAL 24 HOUR GROUP BY ALL)
+SELECT w AS window_time, n AS count_tweets, CAST((20000 * k + n) // (2 * n) AS DOUBLE) / 10000 AS perc_tweet_negative,
+       CAST((20000 * bad + h) // (2 * h) AS DOUBLE) / 10000 AS expected_negative
+FROM history WHERE w >= (SELECT min(w) FROM counts) + INTERVAL 24 HOUR AND k * h > n * bad
+  AND CAST(k * h - n * bad AS HUGEINT) * (k * h - n * bad) > CAST(9 * n AS HUGEINT) * bad * (h - bad)"""
