@@ -1,6 +1,7 @@
 """Token counts under a unigram model, computed once for each shared beginning of words.
 
-A text is cut at white space into pre-tokens, each with one space before it. A pre-token is split
+A text is cut at white space into pre-tokens, each with one space before it. White space beyond that,
+such as line breaks, tabs and further spaces, makes pre-tokens of its own. A pre-token is split
 into the vocabulary's pieces with the highest total score; its count is the number of those pieces.
 Distinct pre-tokens are put into a trie. Going down the trie level by level, each node gets the best
 score of the bytes on its path from the nodes above it, so pre-tokens with the same beginning share
@@ -114,6 +115,16 @@ def read_pieces(model_file: str) -> list[bytes]:
     return [model.id_to_piece(i).replace("▁", " ").encode() for i in sorted(usual, key=lambda i: (-model.get_score(i), i))]
 
 
+def spaces_between(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each run of white space, without the one space that belongs to the word after it."""
+    cuts = np.unique(np.concatenate([starts, ends, offsets]))
+    first, last = cuts[:-1], cuts[1:]
+    space = ~np.isin(first, starts, assume_unique=True)
+    first, last = first[space], last[space]
+    last = last - (np.isin(last, starts) & ~np.isin(last, offsets) & (data[last - 1] == 32))
+    return first[last > first], last[last > first]
+
+
 def token_count(pieces: Pieces, text: Column) -> Column:
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
@@ -123,6 +134,10 @@ def token_count(pieces: Pieces, text: Column) -> Column:
             _, one, which = np.unique(range_hashes(data, starts, ends, any_case=False), return_index=True, return_inverse=True)
             sums = np.concatenate([[0], np.cumsum(pieces.counts(data, starts[one], (ends - starts)[one])[which])])
             out[row:row + len(first) - 1] = sums[first[1:]] - sums[first[:-1]]
+            begin, end = spaces_between(data, offsets, starts, ends)
+            _, one, which = np.unique(range_hashes(data, begin, end, any_case=False), return_index=True, return_inverse=True)
+            tokens = np.array([pieces.count(data[begin[i]:end[i]].tobytes()) for i in one], dtype=np.int64)
+            np.add.at(out, row + np.searchsorted(offsets, begin, side="right") - 1, tokens[which])
         return pa.array(out)
 
     return count(text.cast("binary"))

@@ -165,8 +165,16 @@ def test_templates_fold_constants_and_name_nothing_else():
 def test_token_counts_match_one_word_at_a_time(docs):
     pieces = token_counts.Pieces([p.encode() for p in (" the", " ", "w", "1", "12", " w", " w1", "ch", "ang", "ed", "é")])
     rows = docs.withColumn("n", token_counts.token_count(pieces, docs.text)).collect()
-    for r in rows[:-8]:
-        assert r.n == sum(pieces.count(b" " + w.encode()) for w in re.findall(WORD, r.text or ""))
+    for r in rows:
+        gaps = re.sub(WORD, "x", r.text or "").replace(" x", "x").split("x")  # a space before a word is part of it
+        assert r.n == sum(pieces.count(b" " + w.encode()) for w in re.findall(WORD, r.text or "")) + sum(pieces.count(g.encode()) for g in gaps if g)
+
+
+def test_white_space_has_tokens_of_its_own(spark):
+    pieces = token_counts.Pieces([p.encode() for p in (" a", " ", "    ", "\n", "b")])
+    texts = {"a": 1, "a a": 2, "a\na": 3, "a\n    a": 2 + 1 + 3, "a     a": 2 + 1, "\ta": 2, " a": 1, "a ": 2, "   ": 3, "\n\n": 2, "": 0, None: 0, "a\n b": 1 + 1 + 2}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.n for r in rows.withColumn("n", token_counts.token_count(pieces, rows.text)).collect()} == texts
 
 
 def test_personal_data_spreads_to_repeated_mentions_only():
