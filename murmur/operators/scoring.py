@@ -147,11 +147,14 @@ def label_check(scores: DataFrame) -> DataFrame:
 
 
 def scorer_agreement(staging: DataFrame, scores: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Confusion table of the service's label against the lexicon label over detail rows."""
-    lex = LexiconScorer(lexicon).score(staging.select("tweet_id", "text")).select(
-        "tweet_id", F.col("label").alias("lexicon_label"))
-    d = lex.join(scores.select("tweet_id", F.col("label").alias("service_label")), "tweet_id")
-    return d.groupBy("service_label", "lexicon_label").agg(F.count(F.lit(1)).alias("rows"))
+    """Confusion table of the service's label against the lexicon label over detail rows.
+
+    Both sides are counted by post and label first, so a post's repeats are multiplied, not paired.
+    """
+    lex = LexiconScorer(lexicon).score(staging.select("tweet_id", "text")).groupBy("tweet_id", F.col("label").alias("lexicon_label")).agg(
+        F.count(F.lit(1)).alias("staged"))
+    service = scores.groupBy("tweet_id", F.col("label").alias("service_label")).agg(F.count(F.lit(1)).alias("scored"))
+    return lex.join(service, "tweet_id").groupBy("service_label", "lexicon_label").agg(F.sum(F.col("staged") * F.col("scored")).alias("rows"))
 
 
 # DuckDB reference SQL over views named like the input tables.

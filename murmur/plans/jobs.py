@@ -85,7 +85,10 @@ def keyword_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detail_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.detail_join(*_posts_and_scores(spark, data_dir))
+    """Export the detail rows as CSV with a header, and return the export as the warehouse reads it."""
+    path = f"{fresh_path(spark, 'detail-export')}/detail_csv"
+    files.write_detail_csv(M.detail_join(*_posts_and_scores(spark, data_dir)), path)
+    return files.read_detail_csv(spark, path)
 
 
 def unique_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -445,8 +448,11 @@ def cap_corrected_mood(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- the post stream --------------------------------------------------------------------------
 
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the staged posts to a stream folder, and return the records."""
     use_utc(spark)
-    return P.publish_records(T.staged_posts(spark, data_dir))
+    records = written(P.publish_records(T.staged_posts(spark, data_dir)))
+    P.write_records(records, f"{fresh_path(spark, 'stream-publish')}/records")
+    return records
 
 
 def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
