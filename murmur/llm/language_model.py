@@ -39,7 +39,7 @@ from murmur.session import written
 
 #: Words in the longest n-grams.
 ORDER = 3
-BLOCK_ROWS = 1_000
+BLOCK_ROWS = 500
 #: Keys that a bucket adds up at the same time.
 RANGE_KEYS = 500_000
 _END = np.uint64(0x5851F42D4C957F2D)
@@ -73,12 +73,12 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndar
 
 
 def _packed(keys: np.ndarray) -> bytes:
-    """Ascending keys as their distances, whose upper bytes are mostly zero and take no room when sent."""
-    return planes(np.diff(keys, prepend=np.uint64(0)))
+    """Ascending keys as their distances, compressed: about half of their size."""
+    return ZstdCompressor(1).compress(planes(np.diff(keys, prepend=np.uint64(0))))
 
 
 def _unpacked(data: pa.Scalar) -> np.ndarray:
-    return np.cumsum(from_planes(data, np.uint64), dtype=np.uint64)
+    return np.cumsum(from_planes(pa.scalar(ZstdDecompressor().decompress(data.as_py())), np.uint64), dtype=np.uint64)
 
 
 def _own_counts(keys: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,7 +145,7 @@ def _totals(table: pa.Table) -> pa.Table:
                 other = total[start:end] != counts[start:end]
                 other_keys[block].append(keys[block][part][other])
                 other_counts[block].append(total[start:end][other])
-        out.append([*(_packed(np.concatenate(k)) for k in other_keys), b""])
+        out.append([*(_packed(np.concatenate(k)) for k in other_keys), _packed(np.zeros(0, dtype=np.uint64))])
         out.append([*(planes(np.concatenate(n)) for n in other_counts), b""])
     empty = [0] * len(table)
     return pa.table([pa.array(c, t) for c, t in zip(
