@@ -28,6 +28,7 @@ from murmur.operators import reports as RP
 from murmur.operators import responses as R
 from murmur.operators import scoring as SC
 from murmur.operators import selection as S
+from murmur.operators import themes as TH
 from murmur.session import fresh_path, use_utc, work_root, written
 from murmur.plans import maintenance as MT
 from murmur.plans import pipeline as PL
@@ -435,6 +436,11 @@ def coordinated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return NW.coordinated_accounts(T.staged_posts(spark, data_dir))
 
 
+def post_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What people talk about: themes of the staged posts, with their volume and mood per day."""
+    return TH.post_themes(*_posts_and_scores(spark, data_dir))
+
+
 def mood_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """What moved the mean positive score from one day to the next."""
     return MD.mood_drivers(*_posts_and_scores(spark, data_dir))
