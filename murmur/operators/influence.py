@@ -31,7 +31,7 @@ def retweet_edges(responses: DataFrame) -> DataFrame:
     The source is the author's username from the same response, the target the name after ``RT @``.
     """
     author = F.get(F.filter("includes.users", lambda u: u["id"] == F.col("p.author_id")), 0)["username"]
-    posts = kept_attempts(responses).select("includes.users", "includes", F.explode("data").alias("p"))
+    posts = kept_attempts(responses).select("includes", F.explode("data").alias("p"))
     pairs = posts.where(F.col("p.text").rlike(_RETWEET)).select(
         F.lower(author).alias("source"), F.lower(F.regexp_extract("p.text", _RETWEET, 1)).alias("target"))
     return pairs.where("source <> target").distinct()

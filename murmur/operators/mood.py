@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from murmur.functions.text import normalize_place
 from murmur.functions.time import parse_iso_time, parse_slice_key
 from murmur.operators import mart as M
-from murmur.operators.responses import (INGEST_RESPONSES_SQL, ISO_TS_SQL, MISSING_PAGES_SQL, KEPT_ATTEMPTS_SQL, _only_fields, ingest_responses,
-                                        kept_attempts, missing_pages)
+from murmur.operators.responses import (INGEST_RESPONSES_SQL, ISO_TS_SQL, KEPT_ATTEMPTS_SQL, MISSING_PAGES_SQL, ingest_responses,
+                                        kept_attempts, missing_pages, only_fields)
 from murmur.operators.scoring import HITS_SQL, LEXICON_SQL, SCORES_SQL, WEIGHTS_SQL, LexiconScorer
 from murmur.schemas import LABELS, SLICE_SECONDS
 from murmur.session import written
@@ -51,7 +51,7 @@ def cap_corrected_mood(responses: DataFrame, lexicon: DataFrame, seconds: int =
     posts cover only the end of the slice, from the earliest of them on, and count for all of it at that rate.
     """
     same = ["topic", "slice_key"]
-    kept = kept_attempts(responses.withColumn("data", _only_fields("id", "created_at")))
+    kept = kept_attempts(responses.withColumn("data", only_fields("id", "created_at")))
     start = parse_slice_key("slice_key")
     posts = kept.select(*same, F.inline("data")).where("id is not null").withColumn("ts", F.unix_micros(parse_iso_time("created_at")))
     into = F.col("ts") - F.unix_micros(start)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from murmur.functions.rounding import hundredths, mean_from_hundredths
 from murmur.functions.time import parse_iso_time, parse_staging_time
 from murmur.operators.graph import components
-from murmur.operators.responses import (INGEST_RESPONSES_SQL, ISO_TS_SQL, KEPT_ATTEMPTS_SQL, _only_fields, ingest_responses, kept_attempts)
+from murmur.operators.responses import (INGEST_RESPONSES_SQL, ISO_TS_SQL, KEPT_ATTEMPTS_SQL, ingest_responses, kept_attempts,
+                                        only_fields)
 from murmur.operators.scoring import HITS_SQL, LEXICON_SQL, SCORES_SQL, WEIGHTS_SQL, LexiconScorer
 from murmur.session import written
 
@@ -19,7 +20,7 @@ def conversation_threads(responses: DataFrame, lexicon: DataFrame) -> DataFrame:
     A thread is named by its smallest id, which may be that of a post only referred to. Its scores are the
     means over the staging rows of its posts.
     """
-    kept = kept_attempts(responses.withColumn("data", _only_fields("id", "author_id", "created_at", "referenced_tweets")))
+    kept = kept_attempts(responses.withColumn("data", only_fields("id", "author_id", "created_at", "referenced_tweets")))
     posts = written(kept.select(F.inline("data")).where("id is not null").select(
         "id", "author_id", parse_iso_time("created_at").alias("ts"), F.col("referenced_tweets.id").alias("refs")))
     links = written(posts.select(F.col("id").alias("a"), F.explode("refs").alias("b")).where("b is not null").distinct())

@@ -237,7 +237,7 @@ def _oldest_per_reference(posts: DataFrame) -> DataFrame:
     return oldest.drop("_solo")
 
 
-def _only_fields(*names: str) -> Column:
+def only_fields(*names: str) -> Column:
     """The posts of a response with these fields only, so that the scan reads no others."""
     return F.transform(F.arrays_zip(*(F.col(f"data.{name}") for name in names)), lambda p: F.struct(
         *(p[name].alias(name) for name in names)))
@@ -246,7 +246,7 @@ def _only_fields(*names: str) -> Column:
 def _narrow_posts(responses: DataFrame) -> DataFrame:
     """One narrow row per post of each kept attempt: ids, first reference, time and position."""
     ok = successful_attempts(responses)
-    narrow = F.transform(_only_fields("id", "created_at", "referenced_tweets"), lambda p, i: F.struct(
+    narrow = F.transform(only_fields("id", "created_at", "referenced_tweets"), lambda p, i: F.struct(
         i.alias("pos"), p["id"].alias("tweet_id"), p["created_at"].alias("created_at"),
         first_reference_id(p["referenced_tweets"]).alias("ref")))
     pages = _latest_pages(ok.select("request_id", *PAGE_KEYS, "fetched_at", narrow.alias("_posts")))
@@ -284,7 +284,7 @@ def slice_cap(responses: DataFrame, n: int = 100) -> DataFrame:
     """At most ``n`` posts per (topic, slice_key), the newest (ISO time descending, nulls last,
     then tweet_id descending), with their rank. Spark evaluates the rank filter as a
     per-partition group limit before the exchange."""
-    ok = kept_attempts(responses.withColumn("data", _only_fields("id", "created_at")))
+    ok = kept_attempts(responses.withColumn("data", only_fields("id", "created_at")))
     p = ok.select("topic", "slice_key", F.inline(F.transform(
         "data", lambda x: F.struct(x["id"].alias("tweet_id"), x["created_at"].alias("created_at")))))
     p = p.groupBy("topic", "slice_key", "tweet_id").agg(
@@ -338,7 +338,7 @@ def ingest_counts(staging: DataFrame) -> DataFrame:
 
 def topic_window_volume(responses: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Distinct posts and authors per topic and window of post time, from kept attempts."""
-    ok = kept_attempts(responses.withColumn("data", _only_fields("id", "author_id", "created_at")))
+    ok = kept_attempts(responses.withColumn("data", only_fields("id", "author_id", "created_at")))
     p = ok.select("topic", F.inline(F.transform("data", lambda x: F.struct(
         x["id"].alias("tweet_id"), x["author_id"].alias("author_id"),
         parse_iso_time(x["created_at"]).alias("ts")))))
@@ -354,7 +354,7 @@ def missing_pages(responses: DataFrame) -> DataFrame:
     A page that was requested and failed is left to ``ingest_resume``.
     """
     same_slice = ["topic", "slice_key"]
-    kept = kept_attempts(responses.withColumn("data", _only_fields("id", "created_at")))
+    kept = kept_attempts(responses.withColumn("data", only_fields("id", "created_at")))
     announced = kept.where("meta.next_token is not null").select(*same_slice, F.col("meta.next_token").alias("cursor")).distinct()
     missing = announced.join(responses.select(*PAGE_KEYS), PAGE_KEYS, "left_anti")
     posts = kept.join(missing, same_slice, "left_semi").select(*same_slice, F.inline("data")).where("id is not null")
