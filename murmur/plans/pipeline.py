@@ -25,6 +25,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from murmur.operators import mart as M
 from murmur.operators import responses as R
@@ -36,7 +37,8 @@ from murmur.sources import files, warehouse
 from murmur.sources.files import SLICE
 from murmur.streaming.publish import publish_records, write_records
 
-PARTS = (f"topic STRING, slice_key STRING, run BIGINT, window_time TIMESTAMP, {', '.join(f'{c} BIGINT' for c in M.PART_COLUMNS)}")
+PARTS = T.StructType([T.StructField("topic", T.StringType()), T.StructField("slice_key", T.StringType()),
+                      T.StructField("window_time", T.TimestampType()), *(T.StructField(c, T.LongType()) for c in M.PART_COLUMNS)])
 
 
 def ingest_job(spark: SparkSession, responses: DataFrame, staging_path: str,
@@ -66,27 +68,22 @@ def scoring_job(spark: SparkSession, staging_path: str, scorer, scores_path: str
     """
     staging = files.read_staging(spark, staging_path, slices)
     scored = written(scorer.score(staging.select(*SLICE, "tweet_id", "created_at", "text")).drop("text"))
-    files.write_scores(scored, scores_path, slices)
-    run = time.time_ns()
+    slices, run = scored if slices is None else slices, time.time_ns()
+    files.write_scores(scored, scores_path, run, slices)
     if parts_path:
         parts = M.score_parts(M.timed(scored, seconds), [*SLICE, "window_time"])
-        marks = (scored if slices is None else slices).select(*SLICE).distinct()
-        (parts.unionByName(marks, allowMissingColumns=True).withColumn("run", F.lit(run)).coalesce(8)
-         .write.mode("append").parquet(parts_path))
+        files.append_run(parts.coalesce(8), parts_path, run, slices, "parquet")
     return run
 
 
-def _latest_parts(spark: SparkSession, parts_path: str, until: int | None = None) -> DataFrame:
-    """Each slice's parts from its latest run (up to the run ``until``)."""
-    log = spark.read.schema(PARTS).parquet(parts_path)
-    log = log if until is None else log.where(F.col("run") <= until)
-    latest = log.groupBy(*SLICE).agg(F.max("run").alias("run"))
-    return log.where("window_time is not null").join(latest, [*SLICE, "run"], "left_semi")
+def _parts(spark: SparkSession, parts_path: str, until: int | None = None) -> DataFrame:
+    """What each slice adds to the windows of the mart, as of the run ``until``."""
+    return files.latest_runs(spark, parts_path, PARTS, "parquet", "window_time", until)
 
 
 def read_mart(spark: SparkSession, parts_path: str, until: int | None = None, windows: DataFrame | None = None) -> DataFrame:
     """The mart of all slices as it was after the run ``until`` (now, unless given), or only some ``windows`` of it."""
-    parts = _latest_parts(spark, parts_path, until)
+    parts = _parts(spark, parts_path, until)
     parts = parts if windows is None else parts.join(windows, "window_time", "left_semi")
     return M.rollup_parts(parts, ["window_time"]).select(*MART_COLUMNS)
 
@@ -132,7 +129,7 @@ def refresh(spark: SparkSession, responses: DataFrame, fetched: DataFrame, score
     slices = written(fetched.select(*SLICE).distinct())
     before = time.time_ns()
     run = _process(spark, responses.join(slices, SLICE, "left_semi"), scorer, root)
-    windows = written(_touched_windows(spark, f"{root}/parts", run, before))
+    windows = written(_touched_windows(spark, f"{root}/parts", slices, before))
     old, new = (written(read_mart(spark, f"{root}/parts", until, windows)) for until in (before, run))
     if not spark.catalog.tableExists(table):
         warehouse.define_table(spark, table, MART_TABLE, f"{root}/{table}/v-initial")
@@ -141,11 +138,10 @@ def refresh(spark: SparkSession, responses: DataFrame, fetched: DataFrame, score
     return mart_changes(old, new)
 
 
-def _touched_windows(spark: SparkSession, parts_path: str, run: int, before: int) -> DataFrame:
-    """Windows to which the slices of a run add something, or added something before it."""
-    parts = spark.read.schema(PARTS).parquet(parts_path).where(F.col("run") == run)
-    earlier = _latest_parts(spark, parts_path, before).join(parts.select(*SLICE).distinct(), SLICE, "left_semi")
-    return parts.union(earlier).where("window_time is not null").select("window_time").distinct()
+def _touched_windows(spark: SparkSession, parts_path: str, slices: DataFrame, before: int) -> DataFrame:
+    """Windows to which some slices add something now, or added something before."""
+    both = _parts(spark, parts_path).union(_parts(spark, parts_path, before))
+    return both.join(slices, SLICE, "left_semi").select("window_time").distinct()
 
 
 def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:

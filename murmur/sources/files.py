@@ -1,9 +1,10 @@
 """Staging and score files, and the CSV exports the warehouse loads.
 
-Every read passes a declared schema. Staging and scores are JSON partitioned by topic and
+Every read passes a declared schema. Staging is JSON partitioned by topic and
 slice, written with dynamic partition overwrite, so processing a slice again
 replaces exactly that slice. A slice left without rows gets one row of nulls in their place,
-which readers skip. The detail CSV uses RFC 4180 quoting (a quote is
+which readers skip. Scores, and what slices add to the mart, are logs in which the latest run of
+a slice counts. The detail CSV uses RFC 4180 quoting (a quote is
 escaped by doubling it), keeps outer spaces, and writes NULL as ``\\N`` (a string
 that reads like it gets one more backslash), so names with commas, quotes,
 newlines and outer spaces, empty strings and NULLs all survive the round trip.
@@ -42,12 +43,15 @@ DETAIL_CSV_OPTIONS = {
 SLICE = ["topic", "slice_key"]
 
 
-def _write_slices(rows: DataFrame, path: str, slices: DataFrame | None) -> None:
-    """Replace the slices that have rows, and those of ``slices`` that have none any more.
+def write_staging(staging: DataFrame, path: str, slices: DataFrame | None = None) -> None:
+    """Write staging rows as JSON under ``topic=/slice_key=`` folders.
 
+    The slices present in ``staging`` are replaced, and those of ``slices`` (columns topic and
+    slice_key) too, even if they have no rows now; all others stay as they are.
     Null fields are written explicitly so every file carries all columns. Rows are
     gathered by slice first, so files follow slices; very large slices are split.
     """
+    rows = staging.select(*STAGING_COLUMNS, *SLICE)
     if slices is not None:
         emptied = slices.select(*SLICE).distinct().join(rows.select(*SLICE), SLICE, "left_anti")
         rows = rows.unionByName(emptied, allowMissingColumns=True)
@@ -56,28 +60,14 @@ def _write_slices(rows: DataFrame, path: str, slices: DataFrame | None) -> None:
      .option("ignoreNullFields", "false").partitionBy(*SLICE).json(path))
 
 
-def _read_slices(spark: SparkSession, path: str, schema: T.StructType, slices: DataFrame | None, *known: str) -> DataFrame:
-    """The rows that have a value in one of the ``known`` columns, so all but the marks of empty slices."""
-    rows = spark.read.schema(schema).json(path)
-    if slices is not None:  # the bounds keep the folders of all other times unread
-        first, last = slices.agg(F.min("slice_key"), F.max("slice_key")).first()
-        rows = rows.where(F.col("slice_key").between(first, last)).join(slices.select(*SLICE).distinct(), SLICE, "left_semi")
-    return rows.where(F.coalesce(*known).isNotNull()).select(*schema.names)
-
-
-def write_staging(staging: DataFrame, path: str, slices: DataFrame | None = None) -> None:
-    """Write staging rows as JSON under ``topic=/slice_key=`` folders.
-
-    The slices present in ``staging`` are replaced, and those of ``slices`` (columns topic and
-    slice_key) too, even if they have no rows now; all others stay as they are.
-    """
-    _write_slices(staging.select(*STAGING_COLUMNS, *SLICE), path, slices)
-
-
 def read_staging(spark: SparkSession, path: str, slices: DataFrame | None = None) -> DataFrame:
     """Read staging files (JSON lines or one-line arrays), all or those of some ``slices``; topic and
     slice come from the folders."""
-    return _read_slices(spark, path, STAGING_FILE, slices, "tweet_id", "text")
+    rows = spark.read.schema(STAGING_FILE).json(path)
+    if slices is not None:  # the bounds keep the folders of all other times unread
+        first, last = slices.agg(F.min("slice_key"), F.max("slice_key")).first()
+        rows = rows.where(F.col("slice_key").between(first, last)).join(slices.select(*SLICE).distinct(), SLICE, "left_semi")
+    return rows.where(F.coalesce("tweet_id", "text").isNotNull()).select(*STAGING_FILE.names)
 
 
 def append_new(rows: DataFrame, path: str, key: list[str], within: str) -> None:
@@ -99,15 +89,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
-def write_scores(scores: DataFrame, path: str, slices: DataFrame | None = None, keep_text: bool = False) -> None:
-    """Write score rows as JSON under ``topic=/slice_key=`` folders, replacing slices as ``write_staging``
-    does; the text is dropped unless ``keep_text``, since staging holds it."""
-    _write_slices(scores.select("tweet_id", *SCORE_COLUMNS, "label", *(["text"] if keep_text else []), *SLICE), path, slices)
+def append_run(rows: DataFrame, path: str, run: int, slices: DataFrame, fmt: str) -> None:
+    """Log what a run made of some ``slices``: its rows, and a row for each slice itself, so that one
+    left without rows is known too. Nothing is rewritten; readers take the latest run of each slice."""
+    marked = rows.unionByName(slices.select(*SLICE).distinct(), allowMissingColumns=True).withColumn("run", F.lit(run))
+    marked.write.mode("append").option("ignoreNullFields", "false").format(fmt).save(path)
+
+
+def latest_runs(spark: SparkSession, path: str, schema: T.StructType, fmt: str, known: str, until: int | None = None) -> DataFrame:
+    """The rows of each slice's latest run (up to the run ``until``) in a log of ``append_run``. The column
+    ``known`` is null in the rows that only name a slice."""
+    log = spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.LongType())])).format(fmt).load(path)
+    log = log if until is None else log.where(F.col("run") <= until)
+    latest = log.groupBy(*SLICE).agg(F.max("run").alias("run"))
+    return log.where(F.col(known).isNotNull()).join(latest, [*SLICE, "run"], "left_semi")
+
+
+def write_scores(scores: DataFrame, path: str, run: int, slices: DataFrame, keep_text: bool = False) -> None:
+    """Append the scores of some ``slices`` as JSON, in place of those of earlier runs; the text is dropped
+    unless ``keep_text``, since staging holds it."""
+    append_run(scores.select("tweet_id", *SCORE_COLUMNS, "label", *(["text"] if keep_text else []), *SLICE), path, run, slices, "json")
 
 
-def read_scores(spark: SparkSession, path: str, slices: DataFrame | None = None) -> DataFrame:
-    """Read score files, all or those of some ``slices``; a ``text`` field, where present, is ignored."""
-    return _read_slices(spark, path, SCORE_FILE, slices, "tweet_id", "label")
+def read_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Read the current scores of all slices; a ``text`` field, where present, is ignored."""
+    return latest_runs(spark, path, SCORE_FILE, "json", "tweet_id").drop("run")
 
 
 def _replaced(field: T.StructField, pattern: str, replacement: str) -> Column:
