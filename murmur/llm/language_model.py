@@ -39,7 +39,7 @@ from murmur.session import written
 
 #: Words in the longest n-grams.
 ORDER = 3
-BLOCK_ROWS = 500
+BLOCK_ROWS = 1_000
 #: Keys that a bucket adds up at the same time.
 RANGE_KEYS = 500_000
 _END = np.uint64(0x5851F42D4C957F2D)
@@ -207,7 +207,7 @@ def scored(docs: DataFrame, prior: float = 1_000.0) -> DataFrame:
     """
     docs = text_batches(docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")).withColumn("text", F.col("text").cast("binary"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = _block_counts(docs.select("block", "text", "learn"), 2 * partitions)
+    counts = _block_counts(docs.select("block", "text", "learn"), 4 * partitions)
     totals = written(counts.groupBy("bucket").applyInArrow(_totals, f"block bigint, {_COUNTS}, n bigint, v bigint"))
     n, v = totals.where("block is null").agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
     kept = docs.drop("text", "learn", "block").schema
