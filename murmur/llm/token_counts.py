@@ -115,14 +115,15 @@ def read_pieces(model_file: str) -> list[bytes]:
     return [model.id_to_piece(i).replace("▁", " ").encode() for i in sorted(usual, key=lambda i: (-model.get_score(i), i))]
 
 
-def spaces_between(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def spaces_between(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each run of white space, without the one space that belongs to the word after it."""
-    cuts = np.unique(np.concatenate([starts, ends, offsets]))
-    first, last = cuts[:-1], cuts[1:]
-    space = ~np.isin(first, starts, assume_unique=True)
-    first, last = first[space], last[space]
-    last = last - (np.isin(last, starts) & ~np.isin(last, offsets) & (data[last - 1] == 32))
-    return first[last > first], last[last > first]
+    filled = np.flatnonzero(first[1:] > first[:-1])  # rows with words
+    before, after = np.concatenate([[0], ends[:-1]])[:len(starts)], offsets[:-1].copy()
+    before[first[filled]] = offsets[filled]
+    after[filled] = ends[first[filled + 1] - 1]
+    until = starts - ((starts > before) & (data[starts - 1] == 32))
+    inner, last = until > before, offsets[1:] > after
+    return np.concatenate([before[inner], after[last]]), np.concatenate([until[inner], offsets[1:][last]])
 
 
 def token_count(pieces: Pieces, text: Column) -> Column:
@@ -134,7 +135,7 @@ def token_count(pieces: Pieces, text: Column) -> Column:
             _, one, which = np.unique(range_hashes(data, starts, ends, any_case=False), return_index=True, return_inverse=True)
             sums = np.concatenate([[0], np.cumsum(pieces.counts(data, starts[one], (ends - starts)[one])[which])])
             out[row:row + len(first) - 1] = sums[first[1:]] - sums[first[:-1]]
-            begin, end = spaces_between(data, offsets, starts, ends)
+            begin, end = spaces_between(data, offsets, starts, ends, first)
             _, one, which = np.unique(range_hashes(data, begin, end, any_case=False), return_index=True, return_inverse=True)
             tokens = np.array([pieces.count(data[begin[i]:end[i]].tobytes()) for i in one], dtype=np.int64)
             np.add.at(out, row + np.searchsorted(offsets, begin, side="right") - 1, tokens[which])
