@@ -57,10 +57,13 @@ def start_file_query(df: DataFrame, sink: str, checkpoint: str, name: str | None
     return trigger(w.outputMode("append"), available_now, interval).start()
 
 
-def write_batch(rows: DataFrame, sink: str, number: int) -> None:
-    """Keep the rows of a micro-batch under ``sink/batch=<number>``, in place of those an earlier try left there."""
+def write_batch(rows: DataFrame, sink: str, number: int, *within: str) -> None:
+    """Keep the rows of a micro-batch under ``sink/batch=<number>``, in place of those an earlier try left there.
+
+    The columns ``within`` make further folders below it.
+    """
     (rows.withColumn("batch", F.lit(number)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(sink))
+     .partitionBy("batch", *within).parquet(sink))
 
 
 def stored(spark: SparkSession, sink: str, schema: str | StructType) -> DataFrame:

@@ -1,65 +1,49 @@
 """A sentiment mart kept current by the post stream.
 
-A post counts once, with the text of its first arrival, however often it is delivered. Spark's state
-store remembers that first arrival of every post. A post seen for the first time adds its scores to
-its window; an earlier arrival that is read later with another text takes the old scores out and puts
-the new ones in. Each micro-batch writes what it adds under its own number and then rewrites the days
-of the mart that it touched, so a batch that runs again after a stop changes nothing, and neither the
-order of the records nor the cut into batches alters the result.
-
-The state has no time limit, since a record counts however late it is read. It is kept by tweet id,
-so it is spread over all executors.
+A post counts once, with the text of its first arrival, however often it is delivered. Each micro-batch
+logs the first arrival of each of its posts, with its scores, by the day of the post. Then it works out
+anew the days of the mart that it touched, from the first arrival of every post logged for them. So a
+record may be late or repeated, a batch that runs again after a stop changes nothing, and neither the
+order of the records nor the cut into batches alters the result. The mart is stored as exact sums, from
+which its means and shares and the alerts are read.
+
+Nothing but the log remembers what was read: there is no state to hold in memory or to expire, and a
+micro-batch reads no other days than its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from murmur.functions.time import parse_staging_time, time_bucket
 from murmur.operators import mart as M
 from murmur.operators.mood import unusual_windows
 from murmur.operators.scoring import HITS_SQL, LEXICON_SQL, SCORES_SQL, WEIGHTS_SQL, LexiconScorer
-from murmur.schemas import MART, MART_COLUMNS, WINDOW_SECONDS
-from murmur.session import written
+from murmur.schemas import MART_COLUMNS, SCORE_COLUMNS, WINDOW_SECONDS
 from murmur.streaming.consume import read_records, start_file_query, stored, trigger, write_batch
 from murmur.streaming.payload import DECODE_PAYLOAD_SQL, decode_payload, quarantine_reason
 
-CHANGES = "tweet_id STRING, text STRING, sign INT"
-_FIRST = "arrival BIGINT, sequence_number STRING, pos INT, text STRING"
+ARRIVAL = ("arrival", "sequence_number", "pos")
+_ARRIVED = "tweet_id STRING, arrival BIGINT, sequence_number STRING, pos INT"
+TEXTS = f"{_ARRIVED}, text STRING, batch BIGINT"
+POSTS = f"{_ARRIVED}, window_time TIMESTAMP, {', '.join(f'{c} DOUBLE' for c in SCORE_COLUMNS)}, label STRING, batch BIGINT, day DATE"
 PARTS = f"window_time TIMESTAMP, {', '.join(f'{c} BIGINT' for c in M.PART_COLUMNS)}"
 
 
-def _first_arrival(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Remember a post's first arrival; give its text to add and, if another one counted so far, that to take out."""
-    held = state.get if state.exists else None
-    first = min([*(row for rows in batches for row in rows[["arrival", "sequence_number", "pos", "text"]].itertuples(index=False, name=None)),
-                 *([held] if held else [])])
-    if held != first:
-        state.update(tuple(first))
-    if held is None or held[3] != first[3]:
-        texts = [(first[3], 1)] + ([(held[3], -1)] if held else [])
-        yield pd.DataFrame({"tweet_id": key[0], "text": [t for t, _ in texts], "sign": [s for _, s in texts]})
-
-
-def changed_posts(records: DataFrame) -> DataFrame:
-    """Texts that start (sign 1) or cease (-1) to count as the first of their post, over a record stream."""
-    posts = decode_payload(records, F.unix_micros("arrival_time").alias("arrival")).where("tweet_id is not null and text is not null")
-    return posts.groupBy("tweet_id").applyInPandasWithState(_first_arrival, CHANGES, _FIRST, "update", GroupStateTimeout.NoTimeout)
+def first_arrivals(posts: DataFrame) -> DataFrame:
+    """The row of each post that arrived first."""
+    others = [c for c in posts.columns if c not in ("tweet_id", *ARRIVAL)]
+    return posts.groupBy("tweet_id").agg(F.min(F.struct(*ARRIVAL, *others)).alias("first")).select("tweet_id", "first.*")
 
 
-def _parts(changes: DataFrame, staging: DataFrame, scorer, seconds: int) -> DataFrame:
-    """What some changes add to each window, by the earliest staging time of their posts."""
+def _scored(texts: DataFrame, staging: DataFrame, scorer, seconds: int) -> DataFrame:
+    """Some posts with their scores, and the window of their earliest staging time."""
     times = (staging.select("tweet_id", parse_staging_time("created_at").alias("ts")).where("ts is not null")
-             .join(changes.select("tweet_id"), "tweet_id", "left_semi").groupBy("tweet_id").agg(F.min("ts").alias("ts")))
-    scored = scorer.score(changes).drop("text").join(times, "tweet_id").withColumn("window_time", time_bucket("ts", seconds))
-    signed = M.score_parts(scored, ["window_time", "sign"])
-    return signed.groupBy("window_time").agg(*(F.sum(F.col("sign") * F.col(c)).alias(c) for c in M.PART_COLUMNS))
+             .join(texts.select("tweet_id"), "tweet_id", "left_semi").groupBy("tweet_id").agg(F.min("ts").alias("ts")))
+    return (scorer.score(texts).drop("text").join(times, "tweet_id").withColumn("window_time", time_bucket("ts", seconds))
+            .drop("ts").withColumn("day", F.to_date("window_time")))
 
 
 ALERTS = "window_time TIMESTAMP, count_tweets BIGINT, perc_tweet_negative DOUBLE, expected_negative DOUBLE"
@@ -67,8 +51,7 @@ ALERTS = "window_time TIMESTAMP, count_tweets BIGINT, perc_tweet_negative DOUBLE
 
 def _write_alerts(spark: SparkSession, root: str, number: int) -> None:
     """Log what this micro-batch changes about the alerts: windows newly flagged, flagged with other figures, or no longer."""
-    parts = stored(spark, f"{root}/parts", f"{PARTS}, batch BIGINT").where(F.col("batch") <= number)
-    windows = written(parts.groupBy("window_time").agg(F.sum("_n").alias("n"), F.sum("_k_NEGATIVE").alias("k")))
+    windows = stored(spark, f"{root}/mart", PARTS).select("window_time", F.col("_n").alias("n"), F.col("_k_NEGATIVE").alias("k"))
     flagged, before = unusual_windows(windows), read_alerts(spark, root, number - 1)
     raised = flagged.exceptAll(before).withColumn("raised", F.lit(True))
     withdrawn = before.join(flagged, "window_time", "left_anti").withColumn("raised", F.lit(False))
@@ -98,18 +81,20 @@ def live_mart(spark: SparkSession, source: str, staging: DataFrame, lexicon: Dat
     scorer = LexiconScorer(lexicon)
 
     def update(batch: DataFrame, number: int) -> None:
-        write_batch(batch, f"{root}/changes", number)
-        changes = stored(spark, f"{root}/changes", f"{CHANGES}, batch BIGINT").where(F.col("batch") == number).drop("batch")
-        write_batch(_parts(changes, staging, scorer, seconds), f"{root}/parts", number)
-        parts = stored(spark, f"{root}/parts", f"{PARTS}, batch BIGINT").withColumn("day", F.to_date("window_time"))
-        days = parts.where(F.col("batch") == number).select("day").distinct()
-        mart = M.rollup_parts(parts.join(days, "day", "left_semi"), ["day", "window_time"])
+        this = F.col("batch") == number
+        read = decode_payload(batch, F.unix_micros("arrival_time").alias("arrival")).where("tweet_id is not null and text is not null")
+        write_batch(first_arrivals(read), f"{root}/texts", number)
+        texts = stored(spark, f"{root}/texts", TEXTS).where(this).drop("batch")
+        write_batch(_scored(texts, staging, scorer, seconds), f"{root}/posts", number, "day")
+        posts = stored(spark, f"{root}/posts", POSTS)
+        days = F.broadcast(posts.where(this).select("day").distinct())  # so that the files of other days stay unread
+        mart = M.score_parts(first_arrivals(posts.join(days, "day", "left_semi").drop("batch")), ["day", "window_time"])
         mart.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{root}/mart")
         if alerts:
             _write_alerts(spark, root, number)
 
-    posts = changed_posts(read_records(spark, source, max_files_per_trigger))
-    writer = posts.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/mart").foreachBatch(update)
+    records = read_records(spark, source, max_files_per_trigger)
+    writer = records.writeStream.option("checkpointLocation", f"{checkpoint}/mart").foreachBatch(update)
     return [trigger(writer, available_now).start(),
             start_file_query(quarantine_reason(read_records(spark, source)), f"{root}/quarantine", f"{checkpoint}/quarantine",
                              available_now=available_now)]
@@ -117,7 +102,7 @@ def live_mart(spark: SparkSession, source: str, staging: DataFrame, lexicon: Dat
 
 def read_live_mart(spark: SparkSession, root: str) -> DataFrame:
     """The mart as of the last finished micro-batch."""
-    return stored(spark, f"{root}/mart", MART).select(*MART_COLUMNS)
+    return M.rollup_parts(stored(spark, f"{root}/mart", PARTS), ["window_time"]).select(*MART_COLUMNS)
 
 
 # DuckDB reference SQL over views named like the input tables.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from murmur.plans import jobs
 from murmur.schemas import LEXICON_TERMS, STAGED_POSTS, STREAM_RECORDS
+from murmur.sources.files import path_exists
 from murmur.streaming import live
 
 NOON = dt.datetime(2026, 5, 4, 12)
@@ -46,6 +47,16 @@ def test_any_order_of_batches_with_restarts_gives_the_same_mart(spark, tables, s
     assert [r.sequence_number for r in spark.read.parquet(f"{scratch_dir}/out/quarantine").orderBy("sequence_number").collect()] == ["d", "e"]
 
 
+def test_posts_are_kept_by_day_and_in_no_state(spark, tables, scratch_dir):
+    for records in (RECORDS[:2], [_record("g", 20, ("3", "good"))]):
+        spark.createDataFrame(records, STREAM_RECORDS).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/records")
+        for query in live.live_mart(spark, f"{scratch_dir}/records", *tables, f"{scratch_dir}/out", f"{scratch_dir}/state"):
+            query.awaitTermination()
+    assert not path_exists(spark, f"{scratch_dir}/state/mart/state")
+    posts = spark.read.parquet(f"{scratch_dir}/out/posts").select("batch", F.col("day").cast("string"), "tweet_id").collect()
+    assert sorted(map(tuple, posts)) == [(0, "2026-05-04", "1"), (0, "2026-05-04", "2"), (1, "2026-05-05", "3")]
+
+
 @pytest.mark.parametrize("records", [[], [_record("d", 0, "[cut"), _record("f", 1, "[]")]], ids=["no records", "only bad ones"])
 def test_streams_without_posts_give_empty_results(spark, tables, scratch_dir, records):
     spark.createDataFrame(records, STREAM_RECORDS).coalesce(1).write.parquet(f"{scratch_dir}/stream_records.parquet")
