@@ -67,3 +67,22 @@ def test_streams_without_posts_give_empty_results(spark, tables, scratch_dir, re
     assert jobs.stream_record_quarantine(spark, scratch_dir).count() == len(records)
     assert jobs.stream_dedup_records(spark, scratch_dir).count() == len(records)
     assert jobs.stream_arrival_volume(spark, scratch_dir).count() == min(len(records), 1)
+
+
+def test_alerts_follow_the_stored_mart_and_late_records_undo_them(spark, scratch_dir):
+    """Made-up posts: a calm day, a bad window on the next one, then late good posts for that window."""
+    times = {**{f"c{i}": "2026/05/04-10:00:00" for i in range(40)}, **{f"d{i}": "2026/05/05-10:00:00" for i in range(40)}}
+    staging = spark.createDataFrame(list(times.items()), "tweet_id string, created_at string")
+    lexicon = spark.createDataFrame([("bad", "negative")], LEXICON_TERMS)
+    calm, worse, late = (tuple((f"{day}{i}", text(i)) for i in numbers) for day, numbers, text in (
+        ("c", range(40), lambda i: "bad" if i < 4 else "fine"), ("d", range(10), lambda i: "bad" if i < 5 else "fine"), ("d", range(10, 40), lambda i: "fine")))
+    seen = []
+    for records in ([_record("a", 1, *calm)], [_record("b", 2, *worse)], [_record("b2", 3, *worse)], [_record("c", 4, *late)]):
+        spark.createDataFrame(records, STREAM_RECORDS).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/records")
+        for query in live.live_mart(spark, f"{scratch_dir}/records", staging, lexicon, f"{scratch_dir}/out", f"{scratch_dir}/state", alerts=True):
+            query.awaitTermination()
+        seen.append([tuple(r) for r in live.read_alerts(spark, f"{scratch_dir}/out").collect()])
+    alert = (dt.datetime(2026, 5, 5, 10), 10, 0.5, 0.1)
+    assert seen == [[], [alert], [alert], []]
+    log = spark.read.parquet(f"{scratch_dir}/out/alerts").orderBy("batch").select("batch", "raised").collect()
+    assert [tuple(r) for r in log] == [(1, True), (3, False)]  # raised once, withdrawn once
