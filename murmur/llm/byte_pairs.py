@@ -32,7 +32,7 @@ from murmur.llm.words import slices
 from murmur.llm.work import text_batches
 
 #: Pieces of text of up to so many bytes are remembered, about so many of them.
-SHORT, REMEMBERED = 64, 400_000
+SHORT, REMEMBERED = 64, 1_000_000
 #: Fragments of more bytes are merged one by one.
 LONG = 256
 _NONE = np.iinfo(np.int64).max
