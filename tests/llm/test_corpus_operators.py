@@ -282,3 +282,14 @@ def test_steps_keep_other_columns_whatever_their_names_and_take_empty_tables(spa
         assert sorted(out.collect()) == sorted(docs.collect()), name
     mix = corpus_pipeline.STAGES[-1][1](spark, docs, scratch_dir).collect()
     assert all(r["size"] == f"size{r.doc_id}" and r.target == f"target{r.doc_id}" for r in mix) and bool(mix) == bool(rows)
+
+
+def test_the_quality_model_and_its_limits_follow_all_trusted_documents(spark, monkeypatch):
+    texts, train = [], quality.train
+    monkeypatch.setattr(quality, "train", lambda found: texts.append(found.count()) or train(found))
+    words = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(8)), lambda i: F.substring(F.sha2((F.col("id") * 8 + i).cast("string"), 256), 1, 5)), " ")
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"), words.alias("text"))
+    rows = quality.judged(docs, docs.select("doc_id")).select(F.log("perplexity").alias("own"), F.log("highest").alias("highest")).toPandas()
+    half, most = rows["own"].quantile([0.5, 0.9])
+    assert texts == [30_000] and len(rows) == 30_000
+    assert abs(rows["highest"] - (most + 1.5 * (most - half))).max() < 2e-5
