@@ -10,6 +10,7 @@ from murmur.functions.time import parse_staging_time
 from murmur.operators.mart import SENTIMENT_MART_SQL
 from murmur.operators.responses import KEPT_ATTEMPTS_SQL, PAGE_KEYS, kept_attempts, successful_attempts
 from murmur.schemas import MART_TABLE, MART_TABLE_COLUMNS, SCORE_COLUMNS
+from murmur.session import written
 from murmur.streaming.payload import DECODE_PAYLOAD_SQL, decode_payload
 
 # Tie-break order when one window has several differing mart rows: greatest first.
@@ -87,12 +88,13 @@ def repaired_staging(staging: DataFrame, responses: DataFrame) -> DataFrame:
     lost = F.coalesce((F.col("text") == LOST_TEXT) & F.col("referenced_tweets").isNotNull(), F.lit(False))
     order = [c for name in _CHOICE for c in (F.col(name).isNull().alias(f"{name}_null"), F.col(name))]
     best = staging.groupBy("tweet_id").agg(F.min(F.struct(lost.alias("lost"), *order)).alias("best"), F.count(F.lit(1)).alias("n_rows"))
-    best = best.select("tweet_id", "n_rows", "best.lost", *(f"best.{c}" for c in _CHOICE))
+    best = written(best.select("tweet_id", "n_rows", "best.lost", *(f"best.{c}" for c in _CHOICE)))
     wanted = best.where("lost").select(F.col("referenced_tweets").alias("id")).distinct()
     listed = successful_attempts(responses).select("fetched_at", "request_id", F.posexplode("includes.tweets").alias("pos", "t"))
     found = (listed.select("fetched_at", "request_id", "pos", "t.*").where("text is not null").join(wanted, "id", "left_semi").groupBy("id")
              .agg(F.max_by("text", F.struct("fetched_at", "request_id", -F.col("pos"))).alias("found")))
-    rows = best.join(found, F.col("lost") & (F.col("referenced_tweets") == F.col("id")), "left")
+    restored = best.where("lost").join(found, F.col("referenced_tweets") == F.col("id"), "left").drop("id")
+    rows = best.where("not lost").unionByName(restored, allowMissingColumns=True)  # most posts refer to none, which one task would get
     source = F.when(~F.col("lost"), "own").when(F.col("found").isNotNull(), "restored").otherwise("missing")
     text = sanitize_text(F.when(F.col("lost"), F.col("found")).otherwise(F.col("text")))
     return rows.withColumns({"text_source": source, "text": text}).select(

@@ -9,7 +9,7 @@ from murmur.operators import influence, quality
 from murmur.operators import mart as M
 from murmur.plans import jobs, maintenance
 from murmur.schemas import POST_SCORES, STAGED_POSTS
-from murmur.session import written
+from murmur.session import setting, written
 from murmur.sources import files
 from tests.made_up import attempt, responses
 from tests.oracle import check_against_sql
@@ -63,6 +63,14 @@ def test_a_repair_restores_texts_and_hands_them_over(spark, scratch_dir):
     assert [r.tweet_id for r in spark.read.parquet(f"{scratch_dir}/without_text").collect()] == ["2"]
 
 
+def test_a_repair_spreads_posts_without_a_reference(spark):
+    staging = _staged(spark, ("0", 1, "nan", "r1", "k"), *((str(i), 1, "own", None, "k") for i in range(1, 2000)))
+    landed = responses(spark, attempt("a", 0, [], refs=[("r1", "old")]))
+    with setting(spark, "spark.sql.adaptive.enabled", "false"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        tasks = quality.repaired_staging(staging, landed).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 2000 and max(t["count"] for t in tasks) < 1000
+
+
 def _plain_influence(edges):
     names = {v for e in edges for v in e}
     x, out = dict.fromkeys(names, 1 / len(names)), {v: sum(a == v for a, _ in edges) for v in names}
