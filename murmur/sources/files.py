@@ -57,7 +57,7 @@ def write_staging(staging: DataFrame, path: str, slices: DataFrame | None = None
         rows = rows.unionByName(emptied, allowMissingColumns=True)
     (rows.hint("rebalance", *(F.col(c) for c in SLICE))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("ignoreNullFields", "false").partitionBy(*SLICE).json(path))
+     .option("ignoreNullFields", "false").option("compression", "gzip").partitionBy(*SLICE).json(path))
 
 
 def read_staging(spark: SparkSession, path: str, slices: DataFrame | None = None) -> DataFrame:
@@ -93,7 +93,8 @@ def append_run(rows: DataFrame, path: str, run: int, slices: DataFrame, fmt: str
     """Log what a run made of some ``slices``: its rows, and a row for each slice itself, so that one
     left without rows is known too. Nothing is rewritten; readers take the latest run of each slice."""
     marked = rows.unionByName(slices.select(*SLICE).distinct(), allowMissingColumns=True).withColumn("run", F.lit(run))
-    marked.write.mode("append").option("ignoreNullFields", "false").format(fmt).save(path)
+    packed = {"json": "gzip"}.get(fmt, "zstd")
+    marked.write.mode("append").option("ignoreNullFields", "false").option("compression", packed).format(fmt).save(path)
 
 
 def latest_runs(spark: SparkSession, path: str, schema: T.StructType, fmt: str, known: str, until: int | None = None) -> DataFrame:

@@ -31,6 +31,7 @@ def test_a_refresh_replaces_slices_and_reports_their_windows(spark, lexicon, scr
     state = sorted(spark.table(table).collect())
     assert [(r.window_time.hour * 60 + r.window_time.minute, r.count_tweets) for r in state] == [(0, 3), (30, 1), (45, 1), (60, 1)]
     staged = files.read_staging(spark, f"{root}/staging")
+    assert all(name.endswith(".json.gz") for name in staged.inputFiles())
     assert sorted(r.tweet_id for r in staged.collect()) == ["1", "2", "4", "5", "6", "9"]
     assert sorted(r.tweet_id for r in files.read_scores(spark, f"{root}/scores").collect()) == ["1", "2", "4", "5", "6", "9"]
     records = spark.read.parquet(f"{root}/stream")
