@@ -79,7 +79,8 @@ class LexiconScorer:
         so equal texts are counted once and no text is shuffled unless the caller keeps it.
         """
         digest = F.unhex(F.sha2(F.col(text_col), 256)).alias("_text")
-        found = (df.select(digest, F.posexplode(tokens(text_col)).alias("_place", "_token"))
+        found = (df.select(digest, F.col(text_col).alias("_words"))  # the digest first, so that it is taken by text and not by token
+                 .select("_text", F.posexplode(tokens("_words")).alias("_place", "_token"))
                  .join(self.lexicon, "_token").select("_text", "_place", "_pos", "_neg").distinct()
                  .groupBy("_text").agg(F.sum("_pos").cast("int").alias("_pos"), F.sum("_neg").cast("int").alias("_neg")))
         counted = df.select("*", digest, F.col(text_col).isNotNull().alias("_present")).join(found, "_text", "left")

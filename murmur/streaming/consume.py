@@ -68,8 +68,10 @@ def write_batch(rows: DataFrame, sink: str, number: int, *within: str) -> None:
 
 def stored(spark: SparkSession, sink: str, schema: str | StructType) -> DataFrame:
     """The rows that a stream has written to ``sink`` so far: none before its first micro-batch."""
-    nothing = spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(sink).select(nothing.columns) if path_exists(spark, sink) else nothing
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    if path_exists(spark, sink):
+        return spark.read.schema(schema).parquet(sink).select([f.name for f in fields])
+    return spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
 
 
 def start_batch_query(records: DataFrame, step: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str,

@@ -39,10 +39,13 @@ def first_arrivals(posts: DataFrame) -> DataFrame:
 
 
 def _scored(texts: DataFrame, staging: DataFrame, scorer, seconds: int) -> DataFrame:
-    """Some posts with their scores, and the window of their earliest staging time."""
-    times = (staging.select("tweet_id", parse_staging_time("created_at").alias("ts")).where("ts is not null")
-             .join(texts.select("tweet_id"), "tweet_id", "left_semi").groupBy("tweet_id").agg(F.min("ts").alias("ts")))
-    return (scorer.score(texts).drop("text").join(times, "tweet_id").withColumn("window_time", time_bucket("ts", seconds))
+    """The first arrival of each post among ``texts``, with its scores and the window of its earliest staging time.
+
+    Texts are scored and dropped before anything is sorted by post.
+    """
+    times = (staging.select("tweet_id", "created_at").join(texts.select("tweet_id"), "tweet_id", "left_semi")
+             .groupBy("tweet_id").agg(F.min(parse_staging_time("created_at")).alias("ts")).where("ts is not null"))
+    return (first_arrivals(scorer.score(texts).drop("text")).join(times, "tweet_id").withColumn("window_time", time_bucket("ts", seconds))
             .drop("ts").withColumn("day", F.to_date("window_time")))
 
 
@@ -83,7 +86,7 @@ def live_mart(spark: SparkSession, source: str, staging: DataFrame, lexicon: Dat
     def update(batch: DataFrame, number: int) -> None:
         this = F.col("batch") == number
         read = decode_payload(batch, F.unix_micros("arrival_time").alias("arrival")).where("tweet_id is not null and text is not null")
-        write_batch(first_arrivals(read), f"{root}/texts", number)
+        write_batch(read, f"{root}/texts", number)
         texts = stored(spark, f"{root}/texts", TEXTS).where(this).drop("batch")
         write_batch(_scored(texts, staging, scorer, seconds), f"{root}/posts", number, "day")
         posts = stored(spark, f"{root}/posts", POSTS)

@@ -13,23 +13,21 @@ def parsed_payload(data: Column | str = "data") -> Column:
 
     ``from_json`` alone would read a lone object as a one-element array, so the text must
     also be a JSON array, and no element may be a non-object (such elements parse as NULL).
+    Parsing is the costly part, so the parsed value is checked inside ``filter``, which computes it once.
     """
     d = F.col(data) if isinstance(data, str) else data
     parsed = F.from_json(d, PAYLOAD, {"allowSingleQuotes": "false"})
     # inside brackets the text must be exactly one element, so nothing may follow the array
     alone = F.json_array_length(F.concat(F.lit("["), d, F.lit("]"))) == 1
     is_array = F.json_array_length(d).isNotNull() & F.coalesce(alone, F.lit(False))
-    all_objects = ~F.exists(parsed, lambda e: e.isNull())
-    return F.when(is_array & parsed.isNotNull() & all_objects, parsed)
+    return F.when(is_array, F.get(F.filter(F.array(parsed), lambda p: p.isNotNull() & ~F.exists(p, lambda e: e.isNull())), F.lit(0)))
 
 
 def decode_payload(records: DataFrame, *more: Column) -> DataFrame:
     """One row per element of every decodable record, with its position and, first, any ``more``
     columns of the record; others yield nothing."""
-    p = records.select(*more, "sequence_number", parsed_payload("data").alias("_p"))
-    kept = [c for c in p.columns if c != "_p"]
-    return p.select(*kept, F.posexplode("_p").alias("pos", "_e")).select(
-        *kept, "pos", F.col("_e.tweet_id").alias("tweet_id"), F.col("_e.text").alias("text"))
+    p = records.select(*more, "sequence_number", F.posexplode(parsed_payload("data")).alias("pos", "_e"))
+    return p.select(*p.columns[:-1], F.col("_e.tweet_id").alias("tweet_id"), F.col("_e.text").alias("text"))
 
 
 def quarantine_reason(records: DataFrame) -> DataFrame:
@@ -38,7 +36,8 @@ def quarantine_reason(records: DataFrame) -> DataFrame:
     ``invalid``: not a JSON array of objects; ``empty``: no element; ``bad_entry``: an element
     without a non-null tweet_id or text.
     """
-    p = records.select("sequence_number", parsed_payload("data").alias("_p"))
+    # exploded from an array of one, so that the filter below reads the parsed payload and does not parse anew
+    p = records.select("sequence_number", F.explode(F.array(parsed_payload("data"))).alias("_p"))
     bad = F.exists("_p", lambda e: e["tweet_id"].isNull() | e["text"].isNull())
     reason = (F.when(F.col("_p").isNull(), "invalid").when(F.size("_p") == 0, "empty")
                .when(bad, "bad_entry"))

@@ -3,14 +3,15 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
-from murmur.functions.time import parse_iso_time
+from murmur.functions.time import parse_iso_time, parse_staging_time
 from murmur.operators import responses, selection
 from murmur.operators.scoring import ConstantScorer, LexiconScorer, PandasModelScorer
 from murmur.plans import pipeline
 from murmur.schemas import STREAM_RECORDS
+from murmur.session import setting
 from murmur.sources import files, tables
 from murmur.streaming import consume
-from murmur.streaming.payload import quarantine_reason
+from murmur.streaming.payload import decode_payload, quarantine_reason
 from murmur.streaming.publish import slice_positions
 
 
@@ -31,6 +32,25 @@ def test_payloads_must_be_json(spark):
     assert {r.sequence_number: r.reason for r in found} == {"quotes": "invalid", "tail": "invalid", "two": "invalid"}
 
 
+def test_payloads_are_parsed_once_and_texts_digested_before_their_words(spark):
+    records = spark.createDataFrame([], STREAM_RECORDS)
+    for df in (decode_payload(records).where("tweet_id is not null"), quarantine_reason(records)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    lexicon = spark.createDataFrame([("good", "positive")], "term string, polarity string")
+    plan = LexiconScorer(lexicon).hits(records.select("data"), "data")._jdf.queryExecution().analyzed().toString()
+    above, below = plan.split("Generate posexplode", 1)
+    assert "sha2(" in below and above.count("sha2(") == 1
+
+
+def test_staging_times_have_one_layout_and_skip_no_hour(spark):
+    times = ["2026/03/29-02:30:00", "2026/03/29-03:30:00", "+02026/03/29-03:30:00", "2026/3/29-03:30:00", "2026/02/29-03:30:00"]
+    df = spark.createDataFrame([(t,) for t in times], "t string").select(parse_staging_time("t").isNotNull())
+    assert [r[0] for r in df.collect()] == [True, True, False, False, False]
+    with setting(spark, "spark.sql.session.timeZone", "Europe/Berlin"):
+        again = spark.createDataFrame([(t,) for t in times], "t string").select(parse_staging_time("t").isNotNull())
+        assert [r[0] for r in again.collect()] == [False, True, False, False, False]
+
+
 def test_a_time_with_a_line_break_is_not_a_time(spark):
     df = spark.createDataFrame([("2026-05-04T00:00:00Z",), ("2026-05-04T00:00:00Z\n",)], "t string")
     assert [r[0] is None for r in df.select(parse_iso_time("t")).collect()] == [False, True]
