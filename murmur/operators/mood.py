@@ -106,7 +106,7 @@ LEFT JOIN vals v ON (v.day, v.dimension) = (k.day, k.dimension) AND v.value IS N
 LEFT JOIN vals b ON (b.day, b.dimension) = (d.before, k.dimension) AND b.value IS NOT DISTINCT FROM k.value"""
 
 CAP_CORRECTED_MOOD_SQL = ("WITH" + KEPT_ATTEMPTS_SQL + """,
-posts AS (SELECT topic, slice_key, p.id, epoch(""" + ISO_TS_SQL.format(c="p.created_at") + """) - epoch(strptime(slice_key, '%Y%m%d%H%M')) AS off
+posts AS (SELECT topic, slice_key, p.id, (epoch_us(""" + ISO_TS_SQL.format(c="p.created_at") + """) - epoch_us(strptime(slice_key, '%Y%m%d%H%M'))) / 1000000 AS off
           FROM kept, unnest(data) AS u(p) WHERE p.id IS NOT NULL),
 seen AS (SELECT topic, slice_key, count(DISTINCT id) AS seen, min(off) FILTER (WHERE off >= 0 AND off < 900) AS off FROM posts GROUP BY ALL),
 missing AS (""" + MISSING_PAGES_SQL + """),""" + LEXICON_SQL + """,
