cap_corrected_mood: ingest the texts to be scored once, without authors

Symptom: the query shuffled about eight times as much as it read.
Evidence: the lexicon scorer goes through its texts twice, so the whole ingest of the responses ran twice, and each time the full responses with all authors were shuffled (73 MB of 240 MB) though only texts are scored.
Fix: the ingested texts are written once and scored from there, and the authors are left out of the responses before the ingest. Results are the same.
Effect: at 1 GB of input CPU 904 -> 725 s, shuffle 2.53 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.78 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 252 -> 151 MB; at 6 GB of input CPU 2761 -> 1935 s, shuffle 15.28 -> 9.87 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 4.71 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 471 -> 471 MB; with hot keys, at 1 GB of input CPU 900 -> 718 s, shuffle 2.54 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.78 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 252 -> 151 MB.

@@ -59,7 +59,10 @@ def cap_corrected_mood(responses: DataFrame, lexicon: DataFrame, seconds: int =
     cut = missing_pages(responses).select(*same, F.lit(True).alias("cut")).distinct()
     full = F.lit(seconds * 1_000_000.0)
     volume = F.when(F.col("cut") & F.col("into").isNotNull(), F.col("seen") * full / (full - F.col("into"))).otherwise(F.col("seen").cast("double"))
-    labels = LexiconScorer(lexicon).score(ingest_responses(responses).select(*same, "text")).groupBy(*same).agg(
+    # Only texts are scored, so no author is read or shuffled, and they are written once, as the scorer goes through them twice.
+    authors = F.lit(None).cast(responses.schema["includes"].dataType["users"].dataType).alias("users")
+    texts = written(ingest_responses(responses.withColumn("includes", F.struct(authors, "includes.tweets"))).select(*same, "text"))
+    labels = LexiconScorer(lexicon).score(texts).groupBy(*same).agg(
         F.count("*").alias("rows"), *(F.count_if(F.col("label") == lab).alias(lab) for lab in LABELS))
     slices = seen.join(cut, same, "left").withColumn("volume", volume).join(labels, same, "left").withColumn("day", F.to_date(start))
     days = slices.groupBy("topic", "day").agg(F.sum("seen").alias("posts_seen"), F.sum("volume").alias("posts_est"), *(

@@ -41,6 +41,17 @@ def test_accounts_need_two_posts_in_common_and_near_in_time(spark):
     assert sorted(map(tuple, found)) == [("a", "a", 3, 1, 2, 2), ("b", "a", 3, 2, 3, 3), ("c", "a", 3, 1, 2, 2)]
 
 
+def test_the_mood_takes_referenced_texts_and_is_ingested_once(spark):
+    """One good attempt came without authors and references, and one post without a text."""
+    bare = attempt("b", 1, [("3", "good"), ("4", None)])
+    landed = responses(spark, attempt("a", 0, [("1", "cut off", "u", ["r"]), ("2", "bad", "u")], refs=[("r", "good")], users=[("u", "name")]),
+                       (*bare[:9], None, *bare[10:]))
+    lexicon = spark.createDataFrame([("good", "positive"), ("bad", "negative")], LEXICON_TERMS)
+    found = mood.cap_corrected_mood(landed, lexicon)
+    assert [tuple(r) for r in found.collect()] == [("rail", dt.date(2026, 5, 4), 4, 4.0, 0.5, None, 0.25, None)]
+    assert "array_contains(" not in found._jdf.queryExecution().optimizedPlan().toString()  # by which the ingest picks posts
+
+
 def test_unusual_windows_look_a_day_back(spark):
     start = dt.datetime(2026, 5, 4, 12)
     quiet = [(start + dt.timedelta(hours=h), 100, 10) for h in range(0, 30)]
