@@ -84,20 +84,22 @@ def repaired_staging(staging: DataFrame, responses: DataFrame) -> DataFrame:
 
     ``text_source`` tells whether the text is the row's ``own``, ``restored`` or ``missing`` (then null).
     Of a post's rows one with a text is preferred, then the smallest by ``_CHOICE``, nulls last.
+    The result is read from files of its own, so the staging table may change afterwards.
     """
     lost = F.coalesce((F.col("text") == LOST_TEXT) & F.col("referenced_tweets").isNotNull(), F.lit(False))
     order = [c for name in _CHOICE for c in (F.col(name).isNull().alias(f"{name}_null"), F.col(name))]
     best = staging.groupBy("tweet_id").agg(F.min(F.struct(lost.alias("lost"), *order)).alias("best"), F.count(F.lit(1)).alias("n_rows"))
-    best = written(best.select("tweet_id", "n_rows", "best.lost", *(f"best.{c}" for c in _CHOICE)))
-    wanted = best.where("lost").select(F.col("referenced_tweets").alias("id")).distinct()
+    best = written(best.select("tweet_id", "n_rows", "best.lost", *(f"best.{c}" for c in _CHOICE)).withColumn("text", sanitize_text("text")))
+    textless = written(best.where("lost").drop("text"))
+    wanted = textless.select(F.col("referenced_tweets").alias("id")).distinct()
     listed = successful_attempts(responses).select("fetched_at", "request_id", F.posexplode("includes.tweets").alias("pos", "t"))
     found = (listed.select("fetched_at", "request_id", "pos", "t.*").where("text is not null").join(wanted, "id", "left_semi").groupBy("id")
              .agg(F.max_by("text", F.struct("fetched_at", "request_id", -F.col("pos"))).alias("found")))
-    restored = best.where("lost").join(found, F.col("referenced_tweets") == F.col("id"), "left").drop("id")
-    rows = best.where("not lost").unionByName(restored, allowMissingColumns=True)  # most posts refer to none, which one task would get
-    source = F.when(~F.col("lost"), "own").when(F.col("found").isNotNull(), "restored").otherwise("missing")
-    text = sanitize_text(F.when(F.col("lost"), F.col("found")).otherwise(F.col("text")))
-    return rows.withColumns({"text_source": source, "text": text}).select(
+    source = F.when(F.col("found").isNotNull(), "restored").otherwise("missing")
+    restored = written(textless.join(found, F.col("referenced_tweets") == F.col("id"), "left").select(
+        *textless.columns, sanitize_text("found").alias("text"), source.alias("text_source")))
+    # Most posts have a text. They are not joined, as one task would get all without a reference, nor written again.
+    return best.where("not lost").withColumn("text_source", F.lit("own")).unionByName(restored).select(
         "tweet_id", "created_at", "text", "referenced_tweets", "name", "user_id", "username", "location", "verified", "slice_key",
         "text_source", "n_rows")
 

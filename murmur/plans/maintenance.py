@@ -40,7 +40,7 @@ def repair_staging(spark: SparkSession, staging: str, responses: DataFrame, root
     takes them, and posts without any text leave the table for ``root/without_text``. Both are written
     before the table changes.
     """
-    repaired = written(repaired_staging(spark.table(staging), responses))
+    repaired = repaired_staging(spark.table(staging), responses)
     repaired.where("text_source = 'restored'").select("tweet_id", "text").write.mode("append").parquet(f"{root}/rescore")
     repaired.where("text_source = 'missing'").select(*STAGED_POSTS.names).write.mode("append").parquet(f"{root}/without_text")
     warehouse.replace_table(spark, staging, repaired.where("text_source <> 'missing'").select(*STAGED_POSTS.names), root)

@@ -71,6 +71,17 @@ def test_a_repair_spreads_posts_without_a_reference(spark):
     assert sum(t["count"] for t in tasks) == 2000 and max(t["count"] for t in tasks) < 1000
 
 
+def test_a_repair_finds_restored_posts_without_a_look_at_the_others(spark):
+    staging = _staged(spark, ("1", 1, "nan", "r1", "k"), ("2", 1, "nan", "r2", "k"), ("3", 1, None, "r1", "k"), (None, 1, "no\tid", None, "k"), (None, 1, "nan", "r1", None))
+    landed = responses(spark, attempt("a", 0, [], refs=[("r1", "full"), ("r2", None), (None, "x")]))
+    found = quality.repaired_staging(staging, landed)
+    assert {(r.tweet_id, r.text, r.text_source, r.n_rows) for r in found.collect()} == {
+        ("1", "full", "restored", 1), ("2", None, "missing", 1), ("3", None, "own", 1), (None, "no id", "own", 2)}
+    for source in ("restored", "missing"):
+        plan = found.where(F.col("text_source") == source)._jdf.queryExecution().optimizedPlan().toString()
+        assert "Union" not in plan and plan.count("Relation") == 1
+
+
 def _plain_influence(edges):
     names = {v for e in edges for v in e}
     x, out = dict.fromkeys(names, 1 / len(names)), {v: sum(a == v for a, _ in edges) for v in names}
