@@ -64,9 +64,11 @@ def read_staging(spark: SparkSession, path: str, slices: DataFrame | None = None
     """Read staging files (JSON lines or one-line arrays), all or those of some ``slices``; topic and
     slice come from the folders."""
     rows = spark.read.schema(STAGING_FILE).json(path)
-    if slices is not None:  # the bounds keep the folders of all other times unread
+    if slices is not None:  # the bounds keep the folders of all other times unread, the joined key those of other topics
         first, last = slices.agg(F.min("slice_key"), F.max("slice_key")).first()
-        rows = rows.where(F.col("slice_key").between(first, last)).join(slices.select(*SLICE).distinct(), SLICE, "left_semi")
+        folder = F.concat_ws("/", *SLICE).alias("folder")
+        rows = rows.where(F.col("slice_key").between(first, last)).select("*", folder).join(
+            slices.select(*SLICE, folder).distinct(), [*SLICE, "folder"], "left_semi")
     return rows.where(F.coalesce("tweet_id", "text").isNotNull()).select(*STAGING_FILE.names)
 
 
@@ -102,7 +104,7 @@ def latest_runs(spark: SparkSession, path: str, schema: T.StructType, fmt: str,
     ``known`` is null in the rows that only name a slice."""
     log = spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.LongType())])).format(fmt).load(path)
     log = log if until is None else log.where(F.col("run") <= until)
-    latest = log.groupBy(*SLICE).agg(F.max("run").alias("run"))
+    latest = log.where(F.col(known).isNull()).groupBy(*SLICE).agg(F.max("run").alias("run"))  # every run names its slices
     return log.where(F.col(known).isNotNull()).join(latest, [*SLICE, "run"], "left_semi")
 
 

@@ -1,9 +1,12 @@
 """Refetched slices replace what they had produced: worked cases with made-up posts."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from murmur.operators.scoring import LexiconScorer
 from murmur.plans import pipeline
+from murmur.schemas import STAGING_FILE
+from murmur.session import setting, written
 from murmur.sources import files
 from tests.made_up import attempt, responses
 
@@ -47,3 +50,27 @@ def test_an_empty_refetch_through_the_whole_flow(spark, lexicon, scratch_dir):
     pipeline.end_to_end(spark, responses(spark, *FIRST[:2]), lexicon, scratch_dir)
     mart = pipeline.end_to_end(spark, responses(spark, FIRST[1], LATER[1]), lexicon, scratch_dir)
     assert [(r.window_time.minute, r.count_tweets) for r in mart.collect()] == [(0, 2)]
+
+
+def test_only_the_folders_of_the_chosen_slices_are_read(spark, scratch_dir):
+    keys = [("a", "1"), ("a", "2"), ("b", "1"), ("b", "2"), ("a/b", "1"), (None, "1"), ("", "2"), ("c", None)]
+    rows = [{"tweet_id": str(i), "topic": topic, "slice_key": key} for i, (topic, key) in enumerate(keys)]
+    files.write_staging(spark.createDataFrame(rows, STAGING_FILE), scratch_dir)
+    chosen = written(spark.createDataFrame([("a", "1"), ("b", "2"), ("b", "2"), ("a/b", "1"), (None, "1"), ("c", None)], "topic string, slice_key string"))
+    with setting(spark, "spark.sql.maxMetadataStringLength", "4000"):
+        found = files.read_staging(spark, scratch_dir, chosen)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.tweet_id for r in found.collect()) == ["0", "3", "4"]
+    scan = next(line for line in plan.splitlines() if "FileScan json" in line)
+    assert "dynamicpruningexpression(concat_ws(/, topic" in scan
+
+
+def test_a_log_is_searched_for_the_latest_runs_by_the_rows_that_name_slices(spark, scratch_dir):
+    slices = spark.createDataFrame([("a", "1"), ("a", "2"), (None, "1")], "topic string, slice_key string")
+    for run, ids in ((1, ["x", "y", None]), (2, ["z"])):
+        scores = slices.limit(1).select("*", F.explode(F.array(*map(F.lit, ids))).alias("tweet_id")).select(
+            "*", *(F.lit(0.5).alias(c) for c in files.SCORE_COLUMNS), F.lit("NEUTRAL").alias("label"))
+        files.write_scores(scores, scratch_dir, run, slices if run == 1 else slices.where("slice_key = '1'"))
+    found = files.read_scores(spark, scratch_dir)
+    assert [r.tweet_id for r in found.collect()] == ["z"]
+    assert "isnull(tweet_id" in found._jdf.queryExecution().optimizedPlan().toString()
